@@ -16,7 +16,7 @@ def _measure_chains(chains: DataFrame) -> Measured:
 
 
 def _first_hops(wiki: DataFrame) -> DataFrame:
-    """(id, title, hops, end) for each redirect, `end` being the row that it points to."""
+    """(id, title, hops, end) for each redirect, `end` being the row it points to, if any."""
     status = F.when(F.col("redirect._title").isNull(), "resolved").otherwise(_OPEN)
     targets = wiki.groupBy(F.col("title").alias("target")).agg(
         F.min(F.struct("id", "title", status.alias("status"))).alias("end")
@@ -36,7 +36,7 @@ def _doubled(chains: Measured) -> DataFrame:
         "id",
         "title",
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-        F.coalesce("onward.end", "end").alias("end"),
+        F.when(F.col("onward").isNull(), F.col("end")).otherwise(F.col("onward.end")).alias("end"),
     )
 
 

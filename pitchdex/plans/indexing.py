@@ -12,8 +12,9 @@ from pitchdex.functions.times import DAY, utc_week
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
 from pitchdex.index.documents import as_documents, wiki_documents
 from pitchdex.index.postings import Index
-from pitchdex.index.store import IndexStore, read_index, write_documents
+from pitchdex.index.store import IndexStore, read_index
 from pitchdex.sources.json_lines import write_json_lines
+from pitchdex.sources.page_files import BAD_FILE, read_page_files
 from pitchdex.sources.record_files import read_record_files
 from pitchdex.sources.scratch import materialize
 from pitchdex.sources.tables import literal_table
@@ -27,6 +28,17 @@ def index_record_files(folder: str, target: IndexStore, quarantine_folder: str)
     return target.append_numbered(as_documents(accepted(records), "record"))
 
 
+def index_text_files(folder: str, target: IndexStore, quarantine_folder: str) -> Index:
+    """Add each record of JSON page files whose content is plain text already.
+
+    A missing url or content counts as empty here. Unreadable files go to the quarantine.
+    """
+    records = materialize(read_page_files(target.store.spark, folder))
+    unreadable = F.col("status") == BAD_FILE
+    write_json_lines(rejected(records.where(unreadable)), quarantine_folder)
+    return target.append_numbered(as_documents(records.where(~unreadable), "page"))
+
+
 def index_corpus(
     pages: DataFrame, enriched: DataFrame, target: IndexStore, site: Site = FOOTBALL_WIKI
 ) -> Index:

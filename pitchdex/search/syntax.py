@@ -143,6 +143,20 @@ def _nested(items: DataFrame) -> DataFrame:
     )
 
 
+def _without_blanks(items: DataFrame) -> DataFrame:
+    """Drop closing parentheses, items of stop words alone, and groups with nothing else in them.
+
+    Such items could never match, so `cup AND the` would otherwise find nothing.
+    """
+    kind, text = F.col("kind"), Window.partitionBy("query_id").orderBy("clause_id")
+    has_terms = F.exists(field_slots(F.col("field"), F.col("argument")), lambda term: term != "")
+    searches = F.when(kind.isin("terms", "near"), has_terms).otherwise(kind != "group")
+    counted = items.withColumn("searches", searches).withColumn("n", F.count_if("searches").over(text))
+    at_close = F.lead("n").over(Window.partitionBy("query_id", "level").orderBy("clause_id"))
+    needed = F.when(kind == "group", at_close > F.col("n")).otherwise(F.col("searches"))
+    return counted.withColumn("needed", needed).where("needed OR NOT readable")
+
+
 def _wildcard_as_regex(word: Column) -> Column:
     """Wildcard clauses have no escapes, so a pattern with any is run as a regular expression."""
 
@@ -181,7 +195,7 @@ def _full_clauses(items: DataFrame) -> DataFrame:
     number = _after_tilde()
     edits = F.when((number > 0) & (number < 1), (1 - number) * F.length(word) + 1e-9)
     edits = F.least(edits.otherwise(number), F.lit(DEFAULT_EDITS))
-    return _nested(items).withColumns(
+    clauses = _nested(items).withColumns(
         {
             "kind": kind,
             "argument": argument,
@@ -191,6 +205,7 @@ def _full_clauses(items: DataFrame) -> DataFrame:
             "with_upper": F.col("to") == "]",
         }
     )
+    return materialize(_without_blanks(clauses))
 
 
 @dataclass(frozen=True)

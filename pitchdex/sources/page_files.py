@@ -11,6 +11,9 @@ from pitchdex.sources.text_files import OK, STRICT_JSON, relative_name, with_fil
 
 PAGE_RECORD = "struct<url: string, content: string>"
 
+BAD_FILE = "bad_file"
+BAD_RECORD = "bad_record"
+
 
 def _page_records(body: Column) -> Column:
     """A file's records, or null unless the whole file is one object or one array of objects."""
@@ -42,7 +45,7 @@ def parse_page_files(files: DataFrame) -> DataFrame:
     )
     records = records.select("file_name", "raw", F.inline_outer("parsed"))
     incomplete = F.col("url").isNull() | F.col("content").isNull()
-    status = F.when(F.col("raw").isNotNull(), "bad_file").when(incomplete, "bad_record")
+    status = F.when(F.col("raw").isNotNull(), BAD_FILE).when(incomplete, BAD_RECORD)
     return records.select(
         "file_name",
         status.otherwise(OK).alias("status"),

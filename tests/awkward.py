@@ -72,10 +72,12 @@ class Maker:
     def link(self):
         start = self.pick(*["/wiki/"] * 8, BASE, BASE[6:], "//other.org/wiki/", "/wiki/Talk:", "../")
         tag = self.pick('<a href="{}">', "<A x='>' HREF = '{}'>", "<a href={} rel=n>")
-        return tag.format(start + self.slug()) + self.mix(WORDS, 2) + self.pick("</a>", "</a>", "")
+        slug = self.pick(self.slug(), self.pick(*TITLES[:20]).replace(" ", "_"))
+        href = start + self.pick("", "", "", "", "Missing_") + slug
+        return tag.format(href) + self.mix(WORDS, 2) + self.pick("</a>", "</a>", "")
 
     def html(self):
-        body = self.mix(HTML + WORDS + FACT_SENTENCES + [self.link() for _ in range(12)], 40)
+        body = self.mix(HTML + WORDS + FACT_SENTENCES + [self.link() for _ in range(40)], 50)
         return self.pick("<p>", "") + body + self.pick("", "", "<a href='/wiki/Z", "<!-- cut")
 
     def markup(self):

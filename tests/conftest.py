@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from pitchdex.queries.catalog import all_queries
 from pitchdex.session import build_session
+from pitchdex.sources.store import Store
 from tests.awkward import awkward_rows
 from tests.brute.tables import Tables
-from tests.helpers import AS_IF_HUGE, settings, write_tables
+from tests.helpers import AS_IF_HUGE, rows_of, settings, write_tables
 
 DEFAULT_DATASETS = "awkward"
 
@@ -32,6 +34,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Results must not depend on the session's zone, so the tests use an unusual one.
@@ -67,6 +70,28 @@ def tables(spark, load_tables, dataset):
         yield load_tables(name)
 
 
+@pytest.fixture(scope="session")
+def results():
+    return {}
+
+
+@pytest.fixture
+def run(spark, tables, dataset, results):
+    """The rows of a named query on the current tables, computed once for all tests."""
+
+    def rows(name):
+        if (dataset, name) not in results:
+            results[dataset, name] = rows_of(all_queries()[name](spark, tables.folder))
+        return results[dataset, name]
+
+    return rows
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path / "a store")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):

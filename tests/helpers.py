@@ -69,7 +69,10 @@ def assert_same_rows(actual, expected):
     def floats(row):
         return [it for it in row if isinstance(it, float)]
 
-    actual, expected = (sorted(it, key=lambda row: (exact_part(row), floats(row))) for it in (actual, expected))
+    def in_order(rows):
+        return sorted(rows, key=lambda row: (exact_part(row), floats(row)))
+
+    actual, expected = in_order(actual), in_order(expected)
     for ours, theirs in zip(actual, expected):
         assert exact_part(ours) == exact_part(theirs)
         if floats(ours) or floats(theirs):
@@ -77,6 +80,15 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def input_table(spark, table, rows):
+    """Tuples as a DataFrame with the schema of an input table. Trailing values may be left out."""
+    return literal_table(spark, rows, SCHEMAS[table])
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def evaluate(spark, function, texts):
     """A column function's value for each text."""
     table = literal_table(spark, zip(texts), "text string")

@@ -1,20 +1,44 @@
 """Every query with one right answer returns what its brute-force version does."""
 
+import duckdb
 import pytest
 
+from pitchdex.queries import sql
 from pitchdex.queries.catalog import all_queries
+from pitchdex.sources.tables import SCHEMAS
 from tests.brute import corpus, files, pages, search, wiki
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 
-QUERIES = all_queries()
 BRUTE_FORCE = {
     name: getattr(module, name)
     for module in (files, pages, wiki, corpus, search)
-    for name in QUERIES
+    for name in all_queries()
     if hasattr(module, name)
 }
+SQL = {
+    "store_latest_pages": sql.LATEST_PAGES,
+    "size_budget": sql.PAGES_WITHIN_BUDGET,
+    "stream_crawl_progress": sql.HOURLY_DOWNLOADS,
+    "wiki_text": sql.WIKI_MARKUP,
+    "validate_wiki_pages": sql.WIKI_PAGE_FAULTS,
+    "wiki_links": sql.WIKI_LINKS,
+    "resolve_redirects": sql.REDIRECT_ENDS,
+    "match_titles_contains": sql.TITLES_CONTAINING_A_SUFFIX,
+    "merge_wiki_edits": sql.CURRENT_WIKI_VERSIONS,
+    "document_fields": sql.DOCUMENT_FIELDS,
+    "document_snippets": sql.DOCUMENT_SNIPPETS,
+    "tokenize_corpus": sql.CORPUS_TOKENS,
+}
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_equals_brute_force(spark, tables, name):
-    assert_same_rows(rows_of(QUERIES[name](spark, tables.folder)), BRUTE_FORCE[name](tables))
+def test_query_equals_brute_force(run, tables, name):
+    assert_same_rows(run(name), BRUTE_FORCE[name](tables))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_equals_its_sql(run, tables, name):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{tables.folder}/{table}.parquet").create_view(table)
+        assert_same_rows(run(name), database.sql(SQL[name]).fetchall())
