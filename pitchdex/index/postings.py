@@ -8,7 +8,7 @@ file is sorted by term, so a search skips most of it by Parquet's statistics.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +41,10 @@ class Index:
         _ = self.measured_field_stats
         return self
 
+    def with_written_terms(self) -> Index:
+        """The same index with its term statistics computed now, for searches that read them often."""
+        return replace(self, term_stats=materialize(self.term_stats))
+
     @staticmethod
     def over(docs: DataFrame, postings: DataFrame) -> Index:
         """The index with these postings, its statistics computed when they are needed."""

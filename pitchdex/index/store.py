@@ -16,7 +16,8 @@ from pitchdex.index.documents import document_fields
 from pitchdex.index.postings import TERM, Index, build_postings, field_statistics, term_statistics
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import Columns, first_per_key, number_rows
-from pitchdex.parallel import together
+from pitchdex.parallel import spread, together
+from pitchdex.sources.filesystem import input_bytes
 from pitchdex.sources.scratch import materialize, measure
 from pitchdex.sources.store import Draft, Snapshot, Store
 
@@ -60,7 +61,8 @@ def _count(draft: Draft, postings: DataFrame, sign: int) -> list[Callable[[], No
 def write_documents(draft: Draft, docs: DataFrame) -> None:
     """Write documents with their postings and statistics. Readers see them after the commit."""
     written = draft.append("docs", docs)
-    postings = draft.append("postings", build_postings(document_fields(written)), arrange=_by_term)
+    fields = document_fields(spread(written, input_bytes(written)))
+    postings = draft.append("postings", build_postings(fields), arrange=_by_term)
     together(docs.sparkSession, *_count(draft, postings, +1))
 
 

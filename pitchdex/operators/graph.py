@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +127,8 @@ def connected_components(edges: DataFrame) -> Measured:
         finished.release()
     leaders = passes.pop()
     for earlier in reversed(passes):
-        leaders = measure(_follow(earlier.df, "leader", leaders))
+        unwound = _follow(earlier.df, "leader", leaders)
+        leaders = replace(earlier, df=unwound) if earlier.is_small else measure(unwound)
     return leaders
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from pitchdex.sources.scratch import Measured, measure
+from pitchdex.sources.scratch import Measured, materialize, measure
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -17,18 +17,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets a hot key to itself.
 
     `table`, the side expected to be smaller, is computed and measured first. Within the broadcast
-    limit it is broadcast, and `rows` isn't shuffled at all. Beyond it, hot keys are salted.
+    limit it is broadcast, and `rows` isn't shuffled at all. Beyond it, hot keys are salted. Finding
+    them reads the keys of `rows` one more time, so rows whose keys are `costly` are written first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.df), keys, how)
-    return salted_join(rows, table.df, keys, how)
+    return salted_join(materialize(rows) if costly else rows, table.df, keys, how)
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame | None:

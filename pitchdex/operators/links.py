@@ -11,23 +11,28 @@ from pitchdex.operators.ordering import number_rows
 from pitchdex.operators.pages import fetch_counts, latest_pages
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """One row per link of each (url, content) page: src, pos, href and anchor.
-
-    Further columns of the pages stay.
-    """
-    others = [column for column in pages.columns if column not in ("url", "content")]
-    links = pages.select(
-        F.col("url").alias("src"),
-        *others,
-        F.posexplode(link_elements(F.col("content"))).alias("pos", "element"),
-    )
+def _link_rows(pages: DataFrame) -> DataFrame:
+    """One row for each of a page's `elements`, which are its `link_elements`."""
+    placed = pages.select("*", F.posexplode_outer("elements").alias("pos", "element"))
     element = F.col("element")
-    return links.withColumns({"href": link_href(element), "anchor": link_anchor(element)}).drop(
-        "element"
+    return (
+        placed.where(element.isNotNull())
+        .withColumnRenamed("url", "src")
+        .withColumns({"href": link_href(element), "anchor": link_anchor(element)})
+        .drop("elements", "element")
     )
 
 
+def extract_links(pages: DataFrame) -> DataFrame:
+    """(src, pos, href, anchor) for each link of each (url, content) page. Other columns stay."""
+    return _link_rows(pages.withColumn("elements", link_elements(F.col("content"))).drop("content"))
+
+
+def latest_links(fetches: DataFrame) -> DataFrame:
+    """`extract_links` for every URL's newest page. Only the links are shuffled, not the pages."""
+    return _link_rows(latest_pages(fetches, elements=link_elements(F.col("content"))))
+
+
 def exclude_links(links: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame:
     """Drop the links that lead to no article, such as those into talk and file pages."""
     return links.where(site.is_article(F.col("href")))
@@ -58,7 +63,7 @@ def link_targets(html: Column, site: Site = FOOTBALL_WIKI, on_topic: bool = Fals
 
 def site_links(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame:
     """The resolved links of every URL's newest page."""
-    return resolve_links(extract_links(latest_pages(fetches)), site)
+    return resolve_links(latest_links(fetches), site)
 
 
 def backlink_counts(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame:

@@ -77,6 +77,8 @@ def frequent_phrases(docs: DataFrame, one_in: int = 5000) -> DataFrame:
         phrases.withColumn("branch", F.pmod(F.spark_partition_id(), F.lit(branches)))
         .groupBy("branch")
         .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        # With a constant key, a corpus without phrases gives no row instead of an empty sketch.
+        .groupBy(F.lit("all"))
         .agg(*merge)
     )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
@@ -138,6 +140,6 @@ def surely_absent(candidates: DataFrame, blocks: DataFrame, n_blocks: int) -> Da
 
     url = F.col("url")
     probed = candidates.withColumn("block", _block_of(url, n_blocks))
-    probed = balanced_join(probed, blocks, "block", "left")
+    probed = balanced_join(probed, blocks, "block", "left", costly=True)
     absent = F.col("bits").isNull() | ~F.forall(_bits_of(url), is_set)
     return probed.where(absent).select(candidates.columns)

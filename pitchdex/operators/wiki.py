@@ -68,7 +68,8 @@ def wiki_links(wiki: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_links"))
     )
     ids = wiki.groupBy(F.col("title").alias("target")).agg(F.min("id").alias("target_id"))
-    return balanced_join(links, ids, "target", "left").select(*links.columns, "target_id")
+    resolved = balanced_join(links, ids, "target", "left", costly=True)
+    return resolved.select(*links.columns, "target_id")
 
 
 def category_closure(wiki: DataFrame, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that neither leaves the cluster idle."""
+"""Keeping all cores busy when a single action or a small input wouldn't."""
 
 from __future__ import annotations
 
@@ -7,7 +7,20 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Compressed bytes of text that are worth a task of their own, and that fill a task anyway.
+_LEAST_TASK_BYTES = 64 * 1024
+_FULL_TASK_BYTES = 32 * 1024 * 1024
+
+
+def spread(texts: DataFrame, n_bytes: int) -> DataFrame:
+    """Deal out rows that are costly to process if their files are too small to be split well.
+
+    A large input stays as it lies, without a shuffle.
+    """
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, n_bytes // _LEAST_TASK_BYTES)
+    return texts.repartition(tasks) if tasks > 1 and n_bytes < tasks * _FULL_TASK_BYTES else texts
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -29,7 +29,7 @@ def enrich_dump(
     The XML is parsed once for both, and the pages that no URL names are dropped right away.
     """
     records = read_dump_files(urls.sparkSession, dump_folder)
-    named = balanced_join(with_slug(records), slug_counts(urls), "slug", "left")
+    named = balanced_join(with_slug(records), slug_counts(urls), "slug", "left", costly=True)
     needed = named.where(F.col("n_urls").isNotNull() | (F.col("status") != OK))
     kept = materialize(needed.select(records.columns))
     return enrich(accepted(kept), patterns), rejected(kept)

@@ -53,7 +53,7 @@ def stored_index(spark: SparkSession, data_dir: str) -> Index:
 
 def full_index(spark: SparkSession, data_dir: str) -> Index:
     """A temporary index of all fields of the corpus."""
-    return temporary_index(documents(spark, data_dir))
+    return temporary_index(documents(spark, data_dir)).with_written_terms()
 
 
 def content_index(spark: SparkSession, data_dir: str) -> Index:

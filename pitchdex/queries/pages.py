@@ -32,13 +32,13 @@ def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every stored page, in document order, with its anchor text."""
-    stored = pages.latest_pages(read_table(spark, data_dir, "page_fetches"))
-    return links.extract_links(stored).select("src", "pos", "href", "anchor")
+    found = links.latest_links(inputs.fetches(spark, data_dir))
+    return found.select("src", "pos", "href", "anchor")
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's link table: links to its own articles, made absolute, football ones flagged."""
-    resolved = links.site_links(read_table(spark, data_dir, "page_fetches"))
+    resolved = links.site_links(inputs.fetches(spark, data_dir))
     return resolved.select("src", "pos", "dst", "on_topic")
 
 

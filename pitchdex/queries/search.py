@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.index.documents import CONTENT
+from pitchdex.index.postings import temporary_index
 from pitchdex.operators.graph import page_graph
 from pitchdex.parallel import together
 from pitchdex.queries import inputs
@@ -28,7 +29,8 @@ def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same for keyword clauses on another field, such as the stadiums or the whole URL."""
     clauses = inputs.clauses(spark, data_dir, "terms").where(F.col("field") != CONTENT)
-    return counted_hits(match_terms(inputs.full_index(spark, data_dir), clauses), "clause_id")
+    docs = inputs.documents(spark, data_dir).withColumn(CONTENT, F.lit(""))
+    return counted_hits(match_terms(temporary_index(docs, positions=False), clauses), "clause_id")
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from pitchdex.index.postings import Index
 from pitchdex.operators.joins import balanced_join
-from pitchdex.search.clauses import match_clauses
+from pitchdex.parallel import together
+from pitchdex.search.clauses import clause_terms, match_clauses
+from pitchdex.search.hits import HITS, top_hits
+from pitchdex.search.keywords import best_matches
 from pitchdex.sources.scratch import Measured, materialize, measure
 
 _LEVELS_PER_TABLE = 6
@@ -47,7 +50,8 @@ def _match_groups(matches: DataFrame, tree: Measured, depth: int) -> DataFrame:
             "clause_id", group, "occur", "boost", "n_must"
         )
     )
-    tally = balanced_join(matches, members, "clause_id").groupBy(group, "doc_id", "n_must").agg(
+    placed = balanced_join(matches, members, "clause_id", costly=True)
+    tally = placed.groupBy(group, "doc_id", "n_must").agg(
         F.count_if(F.col("occur") == "must").alias("n_met"),
         F.bool_or(F.col("occur") == "must_not").alias("excluded"),
         F.sum(F.col("score") * F.coalesce("boost", F.lit(1.0))).alias("score"),
@@ -59,7 +63,7 @@ def match_searches(index: Index, clauses: DataFrame) -> DataFrame:
     """(query_id, doc_id, score) for all matches of every search.
 
     A group needs all its `must` members, none of its `must_not` members, and at least one member
-    of any other kind. Its score is the boosted sum of the members that match.
+    in any case. Its score is the boosted sum of the members that match.
     """
     tree = measure(_placed(clauses), deepest=F.coalesce(F.max("depth"), F.lit(0)))
     leaves = match_clauses(index, tree.df)
@@ -68,3 +72,24 @@ def match_searches(index: Index, clauses: DataFrame) -> DataFrame:
         groups = _match_groups(matches, tree, depth).withColumnRenamed("parent_id", "clause_id")
         matches = leaves.unionByName(groups if depth % _LEVELS_PER_TABLE else materialize(groups))
     return _match_groups(matches, tree, 0)
+
+
+def rank_searches(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
+    """(query_id, rank, doc_id, score): the best `k` of `match_searches`.
+
+    Most searches are just optional words. Those go to the keyword search, which needn't score all
+    of their matches.
+    """
+    boost = F.coalesce("boost", F.lit(1.0))
+    optional_words = (F.col("kind") == "terms") & (F.col("occur") == "should") & (boost >= 0)
+    is_plain = F.coalesce(optional_words & F.col("parent_id").isNull(), F.lit(False))
+    plain = F.bool_and(is_plain).over(Window.partitionBy("query_id"))
+    marked = materialize(clauses.withColumn("plain", plain))
+    words = clause_terms(marked.where("plain"), ["query_id", "boost"])
+    words = words.withColumn("weight", F.col("weight") * boost).drop("boost")
+    of_plain, of_others = together(
+        clauses.sparkSession,
+        lambda: best_matches(index, words, ["query_id"], k),
+        lambda: top_hits(match_searches(index, marked.where("NOT plain")), ["query_id"], k),
+    )
+    return of_plain.unionByName(of_others).select("query_id", "rank", "doc_id", "score")

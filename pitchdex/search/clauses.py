@@ -7,6 +7,7 @@ takes such a table after `prepared`, and returns (clause_id, doc_id, score) for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,13 +46,11 @@ def _constant_score(matches: DataFrame) -> DataFrame:
     return matches.select("clause_id", "doc_id", F.lit(1.0).alias("score"))
 
 
-def clause_terms(clauses: DataFrame) -> DataFrame:
+def clause_terms(clauses: DataFrame, keep: Sequence[str] = ("clause_id",)) -> DataFrame:
     """Query terms for `terms` clauses. A repeated word counts each time."""
     analysed = F.inline(invert(field_slots(F.col("field"), F.col("argument"))))
     weight = F.size("positions").cast("double")
-    return clauses.select("clause_id", "field", analysed).select(
-        "clause_id", *TERM, weight.alias("weight")
-    )
+    return clauses.select(*keep, "field", analysed).select(*keep, *TERM, weight.alias("weight"))
 
 
 def match_terms(index: Index, clauses: DataFrame) -> DataFrame:

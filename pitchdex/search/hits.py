@@ -14,9 +14,15 @@ from pitchdex.operators.ordering import top_k
 HITS = 5
 
 
+def millionths(score: Column) -> Column:
+    """A score as it is compared: to six decimals, so that the order of summing can't break a tie."""
+    # Spark's `round` goes through decimal text, which would cost more than the scoring itself.
+    return F.rint(score * 1e6)
+
+
 def best_first() -> list[Column]:
-    """The ranking order. Scores are rounded so that the order of summing can't break a tie."""
-    return [F.round("score", 6).desc(), F.col("doc_id")]
+    """The ranking order: by score, and then by the order in which documents were added."""
+    return [millionths(F.col("score")).desc(), F.col("doc_id")]
 
 
 def top_hits(matches: DataFrame, keys: Sequence[str], k: int = HITS) -> DataFrame:

@@ -14,7 +14,7 @@ from pitchdex.index.postings import TERM, Index
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import top_k
 from pitchdex.search.expansion import DEFAULT_EDITS, close_terms
-from pitchdex.search.hits import HITS, top_hits
+from pitchdex.search.hits import HITS, millionths, top_hits
 from pitchdex.search.keywords import bag_terms, best_matches, with_hit_flag
 from pitchdex.search.scoring import weighted_postings
 from pitchdex.sources.scratch import materialize
@@ -88,7 +88,7 @@ def similar_documents(index: Index, n_keywords: int = 5, k: int = HITS) -> DataF
     too. Copies of a document have the same keywords, and so share one search.
     """
     shared = weighted_postings(index).where((F.col("field") == CONTENT) & (F.col("df") > 1))
-    telling = [F.round(F.col("tf") * F.col("idf"), 6).desc(), "term"]
+    telling = [millionths(F.col("tf") * F.col("idf")).desc(), "term"]
     bags = materialize(
         top_k(shared, ["doc_id"], telling, n_keywords)
         .groupBy("doc_id")

@@ -23,12 +23,18 @@ from pitchdex.index.documents import CONTENT, URL
 from pitchdex.index.postings import TERM, Index
 from pitchdex.operators.joins import balanced_join
 from pitchdex.search.hits import HITS, fetch_hits, top_hits
-from pitchdex.search.scoring import led_postings, look_up, sum_scores
+from pitchdex.search.scoring import (
+    joined_postings,
+    led_postings,
+    look_up,
+    measure_terms,
+    sum_scores,
+)
 from pitchdex.sources.scratch import Measured, materialize, measure
 
 # A batch that joins to more postings than this is examined for shared tails.
 DIRECT_JOIN_SETTING = "spark.pitchdex.directJoinRows"
-DEFAULT_DIRECT_JOIN_ROWS = 20_000_000
+DEFAULT_DIRECT_JOIN_ROWS = 8_000_000
 
 FIELD_WEIGHTS = {CONTENT: 1.0, "title": 3.0}
 OTHER_FIELDS_WEIGHT = 2.0
@@ -80,7 +86,7 @@ def best_matches(
 ) -> DataFrame:
     """(keys, doc_id, score, rank): the exact best `k` for query terms of non-negative weight."""
     known, postings = look_up(index, query_terms)
-    direct = measure(known, n_pairs=F.coalesce(F.sum(F.col("df").cast("double")), F.lit(0.0)))
+    direct = measure_terms(known)
     limit = postings.sparkSession.conf.get(DIRECT_JOIN_SETTING, str(DEFAULT_DIRECT_JOIN_ROWS))
     if direct.metrics["n_pairs"] > int(limit):
         tails = materialize(_tails(direct.df, keys))
@@ -90,7 +96,7 @@ def best_matches(
             offers = balanced_join(tails.drop("terms"), top_hits(scored, ["tail"], k), "tail")
             merged = offers.groupBy(*keys, "doc_id").agg(F.max("score").alias("score"))
             return top_hits(merged, keys, k)
-    return top_hits(sum_scores(balanced_join(postings, direct, TERM), keys), keys, k)
+    return top_hits(sum_scores(joined_postings(postings, direct), keys), keys, k)
 
 
 def _per_request(requests: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchdex.functions.analysis import invert, placed_terms
 from pitchdex.functions.text import let
-from pitchdex.index.postings import Index, field_slots
+from pitchdex.index.postings import TERM, Index, field_slots
 from pitchdex.operators.joins import balanced_join
 from pitchdex.search.scoring import led_postings, look_up, saturation
 from pitchdex.sources.scratch import Measured, measure
 
-
-def _exact_frequency(words: Column, positions: Column) -> Column:
-    """The number of places at which every word stands at its own offset."""
-
-    def starts(word: Column) -> Column:
-        return F.transform(positions[word.term], lambda pos: pos - word.offset)
-
-    common = F.aggregate(words, starts(words[0]), lambda kept, it: F.array_intersect(kept, starts(it)))
-    return F.size(common).cast("double")
+_MATCH = ("clause_id", "doc_id", "dl")
 
 
 def _least_spread(anchor: Column, others: Column, nearby: Column) -> Column:
@@ -56,12 +48,12 @@ def _least_spread(anchor: Column, others: Column, nearby: Column) -> Column:
     return F.array_min(F.transform(lows, spread_from))
 
 
-def _sloppy_frequency(words: Column, positions: Column, slop: Column) -> Column:
+def _sloppy_frequency(words: Column, held: Column, slop: Column) -> Column:
     """The sum of 1 / (1 + spread) over the first word's occurrences with a spread within `slop`."""
 
-    def occurrences(entry: Column) -> Column:
-        term = entry.key.alias("term")
-        return F.transform(entry.value, lambda pos: F.struct(pos.alias("pos"), term))
+    def occurrences(posting: Column) -> Column:
+        term = posting.term.alias("term")
+        return F.transform(posting.positions, lambda pos: F.struct(pos.alias("pos"), term))
 
     others = F.sort_array(F.slice(words, 2, F.size(words)))
     reach = slop.cast("long") + F.element_at(words, -1).offset
@@ -79,51 +71,73 @@ def _sloppy_frequency(words: Column, positions: Column, slop: Column) -> Column:
         shares = F.array_compact(F.transform(merged, closeness))
         return F.aggregate(shares, F.lit(0.0), lambda so_far, share: so_far + share)
 
-    return let(F.sort_array(F.flatten(F.transform(F.map_entries(positions), occurrences))), total)
+    return let(F.sort_array(F.flatten(F.transform(held, occurrences))), total)
 
 
 def phrase_terms(clauses: DataFrame) -> DataFrame:
     """Query terms for phrase and near clauses, the first term leading.
 
-    Every row also holds its clause's `slop` and `words`, an array of (term, offset).
+    A term's `offsets` count from the clause's first word. Every row also holds its clause's `slop`
+    and all its `words`, an array of (term, offset).
     """
+    slots = field_slots(F.col("field"), F.col("argument"))
+    slop = F.when(F.col("kind") == "near", F.greatest("distance", F.lit(0))).otherwise(0)
+    analysed = clauses.withColumn("slots", slots).withColumn("words", placed_terms(F.col("slots")))
+    first = F.col("words")[0]
 
-    def from_first(placed: Column) -> Column:
-        return F.transform(
-            placed, lambda it: F.struct(it.term.alias("term"), (it.pos - placed[0].pos).alias("offset"))
-        )
+    def from_first(word: Column) -> Column:
+        return F.struct(word.term.alias("term"), (word.pos - first.pos).alias("offset"))
 
-    slop = F.when(F.col("kind") == "near", F.greatest("distance", F.lit(0))).otherwise(0)
-    slots = F.col("slots")
-    analysed = clauses.withColumn("slots", field_slots(F.col("field"), F.col("argument"))).select(
+    return analysed.select("*", F.inline(invert(F.col("slots")))).select(
         "clause_id",
-        "field",
+        *TERM,
+        F.size("positions").alias("weight"),
+        F.transform("positions", lambda pos: pos - first.pos).alias("offsets"),
+        (F.col("term") == first.term).alias("leads"),
         slop.alias("slop"),
-        let(placed_terms(slots), from_first).alias("words"),
-        F.inline(invert(slots)),
+        F.transform("words", from_first).alias("words"),
+        F.size("words").alias("n_words"),
     )
-    leads = F.col("term") == F.col("words")[0].term
-    return analysed.withColumns({"weight": F.size("positions"), "leads": leads}).drop("positions")
 
 
 def measure_phrases(terms: DataFrame) -> Measured:
     """Make `phrase_terms` ready for `phrase_frequencies`."""
-    return measure(terms, slop=F.max("slop"))
+    return measure(terms, least_slop=F.min("slop"), most_slop=F.max("slop"))
+
+
+def _count_exact(postings: DataFrame, terms: Measured) -> DataFrame:
+    """Each occurrence of a word votes for the place at which the phrase would have to start."""
+    exact = terms.narrow(lambda rows: rows.where("slop = 0"))
+    votes = (
+        led_postings(postings, exact, ["clause_id"])
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("pos", F.explode("positions"))
+        .groupBy(*_MATCH, "n_words", F.col("pos") - F.col("offset"))
+        .count()
+    )
+    occurrences = votes.where(F.col("count") == F.col("n_words"))
+    return occurrences.groupBy(*_MATCH).agg(F.count("*").cast("double").alias("tf"))
 
 
-def phrase_frequencies(postings: DataFrame, known: Measured) -> DataFrame:
-    """Each clause's leading row, with the doc_id, dl and `tf` of every document that matches."""
-    held = F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("positions")
-    candidates = led_postings(postings, known, ["clause_id"]).groupBy("clause_id", "doc_id", "dl")
-    phrases = known.narrow(lambda rows: rows.where("leads"))
-    words, positions, slop = F.col("words"), F.col("positions"), F.col("slop")
-    complete = balanced_join(candidates.agg(held), phrases, "clause_id").where(
-        F.size(positions) == F.size(F.array_distinct(words.term))
+def _count_sloppy(postings: DataFrame, terms: Measured) -> DataFrame:
+    """The positions of a clause's terms in one document are brought into one row."""
+    sloppy = terms.narrow(lambda rows: rows.where("slop > 0"))
+    held = led_postings(postings, sloppy, ["clause_id"]).groupBy(*_MATCH).agg(
+        F.collect_list(F.struct("term", "positions")).alias("held"), F.sum("weight").alias("n_held")
     )
-    tf = _exact_frequency(words, positions)
-    if known.metrics["slop"]:
-        tf = F.when(slop == 0, tf).otherwise(_sloppy_frequency(words, positions, slop))
-    return complete.withColumn("tf", F.explode(F.array_remove(F.array(tf), 0.0))).drop("positions")
+    phrases = sloppy.narrow(lambda rows: rows.where("leads"))
+    complete = balanced_join(held, phrases, "clause_id", costly=True).where("n_held = n_words")
+    tf = _sloppy_frequency(F.col("words"), F.col("held"), F.col("slop"))
+    return complete.select(*_MATCH, F.explode(F.array_remove(F.array(tf), 0.0)).alias("tf"))
+
+
+def phrase_frequencies(postings: DataFrame, terms: Measured) -> DataFrame:
+    """(clause_id, doc_id, dl, tf) for every document in which a clause occurs."""
+    if not terms.metrics["most_slop"]:
+        return _count_exact(postings, terms)
+    if terms.metrics["least_slop"]:
+        return _count_sloppy(postings, terms)
+    return _count_exact(postings, terms).unionByName(_count_sloppy(postings, terms))
 
 
 def match_phrases(index: Index, clauses: DataFrame) -> DataFrame:
@@ -136,7 +150,7 @@ def match_phrases(index: Index, clauses: DataFrame) -> DataFrame:
             "leads": F.row_number().over(clause.orderBy("df", "term")) == 1,
         }
     )
-    score = F.col("idf") * saturation()
-    return phrase_frequencies(postings, measure_phrases(led_by_rarest)).select(
-        "clause_id", "doc_id", score.alias("score")
-    )
+    known = measure_phrases(led_by_rarest)
+    phrases = known.narrow(lambda rows: rows.where("leads"))
+    found = balanced_join(phrase_frequencies(postings, known), phrases, "clause_id", costly=True)
+    return found.select("clause_id", "doc_id", (F.col("idf") * saturation()).alias("score"))

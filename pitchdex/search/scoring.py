@@ -22,6 +22,8 @@ K1 = 1.2
 B = 0.75
 
 _MOST_PUSHED_TERMS = 256
+_PAIRS_PER_TASK = 2_000_000
+_MOST_TASKS = 100_000
 
 
 def idf() -> Column:
@@ -38,7 +40,8 @@ def narrowed(index: Index, query_terms: Measured) -> Index:
     """For a handful of query terms, the index behind a filter that reaches the Parquet scan."""
     if query_terms.n_rows > _MOST_PUSHED_TERMS:
         return index
-    wanted = F.col("term").isin(sorted({row.term for row in query_terms.df.select("term").collect()}))
+    terms = {row.term for row in query_terms.df.select("term").collect()}
+    wanted = F.col("term").isin(sorted(terms))
     return replace(
         index, postings=index.postings.where(wanted), term_stats=index.term_stats.where(wanted)
     )
@@ -58,11 +61,34 @@ def with_idf(index: Index, terms: DataFrame) -> DataFrame:
 
 def look_up(index: Index, query_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The query terms that the index has, with their statistics, and the postings to search."""
-    wanted, _ = together(
-        query_terms.sparkSession, lambda: measure(query_terms), lambda: index.measured_field_stats
-    )
+    wanted, _ = together(query_terms.sparkSession, lambda: measure(query_terms), index.ready)
     part = narrowed(index, wanted)
-    return with_idf(index, balanced_join(part.term_stats, wanted, TERM)), part.postings
+    known = with_idf(index, balanced_join(part.term_stats, wanted, TERM))
+    return known.drop("total_tf", "n_docs", "sum_dl"), part.postings
+
+
+def measure_terms(terms: DataFrame) -> Measured:
+    """Measure looked-up query terms. Metric: `n_pairs`, the size of their join with the postings."""
+    return measure(terms, n_pairs=F.coalesce(F.sum(F.col("df").cast("double")), F.lit(0.0)))
+
+
+def _postings_of(postings: DataFrame, terms: Measured) -> DataFrame:
+    vocabulary = terms.narrow(lambda rows: rows.select(*TERM).distinct())
+    return balanced_join(postings, terms if terms.is_small else vocabulary, TERM, "left_semi")
+
+
+def joined_postings(postings: DataFrame, terms: Measured) -> DataFrame:
+    """Join `measure_terms` with all their postings.
+
+    The join is far larger than its inputs when many queries share terms. So if the terms can be
+    broadcast, their postings are first partitioned by document, into as many tasks as the join's
+    size calls for. Each task then sums and ranks on its own, and the join is never shuffled.
+    """
+    if terms.is_small:
+        n_cores = postings.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_cores, int(terms.metrics["n_pairs"] / _PAIRS_PER_TASK))
+        postings = _postings_of(postings, terms).repartition(min(n_tasks, _MOST_TASKS), "doc_id")
+    return balanced_join(postings, terms, TERM)
 
 
 def led_postings(postings: DataFrame, terms: Measured, keys: Sequence[str]) -> DataFrame:
@@ -73,9 +99,8 @@ def led_postings(postings: DataFrame, terms: Measured, keys: Sequence[str]) -> D
     """
     leading = terms.narrow(lambda rows: rows.where("leads").select(*keys, *TERM))
     found = balanced_join(postings.select(*TERM, "doc_id"), leading, TERM)
-    probes = balanced_join(found.select(*keys, "doc_id").distinct(), terms, keys)
-    vocabulary = terms.narrow(lambda rows: rows.select(*TERM).distinct())
-    return probes.join(balanced_join(postings, vocabulary, TERM, "left_semi"), [*TERM, "doc_id"])
+    probes = balanced_join(found.select(*keys, "doc_id").distinct(), terms, keys, costly=True)
+    return probes.join(_postings_of(postings, terms), [*TERM, "doc_id"])
 
 
 def sum_scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +112,7 @@ def sum_scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def score_all(index: Index, query_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys, doc_id, score) for every document that holds any term of a query."""
     terms, postings = look_up(index, query_terms)
-    return sum_scores(balanced_join(postings, terms, TERM), keys)
+    return sum_scores(joined_postings(postings, measure_terms(terms)), keys)
 
 
 def weighted_postings(index: Index) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pitchdex.functions.analysis import WORD_CHARS
 from pitchdex.functions.text import SPACE, SPACE_CHARS
 from pitchdex.index.documents import CONTENT
-from pitchdex.index.postings import Index
-from pitchdex.search.boolean import match_searches
+from pitchdex.index.postings import Index, field_slots
+from pitchdex.search.boolean import rank_searches
 from pitchdex.search.expansion import DEFAULT_EDITS
-from pitchdex.search.hits import HITS, fetch_hits, top_hits
+from pitchdex.search.hits import HITS, fetch_hits
 from pitchdex.sources.scratch import materialize
 
 _GAP = f"{SPACE}*+"
@@ -216,7 +216,7 @@ class Syntax:
     interpret: Callable[[DataFrame], DataFrame]
 
     def clauses(self, requests: DataFrame) -> DataFrame:
-        """A clause table for `match_searches`, with each distinct `query_text` as a query_id.
+        """A clause table for `rank_searches`, with each distinct `query_text` as a query_id.
 
         The rows of a text that breaks the syntax have `readable` false.
         """
@@ -258,8 +258,7 @@ def search_typed(
     """
     clauses = syntax.clauses(requests)
     readable = F.col("readable")
-    hits = top_hits(match_searches(index, clauses.where(readable)), ["query_id"], k)
-    hits = hits.select("query_id", "rank", "doc_id", "score")
+    hits = rank_searches(index, clauses.where(readable), k)
     hits = fetch_hits(hits, index.docs) if fetch else hits
     refused = clauses.where(~readable).select("query_id", F.lit(0).alias("rank")).distinct()
     answers = hits.unionByName(refused, allowMissingColumns=True)

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(files: DataFrame) -> int:
+    """The size of the files that a plain scan reads."""
+    return files._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 class Location:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pitchdex.sources.filesystem import Location, TemporaryFolder
 
 BROADCAST_SETTING = "spark.pitchdex.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 

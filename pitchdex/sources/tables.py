@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitchdex.parallel import spread
 from pitchdex.sources.filesystem import Location
 
 WIKI_PAGE = """
@@ -47,10 +48,6 @@ SCHEMAS = {
     "page_labels": "url string, page_kind string, is_football boolean, held_out boolean",
 }
 
-# Compressed bytes of text that are worth a task of their own, and that fill a task anyway.
-_LEAST_TASK_BYTES = 64 * 1024
-_FULL_TASK_BYTES = 32 * 1024 * 1024
-
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -62,15 +59,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, for work that is costly per row.
-
-    A table too small to give every core a split is spread over the cores first. A large table is
-    read as it lies, without a shuffle.
-    """
-    table = read_table(spark, data_dir, name)
-    size = Location(spark, _table_path(data_dir, name)).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    return table.repartition(tasks) if tasks > 1 and size < tasks * _FULL_TASK_BYTES else table
+    """One input table, for work that is costly per row; see `spread`."""
+    n_bytes = Location(spark, _table_path(data_dir, name)).size()
+    return spread(read_table(spark, data_dir, name), n_bytes)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
