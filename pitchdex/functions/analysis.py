@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchdex.functions.binding import let
 from pitchdex.functions.stemming import stem_words
-from pitchdex.functions.text import let, one_of, rewrite
+from pitchdex.functions.text import one_of, rewrite
 
 # English words too common to be worth indexing.
 STOP_WORDS = tuple(
@@ -61,16 +62,17 @@ def invert(slots: Column) -> Column:
     All occurrences of a term in one text lie in one row, so grouping them needs no shuffle.
     """
 
-    def runs(pairs: Column) -> Column:
-        def run_end(pair: Column, i: Column) -> Column:
-            return F.when(~pair.term.eqNullSafe(F.get(pairs, i + 1).term), i + 1)
+    def runs(pairs: Column, names: Column) -> Column:
+        def run(ends: Column, end: Column, i: Column) -> Column:
+            members = F.sequence(F.coalesce(F.get(ends, i - 1) + 1, F.lit(0)), end)
+            positions = F.transform(members, lambda member: pairs[member].pos)
+            return F.struct(names[end].alias("term"), positions.alias("positions"))
 
-        def run(ends: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            positions = F.slice(pairs, start + 1, ends[i] - start).pos
-            return F.struct(pairs[start].term.alias("term"), positions.alias("positions"))
+        def ends_run(i: Column) -> Column:
+            return ~F.get(names, i).eqNullSafe(F.get(names, i + 1))
 
-        run_ends = F.array_compact(F.transform(pairs, run_end))
-        return let(run_ends, lambda ends: F.transform(ends, lambda _, i: run(ends, i)))
+        run_ends = F.filter(F.sequence(F.lit(0), F.size(names)), ends_run)
+        return let(run_ends, lambda ends: F.transform(ends, lambda end, i: run(ends, end, i)))
 
-    return let(F.sort_array(placed_terms(slots)), runs)
+    by_term = F.sort_array(placed_terms(slots))
+    return let(by_term, lambda pairs: let(pairs.term, lambda names: runs(pairs, names)))

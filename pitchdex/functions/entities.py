@@ -9,7 +9,8 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import let, one_of
+from pitchdex.functions.binding import let
+from pitchdex.functions.text import one_of
 
 # Spark searches a map from the front, so the everyday names of HTML 4 come first.
 _NAMES = sorted(

@@ -97,13 +97,13 @@ def _drop_in_turn(*endings: str) -> tuple[str, str]:
 
 _ED_OR_ING = f"(?:de(?!e)|gni){_HAS_VOWEL}"
 _DOUBLED_CONSONANT = r"(?:([^aeiouylsz ])(?=\1)|Y(?=y))"
+_STEP_1A = _endings(STEP_1A, s="(?=[^ ]{2})")[""]
 _STEP_2 = _endings(STEP_2, _MEASURE_OVER_0)
 
 _PASSES = [
-    _swap(_endings(STEP_1A, s="(?=[^ ]{2})")[""], ""),
     # Step 1b: -ed and -ing leave an e after at, bl, iz or a short syllable, and else go whole.
-    _swap(f"{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})", "e"),
-    _swap(f"(?:d(?=ee{_MEASURE_OVER_0})|{_ED_OR_ING}{_DOUBLED_CONSONANT}?)", ""),
+    _swap(f"{_STEP_1A}?+{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})", "e"),
+    _drop_in_turn(_STEP_1A, f"d(?=ee{_MEASURE_OVER_0})|{_ED_OR_ING}{_DOUBLED_CONSONANT}?"),
     # Step 1c: a final y becomes i.
     _swap(f"(?:Y|y(?!{_V})){_HAS_VOWEL}", "i"),
     _swap(_STEP_2["le"], "le"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,11 +15,6 @@ SPACE = f"[{SPACE_CHARS}]"
 SNIPPET_LENGTH = 400
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
     """Apply (pattern, replacement) rules in order, each in one pass over all its matches."""
     for pattern, replacement in rules:
@@ -29,7 +24,9 @@ def rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
 
 def one_of(patterns: Iterable[str]) -> str:
     """A pattern for any of `patterns`, grouped by first letter so that few need trying."""
-    by_letter = defaultdict(list)
+    patterns, by_letter = list(patterns), defaultdict(list)
+    if len(patterns) == 1:
+        return patterns[0]
     for pattern in patterns:
         letter = pattern[0] if pattern[:1].isalpha() else ""
         by_letter[letter].append(pattern.removeprefix(letter))

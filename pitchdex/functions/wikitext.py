@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import SPACE, let, rewrite, strip
+from pitchdex.functions.binding import let
+from pitchdex.functions.text import SPACE, rewrite, strip
 
 # Markup patterns and their replacements. The order defines the output, leftovers included.
 # With (?d), a dot matches everything but a line feed.

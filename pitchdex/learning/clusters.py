@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.functions.analysis import terms
-from pitchdex.operators.joins import balanced_join, shuffle_partitions
+from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import top_k
 from pitchdex.sources.scratch import Measured, materialize, measure
 from pitchdex.sources.store import Store
 
 N_CLUSTERS = 16
 
-_N_FEATURES = 1 << 15
+_N_FEATURES = 1 << 14
 # A term in fewer texts than this share says little about any subject and gets almost no weight.
 _RARE_SHARE = 0.005
 # Not zero, since a page whose terms all weigh nothing would have no direction.
@@ -36,6 +36,12 @@ def _vectoriser(texts: Measured) -> PipelineModel:
     return PipelineModel([hashing, weighting])
 
 
+def _task_count(texts: Measured) -> int:
+    """Every task of every step sends whole centres, so there should be no more than are needed."""
+    megabytes, n_cores = texts.n_bytes >> 20, texts.df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n_cores, megabytes), megabytes // 256)
+
+
 def assign_clusters(pages: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = 1) -> DataFrame:
     """Add `cluster_no` to rows with a non-empty array of distinct `terms`.
 
@@ -46,7 +52,7 @@ def assign_clusters(pages: DataFrame, n_clusters: int = N_CLUSTERS, seed: int =
         return pages.withColumn("cluster_no", F.lit(0))
     vectoriser = _vectoriser(texts)
     # The seed picks the first centres by place, so a fixed layout makes the result repeatable.
-    laid_out = texts.df.repartition(shuffle_partitions(pages.sparkSession), "terms")
+    laid_out = texts.df.repartition(_task_count(texts), "terms")
     learner = KMeans(
         k=n_clusters,
         seed=seed,

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchdex.functions.binding import let
 from pitchdex.functions.facts import FOOTBALL_FACTS, count_facts, fact_sets, find_facts
-from pitchdex.functions.text import let, normalise, strip
+from pitchdex.functions.text import normalise, strip
 from pitchdex.functions.urls import url_slug
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import with_preceding

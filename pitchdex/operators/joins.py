@@ -73,12 +73,13 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) ->
         return left.join(right, keys, how)
 
     def salted(side: DataFrame, is_split: Column) -> DataFrame:
+        # A hot key's row meets one row here if its side is split, and else one for every share.
+        copies = F.when(~is_split, F.sequence(F.lit(0), F.col("_shares") - 1))
+        shares = F.broadcast(hot.withColumn("_copy", F.explode_outer(copies)))
         values = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
-        shares = F.coalesce("_shares", F.lit(1))
-        one, each = F.array(F.pmod(F.xxhash64(*values), shares)), F.sequence(F.lit(0), shares - 1)
-        return side.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left").select(
-            *side.columns, F.explode(F.when(is_split, one).otherwise(each)).alias("_salt")
-        )
+        salt = F.coalesce("_copy", F.pmod(F.xxhash64(*values), "_shares"), F.lit(0))
+        joined = side.join(shares, F.struct(*keys) == F.col("_key"), "left")
+        return joined.select(*side.columns, salt.alias("_salt"))
 
     split_left = F.col("_split_left")
     joined = salted(left, split_left).join(salted(right, ~split_left), [*keys, "_salt"], how)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchdex.functions.binding import with_computed
 from pitchdex.functions.html import link_anchor, link_elements, link_href
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
 from pitchdex.operators.ordering import number_rows
@@ -16,9 +17,9 @@ def _link_rows(pages: DataFrame) -> DataFrame:
     placed = pages.select("*", F.posexplode_outer("elements").alias("pos", "element"))
     element = F.col("element")
     return (
-        placed.where(element.isNotNull())
+        with_computed(placed.where(element.isNotNull()), "href", link_href(element))
+        .withColumn("anchor", link_anchor(element))
         .withColumnRenamed("url", "src")
-        .withColumns({"href": link_href(element), "anchor": link_anchor(element)})
         .drop("elements", "element")
     )
 
@@ -46,8 +47,7 @@ def topic_links(links: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame:
 def resolve_links(links: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame:
     """Keep the links to the site's own articles, adding their absolute `dst` and `on_topic`."""
     href = F.col("href")
-    # Unlike a filter, a generator doesn't make the optimizer extract the href over again.
-    resolved = links.select("*", F.explode(F.array(site.resolve(href))).alias("dst"))
+    resolved = with_computed(links, "dst", site.resolve(href))
     return resolved.where(F.col("dst").isNotNull()).withColumn("on_topic", site.is_on_topic(href))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchdex.functions.analysis import token_slots
+from pitchdex.functions.binding import let
 from pitchdex.functions.html import paragraph_text
-from pitchdex.functions.text import let
 from pitchdex.functions.times import utc_date
 from pitchdex.operators.joins import balanced_join, shuffle_partitions
 from pitchdex.operators.pages import content_size, drop_failed_pages

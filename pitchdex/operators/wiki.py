@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def enrich(wiki: DataFrame, patterns: Mapping[str, str] = FOOTBALL_FACTS) -> Dat
     )
 
 
+def fact_columns(names: Iterable[str] = FOOTBALL_FACTS) -> list[Column]:
+    """An enriched page's facts, as one list column each."""
+    return [F.col("extracted_details")[name].alias(name) for name in names]
+
+
 def page_faults(wiki: DataFrame) -> DataFrame:
     """(id, problem, title) for every fault of every page."""
     body = F.col(BODY)

@@ -10,7 +10,7 @@ from pitchdex.operators import sketches
 from pitchdex.operators.links import link_targets
 from pitchdex.operators.pages import clean_pages, drop_failed_pages, failed_fetches, latest_pages
 from pitchdex.sources.page_files import read_page_files
-from pitchdex.sources.scratch import materialize, measure
+from pitchdex.sources.scratch import materialize
 from pitchdex.sources.store import Snapshot, Store
 from pitchdex.sources.text_files import accepted, rejected
 
@@ -32,11 +32,11 @@ def clean_page_files(folder: str, store: Store) -> DataFrame:
 
 
 def store_visited_filter(fetches: DataFrame, store: Store) -> None:
-    """Commit a summary of the successfully fetched URLs that takes 2.5 bytes for each."""
-    visited = measure(drop_failed_pages(fetches).select("url").distinct())
-    n_blocks = sketches.filter_blocks(visited.n_rows)
+    """Commit a summary of the successfully fetched URLs that takes about 2.5 bytes for each."""
+    visited = drop_failed_pages(fetches).select("url")
+    n_blocks = sketches.filter_blocks(visited.agg(F.approx_count_distinct("url")).first()[0])
     draft = store.draft()
-    draft.replace("visited_filter", sketches.url_filter(visited.df, n_blocks))
+    draft.replace("visited_filter", sketches.url_filter(visited, n_blocks))
     draft.commit(n_blocks=n_blocks)
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchdex.operators import facts
 from pitchdex.operators.pages import latest_texts
+from pitchdex.operators.titles import match_titles
 from pitchdex.operators.versions import as_versions
+from pitchdex.operators.wiki import enrich, fact_columns
 from pitchdex.queries import inputs
-from pitchdex.sources.tables import read_texts
+from pitchdex.sources.tables import read_table, read_texts
 
 
 def extract_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,13 @@ def extract_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.extract_facts(inputs.wiki_pages(spark, data_dir))
 
 
+def enrich_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain text and the fact lists of the parsed dump pages that the corpus has a URL for."""
+    urls = read_table(spark, data_dir, "corpus_docs")
+    enriched = enrich(match_titles(inputs.wiki_pages(spark, data_dir), urls))
+    return enriched.select("id", "title", "clean_content", *fact_columns())
+
+
 def team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile for each national team, from the facts on its page."""
     return facts.team_profiles(inputs.wiki_pages(spark, data_dir))

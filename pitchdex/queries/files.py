@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchdex.functions.facts import FOOTBALL_FACTS
 from pitchdex.index.documents import flatten_fields
+from pitchdex.operators.wiki import fact_columns
 from pitchdex.plans import dumps, pages
 from pitchdex.queries import inputs
 from pitchdex.sources import dump_files, page_files, record_files
@@ -70,7 +70,7 @@ def enrich_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "title",
         F.col("revision.id").alias("revision_id"),
         "clean_content",
-        *(F.col("extracted_details")[fact].alias(fact) for fact in FOOTBALL_FACTS),
+        *fact_columns(),
     )
 
 

@@ -42,6 +42,12 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("src", "pos", "dst", "on_topic")
 
 
+def topic_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that pass the namespace and football rules, as written and to whatever host."""
+    found = links.topic_links(links.latest_links(inputs.fetches(spark, data_dir)))
+    return found.select("src", "pos", "href", "anchor")
+
+
 def backlink_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links into and out of every URL, with broken targets and orphan pages marked."""
     return links.backlink_counts(inputs.fetches(spark, data_dir))

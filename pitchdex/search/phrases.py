@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchdex.functions.analysis import invert, placed_terms
-from pitchdex.functions.text import let
+from pitchdex.functions.binding import let
 from pitchdex.index.postings import TERM, Index, field_slots
 from pitchdex.operators.joins import balanced_join
 from pitchdex.search.scoring import led_postings, look_up, saturation

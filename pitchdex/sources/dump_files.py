@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchdex.functions.binding import with_computed
 from pitchdex.functions.text import rewrite
 from pitchdex.sources.tables import WIKI_PAGE
-from pitchdex.sources.text_files import OK, with_file_name, with_parsed
+from pitchdex.sources.text_files import OK, with_file_name
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -81,7 +82,7 @@ def parse_dump_text(pieces: DataFrame, record_tag: str = "page") -> DataFrame:
     record = F.lit(rf"<{tag}>(?:[^<]++|<(?!/{tag}>))*+(?:</{tag}>)?")
     records = pieces.withColumn("raw", F.explode(F.regexp_extract_all("raw", record, 0)))
     text_schema = _as_text(schema).add(_MALFORMED, "string")
-    records = with_parsed(records, F.from_xml("raw", text_schema, _XML_OPTIONS))
+    records = with_computed(records, "parsed", F.from_xml("raw", text_schema, _XML_OPTIONS))
 
     page = F.col("parsed")
     faults = [

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import let
+from pitchdex.functions.binding import let, with_computed
 from pitchdex.sources.tables import literal_table
-from pitchdex.sources.text_files import OK, STRICT_JSON, relative_name, with_file_name, with_parsed
+from pitchdex.sources.text_files import OK, STRICT_JSON, relative_name, with_file_name
 
 PAGE_RECORD = "struct<url: string, content: string>"
 
@@ -38,7 +38,7 @@ def parse_page_files(files: DataFrame) -> DataFrame:
     A record without url or content is a `bad_record`. An unreadable file gives a single
     `bad_file` row. `raw` keeps the text of both for the quarantine.
     """
-    parsed = with_parsed(files, _page_records(F.col("raw")))
+    parsed = with_computed(files, "parsed", _page_records(F.col("raw")))
     unreadable = F.col("parsed").isNull()
     records = parsed.where(unreadable | (F.size("parsed") > 0)).select(
         "file_name", F.when(unreadable, F.col("raw")).alias("raw"), "parsed"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import SPACE_CHARS, let, or_empty
-from pitchdex.sources.text_files import OK, STRICT_JSON, with_file_name, with_parsed
+from pitchdex.functions.binding import let, with_computed
+from pitchdex.functions.text import SPACE_CHARS, or_empty
+from pitchdex.sources.text_files import OK, STRICT_JSON, with_file_name
 
 MISSING_URL = "empty"
 
@@ -46,7 +47,7 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(F.col("raw").rlike(f"[^{SPACE_CHARS}]"))
     line, record = F.col("raw"), F.col("parsed")
     sound = record.isNotNull()
-    return with_parsed(filled, _record(line)).select(
+    return with_computed(filled, "parsed", _record(line)).select(
         "file_name",
         F.when(sound, OK).otherwise("bad").alias("status"),
         F.when(sound, F.coalesce(record.url, F.lit(MISSING_URL))).alias("url"),

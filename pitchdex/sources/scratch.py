@@ -26,6 +26,8 @@ from pitchdex.sources.filesystem import Location, TemporaryFolder
 BROADCAST_SETTING = "spark.pitchdex.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# What a row costs in a join's hash table, on top of its values.
+_ROW_OVERHEAD = 40
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 _folders: dict[str, TemporaryFolder] = {}
@@ -81,7 +83,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A scratch table with its row count, its uncompressed size and any further aggregates."""
+    """A scratch table with its row count, its size in memory and any further aggregates."""
 
     df: DataFrame
     paths: tuple[str, ...]
@@ -124,7 +126,7 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
         for column in df.schema
         if isinstance(column.dataType, _VARIABLE_WIDTH)
     ]
-    row_width = " + ".join([f"{8 + 8 * len(df.columns)}L", *widths])
+    row_width = " + ".join([f"{_ROW_OVERHEAD + 8 * len(df.columns)}L", *widths])
     observation = Observation()
     path = scratch_path(df.sparkSession, "table")
     df.observe(

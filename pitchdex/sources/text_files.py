@@ -26,15 +26,6 @@ def with_file_name(texts: DataFrame, folder: str) -> DataFrame:
     return texts.select(name.alias("file_name"), F.col("value").alias("raw"))
 
 
-def with_parsed(rows: DataFrame, parsed: Column) -> DataFrame:
-    """Add the column `parsed`, computed once per row.
-
-    It comes out of a generator, so the optimizer can't copy the parsing into every later filter
-    and field access.
-    """
-    return rows.select("*", F.explode(F.array(parsed)).alias("parsed"))
-
-
 def accepted(records: DataFrame) -> DataFrame:
     """The sound records that a reader returned."""
     return records.where(F.col("status") == OK).drop("status", "raw")

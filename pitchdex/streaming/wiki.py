@@ -87,17 +87,14 @@ class RefetchLag(StreamJob):
         self.within = within
 
     def prepare(self, edits: DataFrame, fetches: DataFrame) -> DataFrame:
-        edited = edits.select(
-            title_slug(F.col("title")).alias("slug"),
-            F.unix_micros("received_at").alias("at"),
-            "edit_id",
-            "id",
-        )
-        fetched = drop_failed_pages(fetches).select(
-            url_slug(F.col("url")).alias("slug"), F.unix_micros("fetched_at").alias("at"), "fetch_id"
-        )
-        events = edited.unionByName(fetched.dropna(), allowMissingColumns=True)
-        return events.withColumn("period", F.floor(F.col("at") / self.within))
+        def events(rows: DataFrame, slug: Column, at: Column, *ids: str) -> DataFrame:
+            period = period_number(at, self.within).alias("period")
+            return rows.select(slug.alias("slug"), F.unix_micros(at).alias("at"), period, *ids)
+
+        edited = events(edits, title_slug(F.col("title")), F.col("received_at"), "edit_id", "id")
+        pages = drop_failed_pages(fetches)
+        fetched = events(pages, url_slug(F.col("url")), F.col("fetched_at"), "fetch_id")
+        return edited.unionByName(fetched.dropna(), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         new = measure(batch, first=F.min("period") - 1, last=F.max("period") + 1)

@@ -60,6 +60,10 @@ def extract_links(tables):
             yield url, pos, *link
 
 
+def topic_links(tables):
+    return [it for it in extract_links(tables) if text.is_article(it[2]) and text.is_on_topic(it[2])]
+
+
 def resolve_links(tables):
     return [link[:4] for link in all_links(tables)]
 

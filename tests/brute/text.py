@@ -169,14 +169,21 @@ def links(page):
     return [(html.unescape(href), squeeze(html.unescape("".join(it)))) for href, it in found]
 
 
+def is_article(href):
+    spaces = "Special Talk File Category Template_talk User User_talk Help Portal Draft Template"
+    return "/wiki/" in href and not any(f"{space}:" in href for space in spaces.split())
+
+
+def is_on_topic(href):
+    return bool(re.search("FIFA_World_Cup|national_football_team", href))
+
+
 def resolve(href):
     """(dst, on_topic), or None for a link that isn't followed."""
-    spaces = "Special Talk File Category Template_talk User User_talk Help Portal Draft Template"
-    if "/wiki/" not in href or any(f"{space}:" in href for space in spaces.split()):
-        return None
     path = re.fullmatch(r"(?s)(?:https:)?//wiki\.example\.org(/.*)|(/(?!/).*)", href)
-    on_topic = "FIFA_World_Cup" in href or "national_football_team" in href
-    return path and ("https://wiki.example.org" + (path[1] or path[2]).split("#")[0], on_topic)
+    if not (path and is_article(href)):
+        return None
+    return "https://wiki.example.org" + (path[1] or path[2]).split("#")[0], is_on_topic(href)
 
 
 def slug(url):

@@ -169,6 +169,13 @@ def extract_facts(tables):
             yield from ((page.id, fact, pos, value) for pos, value in enumerate(values))
 
 
+def enrich_wiki(tables):
+    slugs = _corpus_slugs(tables)
+    for page in tables.wiki_pages:
+        if slugs[slug(page)]:
+            yield page.id, page.title, clean(page), *text.facts(clean(page)).values()
+
+
 def team_profiles(tables):
     for page in tables.wiki_pages:
         is_article = page.ns == 0 and nested(page.redirect, "_title") is None
