@@ -1,4 +1,4 @@
-"""The command line: `python -m pitchdex <command>`, or this package's `__main__.py` in spark-submit."""
+"""The command line: `python -m pitchdex <command>`, or `__main__.py` under spark-submit."""
 
 from __future__ import annotations
 
@@ -44,11 +44,12 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Clean and mine the pages of an XML dump that an index has URLs for."""
-    enrich_dump_files(args.dump, IndexStore(spark, args.index).open().docs, args.out, args.quarantine)
+    docs = IndexStore(spark, args.index).open().docs
+    enrich_dump_files(args.dump, docs, args.out, args.quarantine)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Add finished documents to an index: JSON lines, or with --arrays JSON arrays of clean pages."""
+    """Add finished documents to an index: JSON lines, or with --arrays files of clean pages."""
     job = index_text_files if args.arrays else index_record_files
     job(args.folder, IndexStore(spark, args.index), args.quarantine)
 

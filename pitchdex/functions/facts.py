@@ -7,31 +7,33 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import SPACE, SPACE_CHARS, normalise, or_empty
+from pitchdex.functions.text import normalise, or_empty, unicode_aware
 
-# Letters, numbers and white space: a run of them reaches up to the next punctuation.
-_PROSE = rf"[\p{{L}}\p{{N}}_{SPACE_CHARS}]"
-_LABELLED_RUN = rf"[:|=]?{SPACE}*({_PROSE}+)"
-# A pattern that opens with a run is tried only where the run starts. Trying it again from every
-# later offset would find nothing more, in quadratic time.
-_RUN_START = f"(?<!{_PROSE})"
-
-# The football facts. Each is a Java pattern whose first group is the value.
+# The football facts, by name. The first group of each pattern is the value.
 FOOTBALL_FACTS = {
-    "match_details": r"(\p{Nd}{4} FIFA World Cup)",
-    "founding_dates": r"(?iu:founded in )(\p{Nd}{4})",
-    "top_scorers": rf"(?iu:top scorers?){_LABELLED_RUN}",
-    "team_captains": rf"(?iu:captain){_LABELLED_RUN}",
-    "championship_wins": rf"(?iu:championships?){_LABELLED_RUN}",
-    "famous_players": rf"{_RUN_START}({_PROSE}++)\([fF]amous [pP]layer\)",
-    "stadiums": rf"{_RUN_START}({_PROSE}+) [sS]tadium",
+    "match_details": r"(\d{4} FIFA World Cup)",
+    "founding_dates": r"(?i)founded in (\d{4})",
+    "top_scorers": r"(?i)top scorers?[:|=]?\s*([\w\s]+)",
+    "team_captains": r"(?i)captain[:|=]?\s*([\w\s]+)",
+    "championship_wins": r"(?i)championships?[:|=]?\s*([\w\s]+)",
+    "famous_players": r"([\w\s]+)\s*\([fF]amous [pP]layer\)",
+    "stadiums": r"([\w\s]+) [sS]tadium",
 }
 
 
+def _runnable(pattern: str) -> Column:
+    """A pattern that opens with a run of words is tried only where such a run starts.
+
+    Trying it again from every later offset would find nothing more, in quadratic time.
+    """
+    guard = r"(?:\G|(?<![\w\s]))" if pattern.startswith(r"([\w\s]+)") else ""
+    return F.lit(unicode_aware(guard + pattern))
+
+
 def find_facts(text: Column, patterns: Mapping[str, str] = FOOTBALL_FACTS) -> Column:
     """A map from every pattern's name to all its values in order; empty lists for null text."""
     text = or_empty(text)
-    values = [F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns.values()]
+    values = [F.regexp_extract_all(text, _runnable(pattern), 1) for pattern in patterns.values()]
     return F.map_from_arrays(F.lit(list(patterns)), F.array(*values))
 
 

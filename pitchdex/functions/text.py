@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 
@@ -15,6 +16,15 @@ SPACE = f"[{SPACE_CHARS}]"
 SNIPPET_LENGTH = 400
 
 
+def unicode_aware(pattern: str) -> str:
+    r"""A pattern with \w, \s and \d covering all scripts, and a dot excluding only the line feed.
+
+    That is their meaning in Python. In Java, whose patterns Spark runs, they are narrower.
+    """
+    classes = {r"\w": r"[\p{L}\p{N}_]", r"\s": SPACE, r"\d": r"\p{Nd}"}
+    return "(?du)" + re.sub(r"\\.", lambda escape: classes.get(escape[0], escape[0]), pattern)
+
+
 def rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
     """Apply (pattern, replacement) rules in order, each in one pass over all its matches."""
     for pattern, replacement in rules:

@@ -6,29 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let
-from pitchdex.functions.text import SPACE, rewrite, strip
+from pitchdex.functions.text import SPACE, rewrite, strip, unicode_aware
 
 # Markup patterns and their replacements. The order defines the output, leftovers included.
-# With (?d), a dot matches everything but a line feed.
 MARKUP_RULES = (
-    (r"(?d)\{\{.*?\}\}", ""),  # templates on one line
-    (r"(?d)\[\[File:.*?\]\]", ""),
-    (r"(?d)\[\[Image:.*?\]\]", ""),
+    (r"\{\{.*?\}\}", ""),  # templates on one line
+    (r"\[\[File:.*?\]\]", ""),
+    (r"\[\[Image:.*?\]\]", ""),
     (r"<ref[^>]*/>", ""),  # repeated footnotes, which must not pass for opening tags
-    (r"(?d)<ref[^>]*>.*?</ref>", ""),
+    (r"<ref[^>]*>.*?</ref>", ""),
     (r"\[http[^\]]*\]", ""),  # external links
     (r"\[\[(?:[^\]|]*\|)?([^\]]+)\]\]", "$1"),  # page links keep their label
-    (r"(?d)<!--.*?-->", ""),
+    (r"<!--.*?-->", ""),
     (r"(?s)<style.*?>.*?</style>", ""),
     (r"(?s)<script.*?>.*?</script>", ""),
     (r"<[^>]+>", ""),
     (r"'{2,}", ""),  # bold and italics
-    (rf"{SPACE}(?:{SPACE}++|(?<=[\r\n\t]))", " "),  # from here on the text is one line
-    (r"(?d)==.*?==", ""),  # headings
-    (r"(?d)\{\|.*?\|\}", ""),  # tables
+    (r"[\r\n\t]+", " "),  # from here on the text is one line
+    (r"\s{2,}", " "),
+    (r"==.*?==", ""),  # headings
+    (r"\{\|.*?\|\}", ""),  # tables
     (r"\[\[:?[^\]|]+\|", ""),  # remains of nested links
     (r"\[\[:?[^\]]+\]\]", ""),
-    (rf"\({SPACE}*\)", ""),  # brackets left empty
+    (r"\(\s*\)", ""),  # brackets left empty
     (r"\[[^\]]*\]", ""),
 )
 
@@ -55,6 +55,7 @@ ENTITIES = {
     "copy": "©",
 }
 
+_MARKUP_RULES = [(unicode_aware(pattern), replacement) for pattern, replacement in MARKUP_RULES]
 _TEMPLATE_RULES = [(r"\{\{" + name + r"[^}]*\}\}", "") for name in TEMPLATE_NAMES]
 _ENTITY_RULES = [*((f"&{name};", char) for name, char in ENTITIES.items()), ("&[a-zA-Z]+;", "")]
 
@@ -76,7 +77,7 @@ def _rewrite_if_present(text: Column, marker: str, rules: list[tuple[str, str]])
 
 def clean_wikitext(markup: Column) -> Column:
     """Plain text without templates, media, footnotes, tags, headings, tables and entities."""
-    text = _rewrite_if_present(rewrite(markup, MARKUP_RULES), "{{", _TEMPLATE_RULES)
+    text = _rewrite_if_present(rewrite(markup, _MARKUP_RULES), "{{", _TEMPLATE_RULES)
     return strip(_rewrite_if_present(text, "&", _ENTITY_RULES))
 
 

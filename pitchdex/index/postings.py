@@ -42,7 +42,7 @@ class Index:
         return self
 
     def with_written_terms(self) -> Index:
-        """The same index with its term statistics computed now, for searches that read them often."""
+        """This index with its term statistics computed now, for searches that reread them."""
         return replace(self, term_stats=materialize(self.term_stats))
 
     @staticmethod

@@ -29,7 +29,9 @@ def url_clues(links: DataFrame) -> DataFrame:
     Only words that a good share of a URL's links agree on become clues. Their number is therefore
     bounded by the length of one link, however many links a URL has.
     """
-    links = materialize(links.where("src != dst").select("src", F.col("dst").alias("url"), "anchor"))
+    links = materialize(
+        links.where("src != dst").select("src", F.col("dst").alias("url"), "anchor")
+    )
     targets = measure(
         links.groupBy("url").agg(
             F.count("*").alias("n_links"), F.count_distinct("src").alias("n_sources")
@@ -80,7 +82,9 @@ def learn_link_priority(links: DataFrame, labels: DataFrame, store: Store) -> Da
         n_yes=F.count_if(training & F.col("is_football")),
         n_no=F.count_if(training & ~F.col("is_football")),
     )
-    examples = urls.df.where(training).select("clues", F.col("is_football").cast("int").alias("label"))
+    examples = urls.df.where(training).select(
+        "clues", F.col("is_football").cast("int").alias("label")
+    )
     train_classifier(examples if all(urls.metrics.values()) else None, store)
     rated = prioritise(urls.df, store)
     report(store, ordered_pair_share(rated.where("held_out")))

@@ -33,7 +33,8 @@ def predict(pages: DataFrame, store: Store) -> DataFrame:
     confidence = F.array_max("probabilities")
     choice = F.array_position("probabilities", confidence).cast("int") - 1
     kind = F.get(F.lit(kinds).cast("array<string>"), choice)
-    return rated.withColumns({"predicted_kind": kind, "confidence": confidence}).drop("probabilities")
+    predicted = rated.withColumns({"predicted_kind": kind, "confidence": confidence})
+    return predicted.drop("probabilities")
 
 
 def classify_pages(texts: DataFrame, labels: DataFrame, store: Store) -> DataFrame:

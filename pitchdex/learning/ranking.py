@@ -113,7 +113,9 @@ def _ranked(scored: DataFrame) -> DataFrame:
         ["cost", "doc_id"],
         sums={"n_better": F.lit(1)},
     )
-    return counted.select(*PAIR, "score", (F.col("n_better") + 1).cast("int").alias("rank"), "grade")
+    return counted.select(
+        *PAIR, "score", (F.col("n_better") + 1).cast("int").alias("rank"), "grade"
+    )
 
 
 def learn_ranking(index: Index, pairs: DataFrame, store: Store) -> DataFrame:

@@ -53,9 +53,8 @@ def start_queue(start_urls: DataFrame) -> DataFrame:
 
 def first_discoveries(pages: DataFrame) -> DataFrame:
     """Queue entries for the `targets` of a wave's pages. The earliest link to a URL wins."""
-    links = pages.select(
-        F.col("url").alias("parent_url"), "depth", "path", F.posexplode("targets").alias("pos", "url")
-    )
+    targets = F.posexplode("targets").alias("pos", "url")
+    links = pages.select(F.col("url").alias("parent_url"), "depth", "path", targets)
     entry = F.struct(
         F.concat("path", F.array(F.col("pos").cast("long"))).alias("path"),
         "parent_url",

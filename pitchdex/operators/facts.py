@@ -29,7 +29,9 @@ def _page_facts(patterns: Patterns) -> Column:
 
 def _tidied(facts: Column, tidy) -> Column:
     """Apply `tidy` to every value of a fact map, dropping the values that it leaves empty."""
-    return F.transform_values(facts, lambda _, values: F.array_remove(F.transform(values, tidy), ""))
+    return F.transform_values(
+        facts, lambda _, values: F.array_remove(F.transform(values, tidy), "")
+    )
 
 
 def _differences(first: Column, second: Column) -> Column:

@@ -77,7 +77,8 @@ def backlink_counts(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame
     # Each page mentions itself once and then its targets, so one aggregation yields all counts.
     own = mention(F.col("url"), F.lit(False), F.size(F.array_distinct("targets")))
     linked = F.transform(
-        "targets", lambda dst, i: mention(dst, ~dst.eqNullSafe(F.get("targets", i - 1)), F.lit(None))
+        "targets",
+        lambda dst, i: mention(dst, ~dst.eqNullSafe(F.get("targets", i - 1)), F.lit(None)),
     )
     stored, n_links_in = F.count("n_targets") > 0, F.count_if(F.col("n_targets").isNull())
     status = F.when(~stored, "broken").when(n_links_in == 0, "orphan").otherwise("linked")

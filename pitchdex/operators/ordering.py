@@ -35,9 +35,8 @@ def number_rows(df: DataFrame, order: Columns, name: str, start: int = 1) -> Dat
     gathered, to shift each by those before it.
     """
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(
-        ranges.withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    local_numbers = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    numbered = materialize(ranges.withColumns(local_numbers))
     slices = sorted(numbered.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=start)
     shifts = {number: begin - first for (number, first, _), begin in zip(slices, starts)}
@@ -68,7 +67,8 @@ def with_preceding(
     ).withColumns({**sums, **lasts})
 
     def before(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        window = Window.partitionBy(*partition).orderBy(*by)
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in sums} | {
             name: F.last(name, ignorenulls=True).over(frame) for name in lasts
         }
@@ -80,11 +80,12 @@ def with_preceding(
             for name in lasts
         ),
     )
+    earlier = (value.alias(name) for name, value in before(keys, ["_slice"]).items())
     carried = summaries.select(
         *keys,
         "_slice",
         F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_previous"),
-        F.struct(*(it.alias(name) for name, it in before(keys, ["_slice"]).items())).alias("_carry"),
+        F.struct(*earlier).alias("_carry"),
     ).where(F.col("_previous").isNotNull())
 
     within = sliced.withColumns(before([*keys, "_slice"], order))

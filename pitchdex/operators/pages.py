@@ -1,4 +1,4 @@
-"""Downloads and pages. A fetch is (fetch_id, url, content, fetched_at); a page is (url, content)."""
+"""Fetches, which are (fetch_id, url, content, fetched_at), and (url, content) pages."""
 
 from __future__ import annotations
 

@@ -127,7 +127,9 @@ def url_filter(urls: DataFrame, n_blocks: int) -> DataFrame:
     and it never has to fit on one machine.
     """
     url = F.col("url")
-    bits = urls.select(_block_of(url, n_blocks).alias("block"), F.explode(_bits_of(url)).alias("at"))
+    bits = urls.select(
+        _block_of(url, n_blocks).alias("block"), F.explode(_bits_of(url)).alias("at")
+    )
     return bits.groupBy("block").agg(F.bitmap_construct_agg("at").alias("bits"))
 
 

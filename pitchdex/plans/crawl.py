@@ -37,7 +37,7 @@ class Crawler:
     def run(
         self, start_urls: DataFrame, budget: int | None = CRAWL_BUDGET, max_depth: int | None = None
     ) -> Snapshot:
-        """Visit pages worth `budget` code points, from the saved queue or else from `start_urls`."""
+        """Visit pages worth `budget` code points, from the saved queue or else `start_urls`."""
         draft = self.store.draft()
         if draft.number:
             queue = draft.read("waiting")

@@ -76,7 +76,9 @@ def append_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     target, batch = _index_and_batch(spark, data_dir)
     before, after = target.open(), target.append(batch)
     terms = after.term_stats.join(_df_before(before), list(TERM), "left").fillna(0, "df_before")
-    return with_field_statistics(after, terms).select(*TERM, "df_before", "df", "total_tf", "n_docs")
+    return with_field_statistics(after, terms).select(
+        *TERM, "df_before", "df", "total_tf", "n_docs"
+    )
 
 
 def append_unseen_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchdex.parallel import together
 from pitchdex.queries import inputs
-from pitchdex.search import evaluation, insights
+from pitchdex.search import evaluation, insights, similar
 from pitchdex.search.clauses import match_terms
 from pitchdex.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five related documents for each document, found by its most telling words."""
-    return insights.similar_documents(inputs.content_index(spark, data_dir))
+    return similar.similar_documents(inputs.content_index(spark, data_dir))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

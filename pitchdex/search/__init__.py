@@ -1 +1 @@
-"""Searching an index. Queries are rows of a table, and all of them are answered by the same joins."""
+"""Searching an index. Queries are rows of a table, all answered by the same joins."""

@@ -103,5 +103,5 @@ def tune_bm25(
         F.avg(F.when(~F.col("is_test"), F.col("ndcg"))).alias("train_ndcg"),
         F.avg(F.when(F.col("is_test"), F.col("ndcg"))).alias("test_ndcg"),
     )
-    preference = Window.orderBy(F.round("train_ndcg", 6).desc_nulls_last(), "k1", "b")
-    return means.withColumn("chosen", F.row_number().over(preference) == 1)
+    best_first = Window.orderBy(F.round("train_ndcg", 6).desc_nulls_last(), "k1", "b")
+    return means.withColumn("chosen", F.row_number().over(best_first) == 1)

@@ -109,7 +109,7 @@ def close_terms(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
     """Join distinct (field, word, max_edits) rows with the terms within that many `edits`.
 
     If two words are at most d edits apart, leaving out at most d of the first letters of each makes
-    them start alike. Joining on those variants thus misses no pair, and the whole words then decide.
+    them start alike. Joining on those variants thus misses no pair; the whole words then decide.
     """
     wanted = measure(words, most=F.max("max_edits"))
     if wanted.n_rows <= _FEW_WORDS:

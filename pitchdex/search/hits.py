@@ -15,7 +15,7 @@ HITS = 5
 
 
 def millionths(score: Column) -> Column:
-    """A score as it is compared: to six decimals, so that the order of summing can't break a tie."""
+    """A score as it is compared: to six decimals, so the order of summing can't break a tie."""
     # Spark's `round` goes through decimal text, which would cost more than the scoring itself.
     return F.rint(score * 1e6)
 
@@ -40,5 +40,6 @@ def counted_hits(matches: DataFrame, key: str, k: int = HITS) -> DataFrame:
 
 def fetch_hits(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the url, source and snippet of each hit. Texts are read only now, after ranking."""
-    stored = docs.select("doc_id", "url", "source", prefix_snippet(F.col("content")).alias("snippet"))
+    snippet = prefix_snippet(F.col("content"))
+    stored = docs.select("doc_id", "url", "source", snippet.alias("snippet"))
     return balanced_join(stored, hits, "doc_id").select(*hits.columns, "url", "source", "snippet")

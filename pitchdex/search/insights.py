@@ -1,4 +1,4 @@
-"""Reports around searching: facets, misses, spelling help and related documents."""
+"""Reports around searching: facets, misses and spelling help."""
 
 from __future__ import annotations
 
@@ -11,12 +11,9 @@ from pitchdex.functions.analysis import terms
 from pitchdex.functions.text import normalise, or_empty, strip
 from pitchdex.index.documents import CONTENT
 from pitchdex.index.postings import TERM, Index
-from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import top_k
 from pitchdex.search.expansion import DEFAULT_EDITS, close_terms
-from pitchdex.search.hits import HITS, millionths, top_hits
-from pitchdex.search.keywords import bag_terms, best_matches, with_hit_flag
-from pitchdex.search.scoring import weighted_postings
+from pitchdex.search.keywords import with_hit_flag
 from pitchdex.sources.scratch import materialize
 
 FACETS = ("match_details", "stadiums", "team_captains")
@@ -79,24 +76,3 @@ def spelling_suggestions(
     return unknown.join(best, F.col("term") == F.col("word"), "left").select(
         "term", "n_requests", "best.suggestion", "best.edits", "best.df"
     )
-
-
-def similar_documents(index: Index, n_keywords: int = 5, k: int = HITS) -> DataFrame:
-    """(doc_id, similar_id, rank, score): the exact best hits for each document's keywords.
-
-    Keywords are the content terms with the greatest tf-idf among those that another document has
-    too. Copies of a document have the same keywords, and so share one search.
-    """
-    shared = weighted_postings(index).where((F.col("field") == CONTENT) & (F.col("df") > 1))
-    telling = [millionths(F.col("tf") * F.col("idf")).desc(), "term"]
-    bags = materialize(
-        top_k(shared, ["doc_id"], telling, n_keywords)
-        .groupBy("doc_id")
-        .agg(F.array_join(F.sort_array(F.collect_list("term")), " ").alias("bag"))
-        .withColumnRenamed("doc_id", "asker")
-    )
-    hits = best_matches(index, bag_terms(bags), ["bag"], k + 1)
-    others = balanced_join(bags, hits, "bag").where(F.col("asker") != F.col("doc_id"))
-    return top_hits(others, ["asker"], k).select(
-        F.col("asker").alias("doc_id"), F.col("doc_id").alias("similar_id"), "rank", "score"
-    )

@@ -31,6 +31,7 @@ from pitchdex.search.scoring import (
     sum_scores,
 )
 from pitchdex.sources.scratch import Measured, materialize, measure
+from pitchdex.sources.tables import literal_table
 
 # A batch that joins to more postings than this is examined for shared tails.
 DIRECT_JOIN_SETTING = "spark.pitchdex.directJoinRows"
@@ -52,11 +53,11 @@ def with_bag(requests: DataFrame) -> DataFrame:
     return requests.withColumn("bag", F.coalesce(term_bag(F.col("query_text")), F.lit("")))
 
 
-def bag_terms(bags: DataFrame) -> DataFrame:
-    """Query terms on the content for each distinct `bag`. A repeated term weighs more."""
-    counted = bags.select("bag").distinct().select("bag", F.inline(invert(F.split("bag", " "))))
+def bag_terms(bags: DataFrame, key: str = "bag") -> DataFrame:
+    """Query terms on the content for each distinct key's `bag`. A repeated term weighs more."""
+    counted = bags.dropDuplicates([key]).select(key, F.inline(invert(F.split("bag", " "))))
     weight = F.size("positions").cast("double")
-    return counted.select("bag", F.lit(CONTENT).alias("field"), "term", weight.alias("weight"))
+    return counted.select(key, F.lit(CONTENT).alias("field"), "term", weight.alias("weight"))
 
 
 def _tails(query_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,7 +121,7 @@ def search_batch(index: Index, requests: DataFrame, k: int = HITS) -> DataFrame:
 
 def search(index: Index, text: str, k: int = HITS) -> DataFrame:
     """(rank, doc_id, url, score, snippet) for one text of plain words."""
-    request = index.docs.sparkSession.range(1, numPartitions=1).withColumn("query_text", F.lit(text))
+    request = literal_table(index.docs.sparkSession, [(text,)], "query_text string")
     hits = fetch_hits(best_matches(index, _request_terms(request), ["bag"], k), index.docs)
     return hits.select("rank", "doc_id", "url", "score", "snippet").orderBy("rank").limit(k)
 
@@ -132,7 +133,7 @@ def search_boosted(
     other_weight: float = OTHER_FIELDS_WEIGHT,
     k: int = HITS,
 ) -> DataFrame:
-    """Like `rank_requests` over all analysed fields, weighted; `n_fields` counts those that match."""
+    """Like `rank_requests` over all analysed fields, weighted; `n_fields` of them match."""
     held = index.term_stats.where(F.col("field") != URL).select(*TERM)
     boosts = [F.when(F.col("field") == name, float(it)) for name, it in weights.items()]
     boost = F.coalesce(*boosts, F.lit(float(other_weight)))

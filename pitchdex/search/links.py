@@ -76,7 +76,7 @@ def link_scores(graph: PageGraph) -> DataFrame:
 
 
 def add_link_scores(matches: DataFrame, docs: DataFrame, scores: DataFrame) -> DataFrame:
-    """Make each match's score its `text_score` plus the `link_score` of its URL, 0 if it has none."""
+    """Make each match's score its `text_score` plus its URL's `link_score`, if it has one."""
     with_url = docs.select("doc_id", "url").where(F.col("url") != "")
     by_document = balanced_join(with_url, scores, "url").drop("url")
     return (

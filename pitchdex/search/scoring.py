@@ -68,7 +68,7 @@ def look_up(index: Index, query_terms: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def measure_terms(terms: DataFrame) -> Measured:
-    """Measure looked-up query terms. Metric: `n_pairs`, the size of their join with the postings."""
+    """Measure looked-up query terms. Metric: `n_pairs`, the size of their join with postings."""
     return measure(terms, n_pairs=F.coalesce(F.sum(F.col("df").cast("double")), F.lit(0.0)))
 
 
@@ -100,7 +100,7 @@ def led_postings(postings: DataFrame, terms: Measured, keys: Sequence[str]) -> D
     leading = terms.narrow(lambda rows: rows.where("leads").select(*keys, *TERM))
     found = balanced_join(postings.select(*TERM, "doc_id"), leading, TERM)
     probes = balanced_join(found.select(*keys, "doc_id").distinct(), terms, keys, costly=True)
-    return probes.join(_postings_of(postings, terms), [*TERM, "doc_id"])
+    return probes.join(_postings_of(postings, terms), ["doc_id", *TERM])
 
 
 def sum_scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -151,7 +151,8 @@ def _without_blanks(items: DataFrame) -> DataFrame:
     kind, text = F.col("kind"), Window.partitionBy("query_id").orderBy("clause_id")
     has_terms = F.exists(field_slots(F.col("field"), F.col("argument")), lambda term: term != "")
     searches = F.when(kind.isin("terms", "near"), has_terms).otherwise(kind != "group")
-    counted = items.withColumn("searches", searches).withColumn("n", F.count_if("searches").over(text))
+    marked = items.withColumn("searches", searches)
+    counted = marked.withColumn("n", F.count_if("searches").over(text))
     at_close = F.lead("n").over(Window.partitionBy("query_id", "level").orderBy("clause_id"))
     needed = F.when(kind == "group", at_close > F.col("n")).otherwise(F.col("searches"))
     return counted.withColumn("needed", needed).where("needed OR NOT readable")
@@ -233,7 +234,9 @@ class Syntax:
             for number, name in enumerate(re.findall(r"\(\?<(\w+)>", item), start=1)
         }
         # A text's items stay together in one task, so their ids rise in reading order.
-        items = materialize(items.withColumns({"clause_id": F.monotonically_increasing_id(), **parts}))
+        items = materialize(
+            items.withColumns({"clause_id": F.monotonically_increasing_id(), **parts})
+        )
         return self.interpret(items).select(
             *("query_id", "readable", "clause_id", "parent_id", "occur", "kind", "field"),
             *("argument", "distance", "upper_bound", "with_lower", "with_upper"),

@@ -19,7 +19,9 @@ _DETAIL_KINDS = "struct<extracted_details: map<string, variant>>"
 def _record(line: Column) -> Column:
     """The line's record, or null unless the whole line is one JSON object."""
     # Spark ignores whatever follows a JSON value. Reaching the null proves that nothing did.
-    framed = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), f"array<{RECORD}>", STRICT_JSON)
+    framed = F.from_json(
+        F.concat(F.lit("["), line, F.lit(",null]")), f"array<{RECORD}>", STRICT_JSON
+    )
     return let(framed, lambda it: F.when((F.size(it) == 2) & F.get(it, 1).isNull(), F.get(it, 0)))
 
 

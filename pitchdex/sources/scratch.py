@@ -54,7 +54,7 @@ def _own_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that doesn't exist yet. It lasts as long as the application, or the enclosing block."""
+    """A new path. It lasts until `temporary_tables` or the application ends."""
     folder = _own_folder(spark)
     path = folder.new_path(name)
     if cleanup := _cleanup.get(None):

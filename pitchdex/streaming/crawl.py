@@ -76,7 +76,7 @@ def _earliest_sightings(rows: DataFrame) -> DataFrame:
 
 
 class LinkDiscovery(StreamJob):
-    """Keeps every on-topic URL that was linked: when and where first, and whether it was fetched."""
+    """Keeps every on-topic URL: when and where it was first linked, and if it was fetched."""
 
     def __init__(self, store: Store, site: Site = FOOTBALL_WIKI):
         super().__init__(store)

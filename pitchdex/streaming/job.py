@@ -33,7 +33,7 @@ class StreamJob(ABC):
         """The maintained table, as of the last whole batch."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Row-by-row work, done in the stream itself. A job with several inputs unites them here."""
+        """Row-by-row work on the stream itself. A job with several inputs unites them here."""
         return stream
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +58,7 @@ class StreamJob(ABC):
 def first_deliveries(batch: DataFrame, key: str, draft: Draft, ledger: str) -> DataFrame:
     """One row for each key of the batch that the table `ledger` doesn't hold yet.
 
-    Keys rise with arrival, so the batch's range of keys lets the scan skip nearly all of the ledger.
+    Keys rise with arrival, so the batch's range of keys lets the scan skip most of the ledger.
     """
     fresh = measure(batch.dropDuplicates([key]), low=F.min(key), high=F.max(key))
     if ledger not in draft.tables:

@@ -48,7 +48,9 @@ def replay(job: StreamJob, data_dir: str, *tables: str, count: int = 3) -> DataF
     spark = job.store.spark
     inboxes = [scratch_path(spark, "inbox") for _ in tables]
     for delivery in zip(*(deliveries(spark, data_dir, table, count) for table in tables)):
-        writes = (partial(it.write.parquet, inbox, "append") for it, inbox in zip(delivery, inboxes))
+        writes = (
+            partial(it.write.parquet, inbox, "append") for it, inbox in zip(delivery, inboxes)
+        )
         together(spark, *writes)
         streams = (read_stream(spark, inbox, table) for inbox, table in zip(inboxes, tables))
         job.start(*streams).awaitTermination()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.functions.facts import FOOTBALL_FACTS
-from pitchdex.functions.times import DAY, SECOND
+from pitchdex.functions.times import DAY, SECOND, period_number
 from pitchdex.functions.urls import title_slug, url_slug
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import with_preceding

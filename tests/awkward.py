@@ -20,30 +20,30 @@ WORDS = (
     "cup cup cup cups Cup world world final finals team team's teams goal the of and a thou thor "
     "élan ÉLAN F.C. 3.5 1950 1984 win winner winning 球 𝐀𝐁 ﬁn half_time teem tea go ponies"
 ).split()
-FACT_SENTENCES = [
-    *("Captain: Ana  Ruiz.", "captained by Bo.", "captain = Cy", "TOP SCORERS|Dé Lu,"),
-    *("Founded in 19045", "founded in 1901.", "the 1954 FIFA World Cup", "two championships."),
-    *("Old Stadium and New stadium.", ", Ana Ruiz (Famous player)", "Zürich² Stadium;"),
-]
-MARKUP = [
-    *("{{a|{{b}}}}", "{{cite\nx}}", "{{", "}}", "\n", "\r\n", " ", "''", "==H==", "===H==="),
-    *("[[File:x|[[Cup]]]]", "[[image:y]]", "[[cup|a]]", "[[ :category:Old]]", "[[a_b#c]]", "[[#x]]"),
-    *("<ref name=n/>", "<ref>r</ref>", "<!-- [[Z]]\n-->", "<b>", "{|\n|c\n|}", "( )", "[http://h l]"),
-    *("&amp;lt;", "&euro;", "&#65;", "&nbsp;", "[[ßa]]", "<script>\nx</script>", "[[:]]"),
-    *("\n {{infobox t\n| Name = [[Z|z]] \n|x\n | a=b=c\n|=\n", "\n }} \n", "\n|late = 1"),
-    *(f"[[Category:{name}]]" for name in ("Football", "Teams", "Teams", "Cups", "Old", "Music")),
-]
-HTML = [
-    *("<p>", "<p>", "<P id=1>", "</p>", "</P >", "</div>", "<pre>", "<br/>", "<b>", "</a>", "< 3"),
-    *("<!-- <p>x -->", "<script>'<p>'</script>", "<STYLE a>p{}</style >", '<i title="a > <p>">'),
-    *("&amp;lt;", "&nbsp;", "&#150;", "&#x1F3C6;", "&apos;", "&check;", "&nope;", "& ", "&copy "),
-    *("<a name=top>", '<a href="">', "<a href>", "<a data-href='/wiki/Z'>", "\n", "it's", "<u x=it's>"),
-]
-TYPED = [
-    *(None, "", " ", "the of", "+cup -final", "-cup", '"world cup"^2 title:cup', "wi* te?m", "*up"),
-    *("teem~1 wrold~", '"cup world"~2', '"cup', "cup AND final", "cup^0 goal", "url:empty", "cupp"),
-    *('"cup cup"~99999999999', "cup~12", "a:b:c", "(cup", "cup  WORLD", '""', "finnal zzzzzzzz"),
-]
+FACT_SENTENCES = (
+    "Captain: Ana  Ruiz.¦captained by Bo.¦captain = Cy¦TOP SCORERS|Dé Lu,¦Founded in 19045¦"
+    "founded in 1901.¦the 1954 FIFA World Cup¦two championships.¦Old Stadium and New stadium.¦"
+    ", Ana Ruiz (Famous player)¦Zürich² Stadium;"
+).split("¦")
+MARKUP = (
+    "{{a|{{b}}}}¦{{cite\nx}}¦{{¦}}¦\n¦\r\n¦\xa0¦''¦==H==¦===H===¦[[File:x|[[Cup]]]]¦[[image:y]]¦"
+    "[[cup|a]]¦[[ :category:Old]]¦[[a_b#c]]¦[[#x]]¦[[ßa]]¦[[:]]¦<ref name=n/>¦<ref>r</ref>¦"
+    "<!-- [[Z]]\n-->¦<b>¦{|\n|c\n|}¦( )¦[http://h l]¦&amp;lt;¦&euro;¦&#65;¦&nbsp;¦"
+    "<script>\nx</script>¦\n {{infobox t\n| Name = [[Z|z]] \n|x\n | a=b=c\n|=\n¦\n }} \n¦"
+    "\n|late = 1¦[[Category:Football]]¦[[Category:Teams]]¦[[Category:Teams]]¦[[Category:Cups]]¦"
+    "[[Category:Old]]¦[[Category:Music]]"
+).split("¦")
+HTML = (
+    "<p>¦<p>¦<P id=1>¦</p>¦</P >¦</div>¦<pre>¦<br/>¦<b>¦</a>¦< 3¦<!-- <p>x -->¦"
+    "<script>'<p>'</script>¦<STYLE a>p{}</style >¦<i title='a > <p>'>¦&amp;lt;¦&nbsp;¦&#150;¦"
+    "&#x1F3C6;¦&apos;¦&check;¦&nope;¦& ¦&copy ¦<a name=top>¦<a href=''>¦<a href>¦"
+    "<a data-href='/wiki/Z'>¦\n¦it's¦<u x=it's>"
+).split("¦")
+TYPED = (
+    '¦ ¦the of¦+cup -final¦-cup¦"world cup"^2 title:cup¦wi* te?m¦*up¦teem~1 wrold~¦"cup world"~2¦'
+    '"cup¦cup AND final¦cup^0 goal¦url:empty¦cupp¦"cup cup"~99999999999¦cup~12¦a:b:c¦(cup¦'
+    'cup\xa0 WORLD¦""¦finnal zzzzzzzz'
+).split("¦")
 
 
 class Maker:
@@ -67,10 +67,14 @@ class Maker:
 
     def slug(self):
         slug = self.hot(TITLES).replace(" ", "_")
-        return self.pick(*[slug] * 12, slug.replace("é", "%C3%A9"), f"{slug}#x", f"{slug}?a=1", "%FF/")
+        return self.pick(
+            *[slug] * 12, slug.replace("é", "%C3%A9"), f"{slug}#x", f"{slug}?a=1", "%FF/"
+        )
 
     def link(self):
-        start = self.pick(*["/wiki/"] * 8, BASE, BASE[6:], "//other.org/wiki/", "/wiki/Talk:", "../")
+        start = self.pick(
+            *["/wiki/"] * 8, BASE, BASE[6:], "//other.org/wiki/", "/wiki/Talk:", "../"
+        )
         tag = self.pick('<a href="{}">', "<A x='>' HREF = '{}'>", "<a href={} rel=n>")
         slug = self.pick(self.slug(), self.pick(*TITLES[:20]).replace(" ", "_"))
         href = start + self.pick("", "", "", "", "Missing_") + slug
@@ -97,7 +101,9 @@ class Maker:
         return page_id, ns, title, redirect, self.pick(*[revision] * 9, None)
 
     def details(self):
-        names = ["title", "stadiums", "Stadiums", "team_captains", "match_details", "url", "content"]
+        names = [
+            "title", "stadiums", "Stadiums", "team_captains", "match_details", "url", "content"
+        ]
         return {
             name: self.pick(None, [], ["Cup", None, " Cup "], *[[self.mix(WORDS, 3), "x"]] * 3)
             for name in self.random.sample(names, self.random.randint(0, 4))
@@ -112,18 +118,24 @@ class Maker:
     def page_file(self):
         def record():
             whole = {"url": self.pick(BASE + self.slug(), self.url(), 7), "content": self.html()}
-            return self.pick(whole, whole, whole | {"more": {"url": 1}}, {"URL": "u", "content": True})
+            return self.pick(
+                whole, whole, whole | {"more": {"url": 1}}, {"URL": "u", "content": True}
+            )
 
         records = self.pick(record(), [record(), record()], [record()] * 2, [], [record(), 1], None)
         return self.damaged(json.dumps(records, indent=self.pick(None, 2)))
 
     def dump_file(self):
         def record():
-            at = self.pick(*["2024-03-01T10:00:00Z"] * 5, "2024-03-01T10:00:00.123456+02:00", "soon")
+            at = self.pick(
+                *["2024-03-01T10:00:00Z"] * 5, "2024-03-01T10:00:00.123456+02:00", "soon"
+            )
             body = self.pick(escape(self.markup() or ""), escape(self.markup() or ""), " ", "a & b")
             parts = [
                 self.pick(*[f"<title>{self.hot(TITLES)}</title>"] * 9, ""),
-                self.pick(*["<id>5</id><ns>0</ns>", "<x><id>1</id></x><id>6</id>"] * 4, "<id>?</id>"),
+                self.pick(
+                    *["<id>5</id><ns>0</ns>", "<x><id>1</id></x><id>6</id>"] * 4, "<id>?</id>"
+                ),
                 self.pick("", '<redirect title="A &amp; B" />'),
                 f"<revision><id>9</id><timestamp>{at}</timestamp>",
                 self.pick("<minor />", "<contributor><username> U </username></contributor>"),
@@ -131,12 +143,16 @@ class Maker:
             ]
             return f"<page>{''.join(parts)}</revision></page>\n"
 
-        return self.damaged(f"<pages>{''.join(record() for _ in range(self.pick(0, 4, 9)))}</pages>")
+        return self.damaged(
+            f"<pages>{''.join(record() for _ in range(self.pick(0, 4, 9)))}</pages>"
+        )
 
     def record_file(self):
         def line():
             details = self.details() | self.pick({}, {"a": "[]", "b": 5, "c": [1, True]})
-            record = {"url": self.url(), "content": self.mix(WORDS, 9), "extracted_details": details}
+            record = {
+                "url": self.url(), "content": self.mix(WORDS, 9), "extracted_details": details
+            }
             return self.damaged(json.dumps(self.pick(*[record] * 5, {}, 42, [record])))
 
         return self.mix([line() for _ in range(5)] + ["", " "], 8, self.pick("\n", "\r\n"))
@@ -146,8 +162,12 @@ class Maker:
             "terms": [self.mix(WORDS, 4), BASE + self.slug()],
             "phrase": [self.mix(WORDS[:17], 3), "cup cup", "world cup"],
             "near": [self.mix(WORDS[:17], 4), "cup cup", "cup world cup"],
-            "wildcard": ["*", "CU*", "?", "??", "*n", "*a*", "half_*", "3.?", "%*", "\\", BASE + "1*"],
-            "regex": ["t.a.?", "cups?", "(cup", "a)(b", "[0-9]{4}", "go|win", ".", r"f\.c", "cu{0}.*"],
+            "wildcard": [
+                "*", "CU*", "?", "??", "*n", "*a*", "half_*", "3.?", "%*", "\\", BASE + "1*"
+            ],
+            "regex": [
+                "t.a.?", "cups?", "(cup", "a)(b", "[0-9]{4}", "go|win", ".", r"f\.c", "cu{0}.*"
+            ],
             "fuzzy": ["TEEM", "cpu", "go", "wrold", "𝐀", "", BASE + "Cap"],
             "range": ["cup", "Team", "1", "ﬁ", "", BASE],
             "group": [None],
@@ -182,8 +202,10 @@ def awkward_rows(seed=1):
     pick, time, hot = make.pick, make.time, make.hot
     contents = [make.mix(WORDS, 30) + pick("", ". A. B") for _ in range(50)] + [None, "", "the of"]
     htmls = [make.html() for _ in range(70)] + [None, "", " "] * 5
-    queries = ["world cup", *TYPED, *(make.mix(WORDS, 4) for _ in range(20))]
-    names = ["a b.json", "_a.json", ".b.json", "é+%41:[1].json", "../up.json", "sub/c.json", "d.JSON"]
+    queries = ["world cup", None, *TYPED, *(make.mix(WORDS, 4) for _ in range(20))]
+    names = [
+        "a b.json", "_a.json", ".b.json", "é+%41:[1].json", "../up.json", "sub/c.json", "d.JSON"
+    ]
     names += [f"{number}.json" for number in range(14)]
     titles = TITLES[:-6] + [hot(TITLES) for _ in range(25)] + TITLES[-5:]
     labelled = sorted({BASE + make.slug() for _ in range(60)})

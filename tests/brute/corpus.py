@@ -177,7 +177,9 @@ def upsert_documents(tables):
 def delete_gone_documents(tables):
     fetches = sorted(tables.page_fetches, key=lambda it: (it.fetched_at, it.fetch_id))
     alive = {fetch.url: bool(fetch.content) for fetch in fetches}
-    before, after = whole(tables), index_of(it for it in tables.corpus_docs if alive.get(it.url, True))
+    before, after = whole(tables), index_of(
+        it for it in tables.corpus_docs if alive.get(it.url, True)
+    )
     for key in before.postings:
         if before.counts(*key) != after.counts(*key):
             yield *key, before.counts(*key)[0], *after.counts(*key)

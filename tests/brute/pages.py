@@ -61,7 +61,9 @@ def extract_links(tables):
 
 
 def topic_links(tables):
-    return [it for it in extract_links(tables) if text.is_article(it[2]) and text.is_on_topic(it[2])]
+    return [
+        it for it in extract_links(tables) if text.is_article(it[2]) and text.is_on_topic(it[2])
+    ]
 
 
 def resolve_links(tables):

@@ -78,10 +78,13 @@ def match(index, clause):
         found = frequencies(index, clause)
         return {doc_id: idf * index.strength(field, doc_id, tf) for doc_id, tf in found.items()}
     if clause.kind == "fuzzy" and (word := _cased(clause, clause.argument)):
-        close = _close(index.vocabulary(field), word, 2 if clause.distance is None else clause.distance)
+        close = _close(
+            index.vocabulary(field), word, 2 if clause.distance is None else clause.distance
+        )
         weights = [(term, 1 - n / min(len(term), len(word))) for n, term in sorted(close)]
         return index.weighted(field, dict([pair for pair in weights if pair[1] > 0][:50]))
-    if clause.kind == "range" and {clause.field_name, clause.argument, clause.upper_bound} == {None}:
+    unbounded = clause.kind == "range" and clause.argument is None and clause.upper_bound is None
+    if unbounded and clause.field_name is None:
         return dict.fromkeys(index.docs, 1.0)
     if clause.kind in ("wildcard", "regex", "range"):
         return {it: 1.0 for term in fitting(index, clause) for it in index.holders(field, term)}
@@ -217,7 +220,9 @@ def keyword_clauses(tables):
 
 
 def search_anchor_text(tables):
-    incoming = grouped((it for it in pages.all_links(tables) if it.src != it.dst), lambda it: it.dst)
+    incoming = grouped(
+        (it for it in pages.all_links(tables) if it.src != it.dst), lambda it: it.dst
+    )
     docs = {
         url: {
             "content": text.paragraphs(page.content),
@@ -258,20 +263,23 @@ def spelling_suggestions(tables):
     for request in tables.search_log:
         searched.update({term for _, term in text.analyse(request.query_text)})
     for word in set(searched) - set(vocabulary):
-        offers = [(term, n, index.counts("content", term)[0]) for n, term in _close(vocabulary, word, 2)]
+        offers = [
+            (term, n, index.counts("content", term)[0]) for n, term in _close(vocabulary, word, 2)
+        ]
         offer = min(offers, key=lambda it: (it[1], -it[2], it[0]), default=[None] * 3)
         yield word, searched[word], *offer
 
 
-def similar_documents(tables):
-    index = whole(tables)
+def similarities(tables):
+    """doc_id -> the score of every other document that holds one of its keywords."""
+    index, found = whole(tables), {}
     for doc_id, fields in index.docs.items():
         counts = Counter(term for _, term in text.analyse(fields["content"]))
         shared = [term for term in counts if len(index.holders("content", term)) > 1]
         keywords = best({term: counts[term] * index.idf("content", term) for term in shared})
-        scores = index.weighted("content", {term: 1 for _, term, _ in keywords})
-        del scores[doc_id]
-        yield from ((doc_id, other, rank, score) for rank, other, score in best(scores))
+        found[doc_id] = index.weighted("content", {term: 1 for _, term, _ in keywords})
+        del found[doc_id][doc_id]
+    return found
 
 
 def grades(tables):
@@ -307,7 +315,9 @@ def tune_bm25(tables):
     rows, tests = [], held_out_queries(tables)
     for k1, b in product((0.6, 1.2, 2.0), (0.25, 0.5, 0.75, 1.0)):
         sides = grouped(ranking_quality(tables, k1=k1, b=b), lambda row: row[0] in tests)
-        means = (mean(it[1] for it in sides[side]) if side in sides else None for side in (False, True))
+        means = (
+            mean(it[1] for it in sides[side]) if side in sides else None for side in (False, True)
+        )
         rows.append((k1, b, *means))
     chosen = max(rows, key=lambda row: round(row[2] or 0, 6))
     return [(*row, row is chosen) for row in rows]
@@ -349,7 +359,8 @@ def stream_index_documents(tables):
 def stream_query_alerts(tables):
     docs = {doc.doc_id: doc for doc in tables.corpus_docs}
     for clause in tables.query_clauses:
-        for doc_id, n in frequencies(whole(tables), clause).items() if clause.kind == "phrase" else ():
+        found = frequencies(whole(tables), clause) if clause.kind == "phrase" else {}
+        for doc_id, n in found.items():
             yield clause.clause_id, doc_id, docs[doc_id].url or "", docs[doc_id].added_at, int(n)
 
 

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 import regex
 
+# The English stop words, and Porter's suffix tables for steps 2 to 4.
 STOP = set(
     "a an and are as at be but by for if in into is it no not of on or such "
     "that the their then there these they this to was will with".split()
@@ -19,8 +20,12 @@ SUFFIXES_2 = dict(
     biliti>ble logi>log
     """.split()
 )
-SUFFIXES_3 = dict(it.split(">") for it in "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>".split())
-SUFFIXES_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
+SUFFIXES_3 = dict(
+    it.split(">") for it in "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>".split()
+)
+SUFFIXES_4 = (
+    "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
+)
 
 
 def _shape(word):
@@ -204,6 +209,7 @@ def _deleted(text, *patterns):
 
 @cache
 def plain(markup):
+    """The markup patterns and entities in their defining order, run by Python's own engine."""
     if markup is None:
         return None
     text = _deleted(markup, r"\{\{.*?\}\}", r"\[\[File:.*?\]\]", r"\[\[Image:.*?\]\]")
@@ -239,4 +245,6 @@ def facts(text):
 
 
 def fact_sets(text):
-    return {name: {squeeze(it.lower()) for it in found} - {""} for name, found in facts(text).items()}
+    return {
+        name: {squeeze(it.lower()) for it in found} - {""} for name, found in facts(text).items()
+    }

@@ -37,11 +37,12 @@ def validate_wiki_pages(tables):
     for page in tables.wiki_pages:
         body, size = _body(page), nested(page.revision, "text", "_bytes")
         redirects = nested(page.redirect, "_title") is not None
+        marked = (body or "").lower().startswith("#redirect")
         problems = {
             "no_text": not body,
             "wrong_size": None not in (body, size) and len(body.encode()) != size,
             "repeated_title": titles[page.title] > 1,
-            "redirect_mismatch": body is not None and (body[:9].lower() == "#redirect") != redirects,
+            "redirect_mismatch": body is not None and marked != redirects,
         }
         yield from ((page.id, name, page.title) for name, found in problems.items() if found)
 
@@ -93,7 +94,9 @@ def category_closure(tables):
     }
     found, categories, depth = set(), {"Category:Football"}, 1
     while categories:
-        new = [it for it in tables.wiki_pages if it.id not in found and memberships[it.id] & categories]
+        new = [
+            it for it in tables.wiki_pages if it.id not in found and memberships[it.id] & categories
+        ]
         for page in new:
             found.add(page.id)
             yield page.id, page.ns, page.title, depth, min(memberships[page.id] & categories)
@@ -139,7 +142,9 @@ def match_titles_via_redirects(tables):
 
 
 def crawl_dump_coverage(tables):
-    crawled, dumped = Counter(map(text.slug, pages.stored(tables))), grouped(tables.wiki_pages, slug)
+    crawled, dumped = Counter(map(text.slug, pages.stored(tables))), grouped(
+        tables.wiki_pages, slug
+    )
     for name in {*crawled, *dumped} - {None}:
         ids = [page.id for page in dumped.get(name, [])]
         status = "crawl_only" if not ids else "both" if crawled[name] else "dump_only"
@@ -204,7 +209,9 @@ def fact_conflicts(tables):
     dumped = grouped(tables.wiki_pages, slug)
     for url, fetch in pages.stored(tables).items():
         for page in dumped.get(text.slug(url), []):
-            ours, theirs = text.fact_sets(text.paragraphs(fetch.content)), text.fact_sets(clean(page))
+            ours, theirs = text.fact_sets(text.paragraphs(fetch.content)), text.fact_sets(
+                clean(page)
+            )
             for fact, a, b in zip(ours, ours.values(), theirs.values()):
                 if a and b and a != b:
                     yield url, page.id, fact, sorted(a - b), sorted(b - a)
@@ -231,7 +238,9 @@ def stream_enrich_edits(tables):
 def stream_refetch_lag(tables):
     fetches = grouped(pages.successes(tables), lambda fetch: text.slug(fetch.url))
     for edit in tables.wiki_edits:
-        lags = [(it.fetched_at - edit.received_at, it.fetch_id) for it in fetches.get(slug(edit), [])]
+        lags = [
+            (it.fetched_at - edit.received_at, it.fetch_id) for it in fetches.get(slug(edit), [])
+        ]
         following = [it for it in lags if timedelta(0) <= it[0] <= timedelta(days=1)]
         if following:
             lag, fetch_id = min(following)

@@ -6,11 +6,13 @@ from statistics import mean
 
 import pytest
 
+from pitchdex.queries.inputs import content_index
 from pitchdex.queries.search import approx_top_hits
+from pitchdex.search.similar import similar_documents
 from tests.brute import pages, search, text
 from tests.brute.corpus import whole
 from tests.brute.tables import grouped
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, rows_of
 
 
 def test_page_rank(run, tables):
@@ -77,6 +79,24 @@ def test_unseen_links(run, tables):
     assert found <= unseen and len(found) >= 0.98 * len(unseen)
 
 
+def check_similar_documents(rows, tables, share):
+    exact = search.similarities(tables)
+    for doc_id, listed in grouped(rows, lambda row: row[0]).items():
+        ranked = search.best({other: exact[doc_id][other] for _, other, *_ in listed})
+        assert_same_rows([(rank, other, score) for _, other, rank, score in listed], ranked)
+    possible = sum(score for scores in exact.values() for *_, score in search.best(scores))
+    assert sum(score for *_, score in rows) >= share * possible - 1e-6
+
+
+def test_similar_documents(run, tables):
+    check_similar_documents(run("similar_documents"), tables, share=0.96)
+
+
+def test_too_few_champions_are_made_up_for(spark, tables):
+    found = similar_documents(content_index(spark, tables.folder), share=1.0, depth=6)
+    check_similar_documents(rows_of(found), tables, share=1.0)
+
+
 def check_top_hits(rows, tables):
     index, listed, ratios = whole(tables), grouped(rows, lambda row: row[0]), []
     for query in search.texts(tables):
@@ -84,7 +104,9 @@ def check_top_hits(rows, tables):
         assert all(hit[1] in scores for hit in hits)
         assert sorted(hit[2] for hit in hits) == list(range(1, len(hits) + 1))
         if scores:
-            ratios.append(sum(scores[it[1]] for it in hits) / sum(it[2] for it in search.best(scores)))
+            ratios.append(
+                sum(scores[it[1]] for it in hits) / sum(it[2] for it in search.best(scores))
+            )
     assert not ratios or mean(ratios) >= 0.97
 
 
@@ -97,4 +119,6 @@ def test_index_of_600_documents_is_pruned(spark, load_tables):
     rows = rows_of(approx_top_hits(spark, tables.folder))
     check_top_hits(rows, tables)
     index = whole(tables)
-    assert rows[0][3] <= 0.8 * sum(index.counts("content", it)[0] for it in index.vocabulary("content"))
+    assert rows[0][3] <= 0.8 * sum(
+        index.counts("content", it)[0] for it in index.vocabulary("content")
+    )

@@ -48,7 +48,9 @@ def test_paragraph_text(check):
 
 def test_links(check):
     cases = {
-        "<A\nclass=x HREF = '/a?b=1&amp;c&copy=2'> <i>x</i>&#33;</A>y": [["/a?b=1&c&copy=2", "x !"]],
+        "<A\nclass=x HREF = '/a?b=1&amp;c&copy=2'> <i>x</i>&#33;</A>y": [
+            ["/a?b=1&c&copy=2", "x !"]
+        ],
         '<a data-href="no" title="href=no >" href=yes>a<a name=n>b': [["yes", "a"]],
         '<!-- <a href="no"> --><img alt="<a href=no>"><a href="">to the end': [["", "to the end"]],
         "<abbr href=no>": [],

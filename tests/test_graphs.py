@@ -17,5 +17,7 @@ def test_long_redirect_chains_end_or_loop(spark):
     ends = {39: None, 59: "nowhere", 79: "70"}
     pages = [(n, 0, str(n), {"_title": ends.get(n, str(n + 1))}) for n in range(80)]
     expected = [(n, str(n), "resolved", 39, "39", 39 - n) for n in range(39)]
-    expected += [(n, str(n), "broken" if n < 60 else "loop", None, None, None) for n in range(40, 80)]
+    expected += [
+        (n, str(n), "broken" if n < 60 else "loop", None, None, None) for n in range(40, 80)
+    ]
     assert_same_rows(rows_of(resolve_redirects(input_table(spark, "wiki_pages", pages))), expected)

@@ -32,7 +32,9 @@ DUMP = """<pages><page><title>Isla Verde</title><id>1</id><revision>
 def files(tmp_path):
     for name, body in {
         "dump/a.xml": DUMP,
-        "pages/one.json": json.dumps({"url": f"{BASE}Isla_Verde", "content": "<p>Añejo island</p>"}),
+        "pages/one.json": json.dumps(
+            {"url": f"{BASE}Isla_Verde", "content": "<p>Añejo island</p>"}
+        ),
         "pages/bad.json": "{",
     }.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -57,7 +59,9 @@ def site(spark):
         (n, cup(name), "".join(f"<a href={cup(it)}>" for it in linked).ljust(200))
         for n, (name, linked) in enumerate(graph.items())
     ]
-    return input_table(spark, "start_urls", [(1, cup("A"))]), input_table(spark, "page_fetches", pages)
+    return input_table(spark, "start_urls", [(1, cup("A"))]), input_table(
+        spark, "page_fetches", pages
+    )
 
 
 def names(df, order="url"):

@@ -40,7 +40,9 @@ def test_every_page_is_classified_by_its_text(run, tables):
 
 def test_one_known_kind_is_given_to_all(spark, store):
     texts = literal_table(spark, [("a", "cup"), ("b", "")], "url string, content string")
-    known = input_table(spark, "page_labels", [("a", "team", True, False), ("b", "club", True, True)])
+    known = input_table(
+        spark, "page_labels", [("a", "team", True, False), ("b", "club", True, True)]
+    )
     rows = rows_of(page_kinds.classify_pages(texts, known, store))
     assert sorted(rows) == [("a", "team", 1.0, True), ("b", "team", 1.0, False)]
     assert store.latest().marks["report"] == {"n_held_out": 1, "accuracy": 0.0}
@@ -62,7 +64,9 @@ def test_clusters_follow_subjects(spark, large):
     def most_common(rows):
         return max(Counter(kind for *_, kind in rows).values())
 
-    judged = [row for row in rows_of(learning.cluster_pages(spark, large.folder)) if None not in row]
+    judged = [
+        row for row in rows_of(learning.cluster_pages(spark, large.folder)) if None not in row
+    ]
     pure = sum(map(most_common, grouped(judged, lambda row: row[1]).values()))
     assert (pure - most_common(judged)) / len(judged) >= 0.35
 
@@ -129,5 +133,7 @@ def test_widened_search_scores_own_and_related_terms(run, tables):
         weights = own.copy()
         for term, _, other, similarity in (row for it in own for row in related.get(it, [])):
             weights[other] = max(weights[other], own[term] * similarity / 2)
-        expected += [(query, *hit) for hit in search.best(whole(tables).weighted("content", weights))]
+        expected += [
+            (query, *hit) for hit in search.best(whole(tables).weighted("content", weights))
+        ]
     assert_same_rows(run("search_related_terms"), expected)

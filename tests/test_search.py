@@ -110,7 +110,9 @@ def test_groups_nest_deeply(spark, index):
 def test_few_terms_are_pushed_into_the_scan(spark, index):
     clause = (1, 1, None, "should", "terms", None, "cups teams")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(match_terms(index, prepared(input_table(spark, "query_clauses", [clause]))))
+        plan = executed_plan(
+            match_terms(index, prepared(input_table(spark, "query_clauses", [clause])))
+        )
     assert "In(term, [cup,team])" in plan
     assert "positions" not in plan and "Python" not in plan
 
@@ -123,7 +125,9 @@ def test_shared_tails_give_the_exact_hits(spark, as_if_huge):
     texts = [f"n{n} {chance.choice(['stadium', 'cup stadium cup', 'n7'])}" for n in range(160)]
     index = temporary_index(documents(spark, [(n, None, it) for n, it in enumerate(contents)]))
     exact = Corpus({n: {"content": content} for n, content in enumerate(contents)})
-    hits = rank_requests(index, requests(spark, texts)).select("query_text", "rank", "doc_id", "score")
+    hits = rank_requests(index, requests(spark, texts)).select(
+        "query_text", "rank", "doc_id", "score"
+    )
     expected = [(text, *hit) for text in texts for hit in best(exact.bm25(text))]
     assert_same_rows(rows_of(hits), expected)
 

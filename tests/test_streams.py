@@ -53,7 +53,9 @@ def test_late_request_joins_two_sessions(spark, store, deliver):
     index = temporary_index(as_documents(input_table(spark, "corpus_docs", [(1, "u", "cup")])))
     job, half, hour = SearchSessions(store, index), timedelta(minutes=30), timedelta(hours=1)
     assert len(deliver(job, "search_log", (1, 7, NOON, "cup"), (2, 7, NOON + hour, "x"))) == 2
-    assert deliver(job, "search_log", (3, 7, NOON + half, None)) == [(7, NOON, NOON + hour, 3, 2, True)]
+    assert deliver(job, "search_log", (3, 7, NOON + half, None)) == [
+        (7, NOON, NOON + hour, 3, 2, True)
+    ]
 
 
 def test_stale_edit_does_not_bring_a_renamed_page_back(spark, store, deliver):
