@@ -1,12 +1,11 @@
 """A stored index that grows and changes in atomic commits.
 
-Every change costs in proportion to its own size. New documents add files; the statistics get
-signed increments, which readers sum; deletions rewrite only the files that held the documents.
+No change rewrites the whole index. New documents add files; the statistics get signed increments,
+which readers sum; deletions rewrite only the files that held the documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +49,13 @@ def read_index(snapshot: Snapshot) -> Index:
     )
 
 
-def _count(draft: Draft, postings: DataFrame, sign: int) -> list[Callable[[], None]]:
-    """The actions that add postings to the statistics, or take them out."""
-    return [
+def _count(draft: Draft, postings: DataFrame, sign: int) -> None:
+    """Add postings to the statistics, or take them out."""
+    together(
+        postings.sparkSession,
         lambda: draft.merge("term_stats", term_statistics(postings, sign), _sum_term_stats),
         lambda: draft.merge("field_stats", field_statistics(postings, sign), _sum_field_stats),
-    ]
+    )
 
 
 def write_documents(draft: Draft, docs: DataFrame) -> None:
@@ -63,7 +63,7 @@ def write_documents(draft: Draft, docs: DataFrame) -> None:
     written = draft.append("docs", docs)
     fields = document_fields(spread(written, input_bytes(written)))
     postings = draft.append("postings", build_postings(fields), arrange=_by_term)
-    together(docs.sparkSession, *_count(draft, postings, +1))
+    _count(draft, postings, +1)
 
 
 def remove_documents(draft: Draft, doc_ids: DataFrame) -> None:
@@ -78,12 +78,11 @@ def remove_documents(draft: Draft, doc_ids: DataFrame) -> None:
     def spared(rows: DataFrame) -> DataFrame:
         return rows.join(ids.join_side, "doc_id", "left_anti")
 
-    together(
-        doc_ids.sparkSession,
-        *_count(draft, doomed(draft.read("postings")), -1),
-        lambda: draft.rewrite("docs", doomed, spared),
-        lambda: draft.rewrite("postings", doomed, lambda rows: _by_term(spared(rows))),
-    )
+    def remove_postings() -> None:
+        rewritten = draft.rewrite("postings", doomed, lambda rows: _by_term(spared(rows)))
+        _count(draft, doomed(rewritten), -1)
+
+    together(doc_ids.sparkSession, remove_postings, lambda: draft.rewrite("docs", doomed, spared))
 
 
 class IndexStore:

@@ -10,12 +10,25 @@ from pyspark.sql.types import AtomicType
 
 from pitchdex.sources.scratch import Measured, materialize, measure
 
+_MOST_PUSHED_ROWS = 256
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is spread."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scan_filter(table: Measured, column: str) -> Column:
+    """A filter that lets a Parquet scan skip what can't join a table of a handful of rows.
+
+    For a larger table it passes everything.
+    """
+    if table.n_rows > _MOST_PUSHED_ROWS:
+        return F.lit(True)
+    values = {value for (value,) in table.df.select(column).dropna().collect()}
+    return F.col(column).isin(sorted(values))
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame | Measured,

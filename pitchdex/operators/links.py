@@ -71,14 +71,14 @@ def backlink_counts(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame
     targets = F.array_remove(link_targets(F.col("content"), site), F.col("url"))
     pages = latest_pages(fetches, targets=F.sort_array(targets))
 
-    def mention(url: Column, opens_run: Column, n_targets: Column) -> Column:
-        return F.struct(url.alias("url"), opens_run.alias("new"), n_targets.alias("n_targets"))
+    def mention(url: Column, new_source: Column, n_targets: Column | None = None) -> Column:
+        fields = F.struct(url, new_source, F.lit(n_targets))
+        return fields.cast("struct<url: string, new_source: boolean, n_targets: int>")
 
     # Each page mentions itself once and then its targets, so one aggregation yields all counts.
     own = mention(F.col("url"), F.lit(False), F.size(F.array_distinct("targets")))
     linked = F.transform(
-        "targets",
-        lambda dst, i: mention(dst, ~dst.eqNullSafe(F.get("targets", i - 1)), F.lit(None)),
+        "targets", lambda it, i: mention(it, ~it.eqNullSafe(F.get("targets", i - 1)))
     )
     stored, n_links_in = F.count("n_targets") > 0, F.count_if(F.col("n_targets").isNull())
     status = F.when(~stored, "broken").when(n_links_in == 0, "orphan").otherwise("linked")
@@ -87,7 +87,7 @@ def backlink_counts(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> DataFrame
         .groupBy("url")
         .agg(
             n_links_in.alias("n_links_in"),
-            F.count_if("new").alias("n_sources"),
+            F.count_if("new_source").alias("n_sources"),
             F.coalesce(F.sum("n_targets"), F.lit(0)).alias("n_targets"),
             status.alias("status"),
         )

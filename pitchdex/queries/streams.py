@@ -68,5 +68,5 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's search sessions, and which of them ended without a hit."""
-    job = SearchSessions(inputs.new_store(spark), inputs.content_index(spark, data_dir))
-    return replay(job, data_dir, "search_log")
+    index = inputs.content_index(spark, data_dir).with_written_terms()
+    return replay(SearchSessions(inputs.new_store(spark), index), data_dir, "search_log")

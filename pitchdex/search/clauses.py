@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pitchdex.functions.analysis import invert
 from pitchdex.index.documents import CONTENT
 from pitchdex.index.postings import TERM, Index, field_slots
-from pitchdex.operators.joins import balanced_join, shuffle_partitions
+from pitchdex.operators.joins import balanced_join, scan_filter, shuffle_partitions
 from pitchdex.parallel import together
 from pitchdex.search.expansion import fitting_terms, fuzzy_terms
 from pitchdex.search.hits import HITS, counted_hits
 from pitchdex.search.phrases import match_phrases
-from pitchdex.search.scoring import narrowed, score_all
+from pitchdex.search.scoring import score_all
 from pitchdex.sources.scratch import Measured, measure
 
 PATTERN_KINDS = ("wildcard", "regex", "range")
@@ -64,7 +64,7 @@ def match_fuzzy(index: Index, clauses: DataFrame) -> DataFrame:
 
 
 def _holding(index: Index, terms: Measured) -> DataFrame:
-    held = narrowed(index, terms).postings.select(*TERM, "doc_id")
+    held = index.postings.where(scan_filter(terms, "term")).select(*TERM, "doc_id")
     return _constant_score(balanced_join(held, terms, TERM)).distinct()
 
 
@@ -97,7 +97,7 @@ def _of_kinds(kinds: tuple[str, ...]) -> Column:
 def match_clauses(index: Index, clauses: DataFrame) -> DataFrame:
     """The matches of clauses of any mix of kinds. Unknown kinds match nothing."""
     counts = {kinds[0]: F.count_if(_of_kinds(kinds)) for kinds in _MATCHERS}
-    table = measure(clauses, **counts)
+    table, _ = together(clauses.sparkSession, lambda: measure(clauses, **counts), index.ready)
     needed = [kinds for kinds in _MATCHERS if table.metrics[kinds[0]]] or [("all",)]
     matches = together(
         clauses.sparkSession,

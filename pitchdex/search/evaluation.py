@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.index.postings import Index
@@ -103,5 +103,10 @@ def tune_bm25(
         F.avg(F.when(~F.col("is_test"), F.col("ndcg"))).alias("train_ndcg"),
         F.avg(F.when(F.col("is_test"), F.col("ndcg"))).alias("test_ndcg"),
     )
-    best_first = Window.orderBy(F.round("train_ndcg", 6).desc_nulls_last(), "k1", "b")
-    return means.withColumn("chosen", F.row_number().over(best_first) == 1)
+    loss = -F.coalesce(F.round("train_ndcg", 6), F.lit(0.0))
+    grid = means.agg(
+        F.collect_list(F.struct(*means.columns)).alias("rows"),
+        F.min_by(F.struct("k1", "b"), F.struct(loss, "k1", "b")).alias("best"),
+    )
+    rows = grid.select(F.inline("rows"), "best")
+    return rows.select(*means.columns, (F.struct("k1", "b") == F.col("best")).alias("chosen"))

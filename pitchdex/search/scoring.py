@@ -7,13 +7,12 @@ also set the BM25 parameters per row, as k1 and b.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.index.postings import TERM, Index
-from pitchdex.operators.joins import balanced_join
+from pitchdex.operators.joins import balanced_join, scan_filter
 from pitchdex.parallel import together
 from pitchdex.sources.scratch import Measured, measure
 
@@ -21,7 +20,6 @@ from pitchdex.sources.scratch import Measured, measure
 K1 = 1.2
 B = 0.75
 
-_MOST_PUSHED_TERMS = 256
 _PAIRS_PER_TASK = 2_000_000
 _MOST_TASKS = 100_000
 
@@ -36,17 +34,6 @@ def saturation(tf: str = "tf") -> Column:
     return F.expr(f"{tf} / ({tf} + k1 * (1 - b + b * dl / avgdl))")
 
 
-def narrowed(index: Index, query_terms: Measured) -> Index:
-    """For a handful of query terms, the index behind a filter that reaches the Parquet scan."""
-    if query_terms.n_rows > _MOST_PUSHED_TERMS:
-        return index
-    terms = {row.term for row in query_terms.df.select("term").collect()}
-    wanted = F.col("term").isin(sorted(terms))
-    return replace(
-        index, postings=index.postings.where(wanted), term_stats=index.term_stats.where(wanted)
-    )
-
-
 def with_field_statistics(index: Index, rows: DataFrame) -> DataFrame:
     """Add the statistics of each row's `field`, and the parameters of `saturation`."""
     defaults = {name: F.lit(it) for name, it in (("k1", K1), ("b", B)) if name not in rows.columns}
@@ -62,9 +49,9 @@ def with_idf(index: Index, terms: DataFrame) -> DataFrame:
 def look_up(index: Index, query_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The query terms that the index has, with their statistics, and the postings to search."""
     wanted, _ = together(query_terms.sparkSession, lambda: measure(query_terms), index.ready)
-    part = narrowed(index, wanted)
-    known = with_idf(index, balanced_join(part.term_stats, wanted, TERM))
-    return known.drop("total_tf", "n_docs", "sum_dl"), part.postings
+    is_wanted = scan_filter(wanted, "term")
+    known = with_idf(index, balanced_join(index.term_stats.where(is_wanted), wanted, TERM))
+    return known.drop("total_tf", "n_docs", "sum_dl"), index.postings.where(is_wanted)
 
 
 def measure_terms(terms: DataFrame) -> Measured:

@@ -98,19 +98,20 @@ class Draft(Snapshot):
         """
         self.append(name, rows, arrange=combine)
 
-    def rewrite(self, name: str, affected: Step, change: Step) -> None:
-        """Rewrite with `change` just the files that hold any row selected by `affected`."""
-        file = F.substring_index("_metadata.file_path", "/", -2)
-        rows = self.read(name).withColumn("_file", file)
-        files = [row[0] for row in affected(rows).select("_file").distinct().collect()]
-        if not files:
-            return
-        parts = {part["name"]: part for part in self.tables[name]["parts"]}
-        part_names, file_names = zip(*(path.split("/") for path in files))
-        held = self.read(name).where(F.col("_metadata.file_name").isin(*file_names))
-        self._add_part(name, change(held).select(held.columns), self.tables[name]["format"], None)
-        for part_name, file_name in zip(part_names, file_names):
-            parts[part_name]["replaced_files"].append(file_name)
+    def rewrite(self, name: str, affected: Step, change: Step) -> DataFrame:
+        """Rewrite with `change` just the files that hold any row selected by `affected`.
+
+        Returns what those files held before.
+        """
+        table, rows = self.tables[name], self.read(name)
+        located = rows.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        files = [it.split("/") for (it,) in affected(located).select("_file").distinct().collect()]
+        held = rows.where(F.col("_metadata.file_name").isin([file for _, file in files]))
+        for part in table["parts"]:
+            part["replaced_files"] += [file for owner, file in files if owner == part["name"]]
+        if files:
+            self._add_part(name, change(held).select(held.columns), table["format"], None)
+        return held
 
     def commit(self, **marks: Any) -> Snapshot:
         """Publish all changes, with marks that later commits carry on until they are set again."""

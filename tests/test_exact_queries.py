@@ -1,5 +1,7 @@
 """Every query with one right answer returns what its brute-force version does."""
 
+import re
+
 import duckdb
 import pytest
 
@@ -30,6 +32,29 @@ SQL = {
     "tokenize_corpus": sql.CORPUS_TOKENS,
 }
 
+# These have no single right answer. Their bounds and laws are tested in files of their own.
+INEXACT = """
+    approx_frequent_phrases approx_page_sizes approx_top_hits approx_unseen_links
+    approx_vocabulary_growth page_rank search_with_page_rank similar_documents
+    classify_pages cluster_pages learn_link_priority learn_ranking learn_related_terms
+    search_related_terms search_full_syntax
+""".split()
+
+
+def test_no_query_goes_unchecked():
+    assert sorted(all_queries()) == sorted([*BRUTE_FORCE, *INEXACT])
+
+
+def test_full_syntax_agrees_with_the_short_one_on_simple_texts(run):
+    def simple(rows):
+        word = r"[+-]?(?:\w+:)?\w{6,}(?:\*|~1|\^2)?|[+-]?cup|-final|world"
+        return [row for row in rows if re.fullmatch(rf"(?:(?:{word})(?: |$))+", row[0])]
+
+    full = [
+        (text, rank, doc_id, score) for text, rank, doc_id, _, score, _ in run("search_full_syntax")
+    ]
+    assert_same_rows(simple(full), simple(run("search_query_strings")))
+
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
 def test_query_equals_brute_force(run, tables, name):

@@ -1,11 +1,20 @@
-"""Loops on the graphs that are hardest for them: long chains and cycles."""
+"""Link tables, and loops on the graphs that are hardest for them: long chains and cycles."""
 
 from pitchdex.operators.graph import connected_components
+from pitchdex.operators.links import extract_links, resolve_links
 from pitchdex.operators.redirects import resolve_redirects
 from tests.brute.tables import grouped
 from tests.helpers import assert_same_rows, input_table, rows_of
 
 
+def test_links_keep_their_place_and_the_columns_of_their_page(spark):
+    html = '<a href="/wiki/Talk:A">no</a> <a href="/wiki/FIFA_World_Cup#x">the <b>cup</b></a>'
+    links = extract_links(input_table(spark, "page_fetches", [(7, "here", html), (8, "gone")]))
+    assert rows_of(resolve_links(links).select("fetch_id", "src", "pos", "anchor", "on_topic")) == [
+        (7, "here", 1, "the cup", True)
+    ]
+
+
 def test_long_chains_are_single_components(spark):
     edges = spark.range(299).where("id != 99").selectExpr("id AS src", "id + 1 AS dst")
     islands = grouped(sorted(rows_of(connected_components(edges).df)), lambda row: row[1])

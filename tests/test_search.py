@@ -117,7 +117,13 @@ def test_few_terms_are_pushed_into_the_scan(spark, index):
     assert "positions" not in plan and "Python" not in plan
 
 
-def test_shared_tails_give_the_exact_hits(spark, as_if_huge):
+def test_only_the_texts_of_hits_are_read(spark, index):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "In(doc_id, [1,2])" in executed_plan(search(index, "cup"))
+
+
+def test_shared_tails_give_the_exact_hits(spark, as_if_huge, monkeypatch):
+    monkeypatch.delattr("pitchdex.search.keywords.joined_postings")
     chance = random.Random(3)
     common = ["stadium"] * 4 + ["cup"] * 3 + ["old", "park"]
     contents = [" ".join(chance.choices(common, k=chance.randint(1, 6))) for _ in range(400)]
