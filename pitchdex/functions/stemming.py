@@ -101,7 +101,7 @@ _STEP_1A = _endings(STEP_1A, s="(?=[^ ]{2})")[""]
 _STEP_2 = _endings(STEP_2, _MEASURE_OVER_0)
 
 _PASSES = [
-    # Step 1b: -ed and -ing leave an e after at, bl, iz or a short syllable, and else go whole.
+    # Steps 1a and 1b. An -ed or -ing leaves an e after at, bl, iz or a short syllable.
     _swap(f"{_STEP_1A}?+{_ED_OR_ING}(?=ta|lb|zi|{_ONE_SHORT_SYLLABLE})", "e"),
     _drop_in_turn(_STEP_1A, f"d(?=ee{_MEASURE_OVER_0})|{_ED_OR_ING}{_DOUBLED_CONSONANT}?"),
     # Step 1c: a final y becomes i.

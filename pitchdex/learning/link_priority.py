@@ -85,7 +85,7 @@ def learn_link_priority(links: DataFrame, labels: DataFrame, store: Store) -> Da
     examples = urls.df.where(training).select(
         "clues", F.col("is_football").cast("int").alias("label")
     )
-    train_classifier(examples if all(urls.metrics.values()) else None, store)
+    train_classifier(examples, [urls.metrics["n_no"], urls.metrics["n_yes"]], store)
     rated = prioritise(urls.df, store)
     report(store, ordered_pair_share(rated.where("held_out")))
     return rated.select("url", "n_sources", "priority")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -15,8 +16,12 @@ from pitchdex.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Clues are hashed into a fixed number of features, so a model's size is independent of the data.
-N_FEATURES = 1 << 15
+# Clues are hashed into as many features as there are examples to learn them from, within bounds
+# that keep the model small whatever the data.
+_LEAST_FEATURES = 1 << 13
+_MOST_FEATURES = 1 << 17
+# Every task of every step sends a whole gradient, so a task should have this many examples.
+_EXAMPLES_PER_TASK = 10_000
 
 
 def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
@@ -25,17 +30,20 @@ def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
 
 
 def train_classifier(
-    examples: DataFrame | None, store: Store, n_features: int = N_FEATURES, **marks: Any
+    examples: DataFrame, class_sizes: Sequence[int], store: Store, **marks: Any
 ) -> None:
-    """Fit a logistic regression to (clues, label) rows and commit it; or commit that there is none.
+    """Fit a logistic regression to (clues, label) rows and commit it.
 
-    `clues` is an array of strings, and labels count from 0.
+    `clues` is an array of strings, and labels count from 0. With examples of fewer than two classes
+    there is nothing to fit, and the commit records that.
     """
-    folder = None
-    if examples is not None:
+    folder, n_examples = None, sum(class_sizes)
+    if sum(size > 0 for size in class_sizes) > 1:
         folder = f"model/{uuid4().hex}"
+        n_features = min(max(1 << n_examples.bit_length(), _LEAST_FEATURES), _MOST_FEATURES)
+        packed = examples.coalesce(n_examples // _EXAMPLES_PER_TASK + 1)
         learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-3)
-        learner.fit(_hashed(examples, n_features)).save(f"{store.path}/{folder}")
+        learner.fit(_hashed(packed, n_features)).save(f"{store.path}/{folder}")
     store.draft().commit(model=folder, **marks)
 
 

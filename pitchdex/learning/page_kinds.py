@@ -17,11 +17,12 @@ def page_clues() -> Column:
 
 
 def train(pages: DataFrame, store: Store) -> None:
-    """Learn from (clues, page_kind) rows. With fewer than two kinds there is nothing to fit."""
-    kinds = sorted(row.page_kind for row in pages.select("page_kind").distinct().collect())
+    """Learn from (clues, page_kind) rows, and commit the model with the list of its kinds."""
+    sizes = dict(pages.groupBy("page_kind").count().collect())
+    kinds = sorted(sizes)
     label = F.array_position(F.lit(kinds).cast("array<string>"), F.col("page_kind")) - 1
-    examples = pages.select("clues", label.alias("label")) if len(kinds) > 1 else None
-    train_classifier(examples, store, kinds=kinds)
+    examples = pages.select("clues", label.alias("label"))
+    train_classifier(examples, list(sizes.values()), store, kinds=kinds)
 
 
 def predict(pages: DataFrame, store: Store) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def _page_facts(patterns: Patterns) -> Column:
     return let(plain_text(), lambda text: find_facts(text, patterns))
 
 
-def _tidied(facts: Column, tidy) -> Column:
+def _tidied(facts: Column, tidy: Callable[[Column], Column]) -> Column:
     """Apply `tidy` to every value of a fact map, dropping the values that it leaves empty."""
     return F.transform_values(
         facts, lambda _, values: F.array_remove(F.transform(values, tidy), "")

@@ -13,7 +13,10 @@ from pitchdex.operators.links import link_targets
 from pitchdex.operators.pages import latest_pages
 from pitchdex.sources.scratch import Measured, materialize, measure
 
+# Power steps run as one plan before the ranks are written and checked.
 _STEPS_PER_TABLE = 6
+# Keeping one random order for some passes lets a merged hub swallow all its neighbours at once.
+_PASSES_PER_SEED = 5
 
 
 @dataclass(frozen=True)
@@ -121,7 +124,7 @@ def connected_components(edges: DataFrame) -> Measured:
     passes: list[Measured] = []
     graph = measure(_undirected(edges))
     while graph.n_rows or not passes:
-        passes.append(measure(_leaders(graph.df, seed=len(passes))))
+        passes.append(measure(_leaders(graph.df, seed=len(passes) // _PASSES_PER_SEED)))
         contracted = _follow(_follow(graph.df, "src", passes[-1]), "dst", passes[-1])
         finished, graph = graph, measure(_undirected(contracted))
         finished.release()

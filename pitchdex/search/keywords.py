@@ -1,14 +1,6 @@
 """Keyword search: the best documents for plain words, for any number of requests at once.
 
-Requests with the same terms are answered once, as one *bag* of terms. That is not enough when a
-million different requests all contain `stadium`: each would read that term's postings. Such a
-batch is answered through the *tails* of its queries instead, with exactly the same result.
-
-A query's terms are grouped into tiers by frequency. A tail is one tier, its *lead*, plus all more
-frequent ones, and it scores only the documents that hold a lead term. A document's true score is
-that in the tail led by its rarest query term, and no tail scores any document too high. So the
-query's best k are among the best k of its tails. Tails of frequent terms are the costly ones, but
-they are also those that many queries have in common, and each distinct tail is run once.
+Requests with the same terms are answered once, as one *bag* of terms.
 """
 
 from __future__ import annotations
@@ -23,25 +15,19 @@ from pitchdex.index.documents import CONTENT, URL
 from pitchdex.index.postings import TERM, Index
 from pitchdex.operators.joins import balanced_join
 from pitchdex.search.hits import HITS, fetch_hits, top_hits
-from pitchdex.search.scoring import (
-    joined_postings,
-    led_postings,
-    look_up,
-    measure_terms,
-    sum_scores,
-)
-from pitchdex.sources.scratch import Measured, materialize, measure
+from pitchdex.search.scoring import joined_postings, look_up, measure_terms, sum_scores
+from pitchdex.search.tails import tail_matches
+from pitchdex.sources.scratch import measure
 from pitchdex.sources.tables import literal_table
 
 # A batch that joins to more postings than this is examined for shared tails.
 DIRECT_JOIN_SETTING = "spark.pitchdex.directJoinRows"
 DEFAULT_DIRECT_JOIN_ROWS = 8_000_000
 
+# How much a match counts in each field when all are searched together.
 FIELD_WEIGHTS = {CONTENT: 1.0, "title": 3.0}
 OTHER_FIELDS_WEIGHT = 2.0
 
-_TIER_RATIO = 8.0
-
 
 def term_bag(text: Column) -> Column:
     """A text's terms, sorted and joined by spaces: equal for texts that have equal answers."""
@@ -60,28 +46,6 @@ def bag_terms(bags: DataFrame, key: str = "bag") -> DataFrame:
     return counted.select(key, F.lit(CONTENT).alias("field"), "term", weight.alias("weight"))
 
 
-def _tails(query_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, tail, terms), `tail` being a digest that is equal for equal tails."""
-    tier = F.floor(F.log(_TIER_RATIO, "df")).alias("tier")
-    entry = F.struct(tier, *TERM, "weight", "df", "idf", "avgdl", "k1", "b")
-    queries = query_terms.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("all"))
-    tails = F.transform(
-        F.array_distinct("all.tier"), lambda lead: F.filter("all", lambda it: it.tier >= lead)
-    )
-    return queries.select(*keys, F.explode(tails).alias("terms")).withColumn(
-        "tail", F.unhex(F.sha2(F.to_json("terms"), 256))
-    )
-
-
-def _distinct_tail_terms(tails: DataFrame) -> Measured:
-    """Query terms keyed by `tail`. Metric: `n_pairs`, the postings that they will probe."""
-    rows = tails.dropDuplicates(["tail"]).select(
-        "tail", F.col("terms")[0].tier.alias("lead"), F.size("terms").alias("n"), F.inline("terms")
-    )
-    probes = F.sum(F.when(F.col("leads"), F.col("df") * F.col("n")).cast("double"))
-    return measure(rows.withColumn("leads", F.col("tier") == F.col("lead")), n_pairs=probes)
-
-
 def best_matches(
     index: Index, query_terms: DataFrame, keys: Sequence[str], k: int = HITS
 ) -> DataFrame:
@@ -89,40 +53,38 @@ def best_matches(
     known, postings = look_up(index, query_terms)
     direct = measure_terms(known)
     limit = postings.sparkSession.conf.get(DIRECT_JOIN_SETTING, str(DEFAULT_DIRECT_JOIN_ROWS))
-    if direct.metrics["n_pairs"] > int(limit):
-        tails = materialize(_tails(direct.df, keys))
-        shared = _distinct_tail_terms(tails)
-        if 2 * shared.metrics["n_pairs"] < direct.metrics["n_pairs"]:
-            scored = sum_scores(led_postings(postings, shared, ["tail"]), ["tail"])
-            offers = balanced_join(tails.drop("terms"), top_hits(scored, ["tail"], k), "tail")
-            merged = offers.groupBy(*keys, "doc_id").agg(F.max("score").alias("score"))
-            return top_hits(merged, keys, k)
-    return top_hits(sum_scores(joined_postings(postings, direct), keys), keys, k)
+    is_large = direct.metrics["n_pairs"] > max(int(limit), 0)
+    matches = tail_matches(postings, direct, keys, k) if is_large else None
+    if matches is None:
+        matches = sum_scores(joined_postings(postings, direct), keys)
+    return top_hits(matches, keys, k)
 
 
-def _per_request(requests: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
-    return balanced_join(with_bag(requests), answers, "bag", how).drop("bag")
+def per_request(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each request the answers for its `bag`."""
+    return balanced_join(with_bag(requests), answers, "bag").drop("bag")
 
 
-def _request_terms(requests: DataFrame) -> DataFrame:
+def request_terms(requests: DataFrame) -> DataFrame:
+    """`bag_terms` for the `query_text` of all requests."""
     return bag_terms(with_bag(requests.select("query_text")))
 
 
 def rank_requests(index: Index, requests: DataFrame, k: int = HITS) -> DataFrame:
     """Each request with the rank, doc_id and score of every hit for its `query_text`."""
-    return _per_request(requests, best_matches(index, _request_terms(requests), ["bag"], k))
+    return per_request(requests, best_matches(index, request_terms(requests), ["bag"], k))
 
 
 def search_batch(index: Index, requests: DataFrame, k: int = HITS) -> DataFrame:
     """`rank_requests` with the url, source and snippet of every hit."""
-    hits = best_matches(index, _request_terms(requests), ["bag"], k)
-    return _per_request(requests, fetch_hits(hits, index.docs))
+    hits = best_matches(index, request_terms(requests), ["bag"], k)
+    return per_request(requests, fetch_hits(hits, index.docs))
 
 
 def search(index: Index, text: str, k: int = HITS) -> DataFrame:
     """(rank, doc_id, url, score, snippet) for one text of plain words."""
     request = literal_table(index.docs.sparkSession, [(text,)], "query_text string")
-    hits = fetch_hits(best_matches(index, _request_terms(request), ["bag"], k), index.docs)
+    hits = fetch_hits(best_matches(index, request_terms(request), ["bag"], k), index.docs)
     return hits.select("rank", "doc_id", "url", "score", "snippet").orderBy("rank").limit(k)
 
 
@@ -137,19 +99,19 @@ def search_boosted(
     held = index.term_stats.where(F.col("field") != URL).select(*TERM)
     boosts = [F.when(F.col("field") == name, float(it)) for name, it in weights.items()]
     boost = F.coalesce(*boosts, F.lit(float(other_weight)))
-    spread = balanced_join(held, _request_terms(requests).drop("field"), "term")
+    spread = balanced_join(held, request_terms(requests).drop("field"), "term")
     query_terms = measure(spread.withColumn("weight", F.col("weight") * boost))
     hits = best_matches(index, query_terms.df, ["bag"], k)
-    probes = balanced_join(hits, query_terms, "bag")
+    probes = balanced_join(hits, query_terms, "bag", costly=True)
     matched = balanced_join(index.postings, probes, [*TERM, "doc_id"])
     n_fields = F.size(F.collect_set("field")).alias("n_fields")
-    return _per_request(requests, matched.groupBy(*hits.columns).agg(n_fields))
+    return per_request(requests, matched.groupBy(*hits.columns).agg(n_fields))
 
 
 def with_hit_flag(index: Index, requests: DataFrame) -> DataFrame:
     """Add `has_terms` and `has_hit` to each request. The vocabulary alone decides both."""
     vocabulary = index.term_stats.where(F.col("field") == CONTENT)
-    found = balanced_join(vocabulary, _request_terms(requests), TERM)
+    found = balanced_join(vocabulary, request_terms(requests), TERM)
     answered = found.select("bag", F.lit(True).alias("has_hit")).distinct()
     flagged = balanced_join(with_bag(requests), answered, "bag", "left").fillna(False, "has_hit")
     return flagged.withColumn("has_terms", F.col("bag") != "").drop("bag")

@@ -78,7 +78,7 @@ def phrase_terms(clauses: DataFrame) -> DataFrame:
     """Query terms for phrase and near clauses, the first term leading.
 
     A term's `offsets` count from the clause's first word. Every row also holds its clause's `slop`
-    and all its `words`, an array of (term, offset).
+    and, if that is positive, all its `words` as an array of (term, offset).
     """
     slots = field_slots(F.col("field"), F.col("argument"))
     slop = F.when(F.col("kind") == "near", F.greatest("distance", F.lit(0))).otherwise(0)
@@ -95,7 +95,7 @@ def phrase_terms(clauses: DataFrame) -> DataFrame:
         F.transform("positions", lambda pos: pos - first.pos).alias("offsets"),
         (F.col("term") == first.term).alias("leads"),
         slop.alias("slop"),
-        F.transform("words", from_first).alias("words"),
+        F.when(slop > 0, F.transform("words", from_first)).alias("words"),
         F.size("words").alias("n_words"),
     )
 
