@@ -123,6 +123,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active session if there is one."""
     args = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("pitchdex").setLevel(logging.INFO)

@@ -11,6 +11,8 @@ from pyspark.sql.types import AtomicType
 from pitchdex.sources.scratch import Measured, materialize, measure
 
 _MOST_PUSHED_ROWS = 256
+# Shares are dealt to tasks by hash, so several small ones balance better than one large one.
+_SHARES_PER_TASK = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -50,9 +52,9 @@ def balanced_join(
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame | None:
-    """The keys that are more than one task's fair share of the join, with the shares they need.
+    """The keys that are more than one share of the join's work, with the shares that they need.
 
-    The shares add up to at most twice the number of tasks, which bounds this table's size.
+    The number of shares depends only on the number of tasks, which bounds this table's size.
     """
     sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_left"))
@@ -67,7 +69,8 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> D
         total=F.sum("_load"),
         greatest=F.max("_load"),
     )
-    fair = max((loads.metrics["total"] or 0) / shuffle_partitions(left.sparkSession), 1)
+    n_shares = _SHARES_PER_TASK * shuffle_partitions(left.sparkSession)
+    fair = max((loads.metrics["total"] or 0) / n_shares, 1)
     if (loads.metrics["greatest"] or 0) <= fair:
         return None
     return loads.df.where(F.col("_load") > fair).select(

@@ -27,7 +27,7 @@ def vocabulary_growth(docs: DataFrame, precision: int = 14) -> DataFrame:
     """Per day of `added_at`: documents, tokens, and distinct tokens that day and so far.
 
     Each day is one HyperLogLog sketch of `2 ** precision` registers, 0.8% standard error by
-    default. Only those sketches are shuffled and run through the cumulative window.
+    default. Only those sketches are shuffled, and the cumulative window has one row per day.
     """
     tokens = docs.select(
         utc_date(F.col("added_at")).alias("added_on"),

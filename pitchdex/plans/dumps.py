@@ -1,10 +1,10 @@
-"""Jobs on wiki dumps: enriching their files, and keeping a stored dump up to date."""
+"""Jobs on wiki dumps: parsing and enriching their files, and keeping a stored dump up to date."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.functions.facts import FOOTBALL_FACTS
@@ -21,6 +21,15 @@ from pitchdex.sources.store import Store
 from pitchdex.sources.text_files import OK, accepted, rejected
 
 
+def parse_dump(
+    spark: SparkSession, dump_folder: str, quarantine_folder: str, record_tag: str = "page"
+) -> DataFrame:
+    """Parse a dump once, write its bad records to a new folder, and return all its records."""
+    records = materialize(read_dump_files(spark, dump_folder, record_tag))
+    write_json_lines(rejected(records), quarantine_folder)
+    return records
+
+
 def enrich_dump(
     dump_folder: str, urls: DataFrame, patterns: Mapping[str, str] = FOOTBALL_FACTS
 ) -> tuple[DataFrame, DataFrame]:

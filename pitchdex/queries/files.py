@@ -9,7 +9,7 @@ from pitchdex.index.documents import flatten_fields
 from pitchdex.operators.wiki import fact_columns
 from pitchdex.plans import dumps, pages
 from pitchdex.queries import inputs
-from pitchdex.sources import dump_files, page_files, record_files
+from pitchdex.sources import page_files, record_files
 from pitchdex.sources.archive import archived_name
 from pitchdex.sources.scratch import scratch_path
 from pitchdex.sources.tables import read_table
@@ -39,7 +39,8 @@ def clean_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page record of the XML dumps, flattened, with the unreadable ones marked bad."""
-    records = dump_files.read_dump_files(spark, inputs.unpacked(spark, data_dir, "dump_files"))
+    folder = inputs.unpacked(spark, data_dir, "dump_files")
+    records = dumps.parse_dump(spark, folder, scratch_path(spark, "quarantine"))
     return records.select(
         _file_name(),
         "status",

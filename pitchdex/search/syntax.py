@@ -26,6 +26,11 @@ from pitchdex.search.expansion import DEFAULT_EDITS
 from pitchdex.search.hits import HITS, fetch_hits
 from pitchdex.sources.scratch import materialize
 
+_CLAUSE_COLUMNS = (
+    "query_id clause_id parent_id occur kind field argument distance "
+    "upper_bound with_lower with_upper"
+).split()
+
 _GAP = f"{SPACE}*+"
 _NUMBER = r"[0-9]++(?:\.[0-9]++)?"
 _BOOST = rf"(?:\^(?<boost>{_NUMBER}))?"
@@ -33,10 +38,15 @@ _MAX_INT = 2**31 - 1
 
 _LETTER = f"[{WORD_CHARS}.'’]"
 _ITEM_END = f"(?![^{SPACE_CHARS}])"
+_SHORT_BODIES = (
+    r'(?<quoted>"[^"]*+")(?:~(?<slop>[0-9]++))?',
+    rf"(?<word>{_LETTER}++)(?:(?<wild>[*?][{_LETTER}*?]*+)|(?<tilde>~[0-9]?))?",
+)
 _SHORT_ITEM = (
-    rf"(?!(?:AND|OR|NOT){_ITEM_END})(?<sign>[+-]?)(?:(?<field>{_LETTER}++):)?"
-    rf'(?:(?<quoted>"[^"]*+")(?:~(?<slop>[0-9]++))?'
-    rf"|(?<word>{_LETTER}++)(?:(?<wild>[*?][{_LETTER}*?]*+)|(?<tilde>~[0-9]?))?)"
+    rf"(?!(?:AND|OR|NOT){_ITEM_END})"
+    r"(?<sign>[+-]?)"
+    rf"(?:(?<field>{_LETTER}++):)?"
+    rf"(?:{'|'.join(_SHORT_BODIES)})"
     rf"{_BOOST}{_ITEM_END}"
 )
 
@@ -45,13 +55,22 @@ _TERM_END = rf"(?!{_TERM_START}|[+\-])"
 _TERM = rf"(?!(?:AND|OR|NOT|&&|\|\|){_TERM_END}){_TERM_START}(?:{_TERM_START}|[+\-])*+"
 _QUOTED = r'"(?:\\.|[^"\\])*+"'
 _BOUND = rf"{_QUOTED}|[^{SPACE_CHARS}\]}}]++"
-_FULL_ITEM = (
-    rf"(?:(?<close>\))|(?:(?<conjunction>AND|OR|&&|\|\|){_TERM_END}{_GAP})?"
-    rf"(?:(?<sign>[+\-!]|NOT{_TERM_END}){_GAP})?(?:(?<field>{_TERM}){_GAP}:{_GAP})?"
-    rf"(?:(?<open>\((?![~^]))|(?<quoted>{_QUOTED})|(?<regex>/(?:\\.|[^/\\])*+/)|(?<word>{_TERM})"
-    rf"|(?<from>[\[{{]){_GAP}(?<lower>{_BOUND}){SPACE}++TO{SPACE}++(?<upper>{_BOUND}){_GAP}"
-    rf"(?<to>[\]}}])))(?<tilde>~(?:{_NUMBER})?)?{_BOOST}"
+_BOUNDS = rf"{_GAP}(?<lower>{_BOUND}){SPACE}++TO{SPACE}++(?<upper>{_BOUND}){_GAP}"
+_FULL_BODIES = (
+    r"(?<open>\((?![~^]))",
+    rf"(?<quoted>{_QUOTED})",
+    r"(?<regex>/(?:\\.|[^/\\])*+/)",
+    rf"(?<word>{_TERM})",
+    rf"(?<from>[\[{{]){_BOUNDS}(?<to>[\]}}])",
 )
+_FULL_CLAUSE = (
+    rf"(?:(?<conjunction>AND|OR|&&|\|\|){_TERM_END}{_GAP})?"
+    rf"(?:(?<sign>[+\-!]|NOT{_TERM_END}){_GAP})?"
+    rf"(?:(?<field>{_TERM}){_GAP}:{_GAP})?"
+    rf"(?:{'|'.join(_FULL_BODIES)})"
+)
+# A closing parenthesis is an item of its own, and carries its group's boost.
+_FULL_ITEM = rf"(?:(?<close>\))|{_FULL_CLAUSE})(?<tilde>~(?:{_NUMBER})?)?{_BOOST}"
 
 
 def _given(part: str) -> Column:
@@ -237,11 +256,8 @@ class Syntax:
         items = materialize(
             items.withColumns({"clause_id": F.monotonically_increasing_id(), **parts})
         )
-        return self.interpret(items).select(
-            *("query_id", "readable", "clause_id", "parent_id", "occur", "kind", "field"),
-            *("argument", "distance", "upper_bound", "with_lower", "with_upper"),
-            F.col("boost").try_cast("double").alias("boost"),
-        )
+        boost = F.col("boost").try_cast("double")
+        return self.interpret(items).select(*_CLAUSE_COLUMNS, boost.alias("boost"), "readable")
 
 
 SHORT_SYNTAX = Syntax(_SHORT_ITEM, _short_clauses)

@@ -56,7 +56,10 @@ def parse_page_files(files: DataFrame) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, raw) of the files without a byte: those that Spark lists but never scans."""
+    """(file_name, raw) of the files without a byte: those that Spark lists but never scans.
+
+    This uses only the listing that Spark makes for any scan, and reads no file.
+    """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     listed = literal_table(spark, zip(files.inputFiles()), "url string")
     scanned = files.where("length > 0").select(F.col("_metadata.file_path").alias("url"))

@@ -14,9 +14,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def relative_name(spark: SparkSession, folder: str, file_url: Column) -> Column:
-    """A file's name within `folder`, from the URL by which Spark knows it."""
+    """A file's name within `folder`, which may be the file itself, from Spark's URL for it."""
     depth = len([step for step in Location(spark, folder).qualified.split("/") if step])
-    encoded = F.regexp_replace(file_url, rf"\A(?:[^/]++/++){{{depth}}}", "")
+    encoded = F.regexp_replace(file_url, rf"\A(?:[^/]++/++){{1,{depth}}}", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

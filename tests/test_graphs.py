@@ -3,6 +3,7 @@
 from pitchdex.operators.graph import connected_components
 from pitchdex.operators.links import extract_links, resolve_links
 from pitchdex.operators.redirects import resolve_redirects
+from pitchdex.operators.traversal import breadth_first
 from tests.brute.tables import grouped
 from tests.helpers import assert_same_rows, input_table, rows_of
 
@@ -15,6 +16,14 @@ def test_links_keep_their_place_and_the_columns_of_their_page(spark):
     ]
 
 
+def test_deep_search_ends_at_a_cycle(spark):
+    def successors(wave):
+        return wave.df.selectExpr("(id + 1) % 27 AS id")
+
+    reached = breadth_first(spark.range(1, numPartitions=1), "id", successors)
+    assert sorted(rows_of(reached)) == [(n, n) for n in range(27)]
+
+
 def test_long_chains_are_single_components(spark):
     edges = spark.range(299).where("id != 99").selectExpr("id AS src", "id + 1 AS dst")
     islands = grouped(sorted(rows_of(connected_components(edges).df)), lambda row: row[1])
