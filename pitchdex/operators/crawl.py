@@ -51,6 +51,11 @@ def start_queue(start_urls: DataFrame) -> DataFrame:
     )
 
 
+def lookup_pages(frontier: Measured, pages: DataFrame) -> DataFrame:
+    """The frontier's entries that have a stored page, with it. This stands in for downloading."""
+    return pages.join(frontier.join_side, "url")
+
+
 def first_discoveries(pages: DataFrame) -> DataFrame:
     """Queue entries for the `targets` of a wave's pages. The earliest link to a URL wins."""
     targets = F.posexplode("targets").alias("pos", "url")
@@ -63,6 +68,24 @@ def first_discoveries(pages: DataFrame) -> DataFrame:
     return links.groupBy("url").agg(F.min(entry).alias("first")).select("url", "first.*")
 
 
+def _settle(queued: DataFrame, budget: int | None) -> Crawl:
+    """Put all queue entries in order, and part them at the one that uses up the budget."""
+    stored = F.col("n_chars").isNotNull()
+    totals = {"place": F.lit(1), "pages_before": stored.cast("int"), "spent": F.col("n_chars")}
+    entries = materialize(with_preceding(queued, [], ["wave", "path"], sums=totals).drop("path"))
+
+    taken = F.lit(True) if budget is None else F.col("spent") < budget
+    # The last wave was expanded whole, but only the pages really visited have queued anything.
+    unvisited = entries.where(~taken).select(F.col("url").alias("parent_url"))
+    waiting = entries.where(~taken).join(unvisited, "parent_url", "left_anti")
+    visit_order = (F.col("pages_before") + 1).alias("visit_order")
+    return Crawl(
+        entries.where(taken & stored).select("url", visit_order, "parent_url", "depth", "n_chars"),
+        entries.where(taken & ~stored).select("url", "parent_url", "depth"),
+        waiting.select("url", "parent_url", "depth", "place"),
+    )
+
+
 def focused_crawl(
     graph: Measured,
     queue: DataFrame,
@@ -73,7 +96,7 @@ def focused_crawl(
     """Crawl a `crawl_graph` from a queue until it is empty or the budget is used up.
 
     The page that crosses the budget is kept. A URL without a stored page fails and costs nothing.
-    `done` holds the URLs that earlier runs took; links to them aren't followed.
+    Links aren't followed beyond `max_depth`, nor to the URLs in `done`, which earlier runs took.
     """
     if budget is not None and budget > graph.metrics["n_chars"]:
         budget = None
@@ -81,7 +104,7 @@ def focused_crawl(
 
     def expand(wave: Measured) -> DataFrame | None:
         nonlocal spent
-        pages = graph.df.join(wave.join_side, "url")
+        pages = lookup_pages(wave, graph.df)
         if budget is not None:
             if spent >= budget:
                 return None
@@ -93,20 +116,7 @@ def focused_crawl(
 
     first = queue.select("url", "parent_url", "depth", F.array("place").alias("path"))
     queued = breadth_first(first, "url", expand).join(graph.df.drop("targets"), "url", "left")
-    stored = F.col("n_chars").isNotNull()
-    totals = {"place": F.lit(1), "pages_before": stored.cast("int"), "spent": F.col("n_chars")}
-    entries = materialize(with_preceding(queued, [], ["wave", "path"], sums=totals).drop("path"))
-
-    taken = F.lit(True) if budget is None else F.col("spent") < budget
-    # The last wave was expanded whole, but only the pages really visited have queued anything.
-    unvisited = entries.where(~taken).select(F.col("url").alias("parent_url"))
-    waiting = entries.where(~taken).join(unvisited, "parent_url", "left_anti")
-    visit_order = (F.col("pages_before") + 1).alias("visit_order")
-    return Crawl(
-        entries.where(taken & stored).select("url", visit_order, "parent_url", "depth", "n_chars"),
-        entries.where(taken & ~stored).select("url", "parent_url", "depth"),
-        waiting.select("url", "parent_url", "depth", "place"),
-    )
+    return _settle(queued, budget)
 
 
 def crawl_summary(crawl: Crawl) -> DataFrame:

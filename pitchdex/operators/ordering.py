@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,36 @@ def number_rows(df: DataFrame, order: Columns, name: str, start: int = 1) -> Dat
     return numbered.withColumn(name, F.col(name) + F.expr(f"array({shift})[_slice]")).drop("_slice")
 
 
+def _before(
+    keys: Sequence[str], order: Sequence[str], sums: Iterable[str], lasts: Iterable[str]
+) -> dict[str, Column]:
+    """Window expressions for the total or the last value of columns over the earlier rows."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
+    return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in lasts}
+
+
+def _carries(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Iterable[str],
+    lasts: Iterable[str],
+) -> DataFrame:
+    """(_part, _carry): what a key brings into a slice from earlier slices, if it is in any."""
+
+    def last_of(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
+
+    parts = sliced.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_n"), *(F.sum(name).alias(name) for name in sums), *map(last_of, lasts)
+    )
+    earlier = parts.withColumns(_before(keys, ["_slice"], ["_n", *sums], lasts)).where("_n > 0")
+    return earlier.select(
+        F.struct(*keys, "_slice").alias("_part"), F.struct(*sums, *lasts).alias("_carry")
+    )
+
+
 def with_preceding(
     df: DataFrame,
     keys: Sequence[str],
@@ -65,36 +95,12 @@ def with_preceding(
     sliced = materialize(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     ).withColumns({**sums, **lasts})
-
-    def before(partition: Sequence[str], by: Sequence[str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*by)
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in sums} | {
-            name: F.last(name, ignorenulls=True).over(frame) for name in lasts
-        }
-
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
-            for name in lasts
-        ),
-    )
-    earlier = (value.alias(name) for name, value in before(keys, ["_slice"]).items())
-    carried = summaries.select(
-        *keys,
-        "_slice",
-        F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_previous"),
-        F.struct(*earlier).alias("_carry"),
-    ).where(F.col("_previous").isNotNull())
-
-    within = sliced.withColumns(before([*keys, "_slice"], order))
+    within = sliced.withColumns(_before([*keys, "_slice"], order, sums, lasts))
+    carried = F.broadcast(_carries(sliced, keys, order, sums, lasts))
     carry = F.col("_carry")
     return (
-        within.join(F.broadcast(carried), [*keys, "_slice"], "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums}
-            | {name: F.coalesce(name, carry[name]) for name in lasts}
-        )
-        .drop("_slice", "_previous", "_carry")
+        within.join(carried, F.struct(*keys, "_slice") == F.col("_part"), "left")
+        .withColumns({name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums})
+        .withColumns({name: F.coalesce(name, carry[name]) for name in lasts})
+        .drop("_slice", "_part", "_carry")
     )

@@ -25,6 +25,8 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _MALFORMED = "_malformed"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _MALFORMED}
+# XML forbids these two code points, but Spark's parser lets them pass.
+_NOT_CHARACTERS = ("\ufffe", "\uffff")
 
 _ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 # What a timestamp may leave out: the time of day, the seconds and the zone, which is then UTC.
@@ -87,7 +89,10 @@ def parse_dump_text(pieces: DataFrame, record_tag: str = "page") -> DataFrame:
     page = F.col("parsed")
     faults = [
         ~F.col("raw").endswith(f"</{record_tag}>"),
+        # The parser would stop at such a closing tag, and silently lose what the record has next.
+        F.col("raw").rlike(rf"</{tag}\s"),
         page[_MALFORMED].isNotNull(),
+        *map(F.col("raw").contains, _NOT_CHARACTERS),
         page.title.isNull(),
         page.id.isNull(),
         *_conversion_faults("parsed", schema),

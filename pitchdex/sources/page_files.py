@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let, with_computed
 from pitchdex.sources.tables import literal_table
-from pitchdex.sources.text_files import OK, STRICT_JSON, relative_name, with_file_name
+from pitchdex.sources.text_files import OK, is_json, relative_name, with_file_name
 
 PAGE_RECORD = "struct<url: string, content: string>"
 
@@ -17,19 +17,8 @@ BAD_RECORD = "bad_record"
 
 def _page_records(body: Column) -> Column:
     """A file's records, or null unless the whole file is one object or one array of objects."""
-    is_object = body.rlike(r"\A\s*+\{")
-    as_array = F.when(is_object, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
-    # Spark ignores whatever follows a JSON value. Reaching an empty array placed after the body
-    # proves that nothing did.
-    framed = F.concat(F.lit("["), as_array, F.lit(",[]]"))
-
-    def checked(arrays: Column) -> Column:
-        records = F.get(arrays, 0)
-        whole = (F.size(arrays) == 2) & (F.size(F.get(arrays, 1)) == 0)
-        objects = F.forall(records, lambda record: record.isNotNull())
-        return F.when(whole & objects & (~is_object | (F.size(records) == 1)), records)
-
-    return let(F.from_json(framed, f"array<array<{PAGE_RECORD}>>", STRICT_JSON), checked)
+    parsed = F.when(is_json(body), F.from_json(body, f"array<{PAGE_RECORD}>"))
+    return let(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
 def parse_page_files(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let, with_computed
 from pitchdex.functions.text import SPACE_CHARS, or_empty
-from pitchdex.sources.text_files import OK, STRICT_JSON, with_file_name
+from pitchdex.sources.text_files import OK, is_json, with_file_name
 
 MISSING_URL = "empty"
 
@@ -18,11 +18,7 @@ _DETAIL_KINDS = "struct<extracted_details: map<string, variant>>"
 
 def _record(line: Column) -> Column:
     """The line's record, or null unless the whole line is one JSON object."""
-    # Spark ignores whatever follows a JSON value. Reaching the null proves that nothing did.
-    framed = F.from_json(
-        F.concat(F.lit("["), line, F.lit(",null]")), f"array<{RECORD}>", STRICT_JSON
-    )
-    return let(framed, lambda it: F.when((F.size(it) == 2) & F.get(it, 1).isNull(), F.get(it, 0)))
+    return F.when(line.rlike(r"\A\s*+\{") & is_json(line), F.from_json(line, RECORD))
 
 
 def _detail_lists(line: Column, details: Column) -> Column:

@@ -9,8 +9,20 @@ from pitchdex.sources.filesystem import Location
 
 OK = "ok"
 
-# Spark's JSON reader is lenient by default; these settings make it accept only real JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text whose strings all have double quotes and no raw control characters.
+_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON value.
+
+    `from_json` can't tell: it skips damage inside a value, and ignores whatever follows one. So the
+    text is put into an array, alone and before a second value, and both arrays must count right.
+    """
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
+    )
+    return alone.eqNullSafe(1) & followed.eqNullSafe(2) & text.rlike(_STRICT_STRINGS)
 
 
 def relative_name(spark: SparkSession, folder: str, file_url: Column) -> Column:

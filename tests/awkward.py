@@ -113,7 +113,8 @@ class Maker:
         return self.pick(None, "", "empty", *[BASE + self.slug()] * 9)
 
     def damaged(self, body):
-        return self.pick(*[body] * 6, body[: self.random.randint(0, len(body))], body + " x")
+        cut, misspelt = body[: self.random.randint(0, len(body))], body.replace("null", "nul")
+        return self.pick(*[body] * 8, cut, misspelt, body + " x")
 
     def page_file(self):
         def record():

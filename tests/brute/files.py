@@ -92,7 +92,8 @@ def read_record_files(tables):
             if not isinstance(record, dict):
                 yield file.file_name, "bad", None, None, None, None
                 continue
-            url, details = _as_text(record.get("url")), record.get("extracted_details") or {}
+            url, details = _as_text(record.get("url")), record.get("extracted_details")
+            details = details if isinstance(details, dict) else {}
             names = sorted(set(details) - {"url", "content"})
             yield (
                 *(file.file_name, "ok", "empty" if url is None else url),

@@ -11,8 +11,8 @@ from tests.helpers import assert_same_rows, executed_plan, rows_of
 
 @pytest.fixture
 def skewed(spark):
-    """Half of the rows have key 0, and some have no key."""
-    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 101 END AS key"
+    """Half of the rows have key 0, and a sixth have no key."""
+    key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 3 > 0 THEN id % 101 END AS key"
     return spark.range(4000).selectExpr("id", key, "nullif(hash(id) % 4, 0) AS value")
 
 
