@@ -91,6 +91,9 @@ def with_preceding(
     that continues from earlier ranges gets their summary carried in. At most one key crosses each
     border, so there are fewer summaries to broadcast than there are ranges.
     """
+    if not keys:
+        one_key = df.withColumn("_all", F.lit(True))
+        return with_preceding(one_key, ["_all"], order, sums, lasts).drop("_all")
     sums, lasts = sums or {}, lasts or {}
     sliced = materialize(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
