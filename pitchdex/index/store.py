@@ -17,7 +17,7 @@ from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import Columns, first_per_key, number_rows
 from pitchdex.parallel import spread, together
 from pitchdex.sources.filesystem import input_bytes
-from pitchdex.sources.scratch import materialize, measure
+from pitchdex.sources.scratch import materialize, measure, temporary_tables
 from pitchdex.sources.store import Draft, Snapshot, Store
 
 
@@ -101,6 +101,7 @@ class IndexStore:
         write_documents(draft, docs)
         return read_index(draft.commit(**marks))
 
+    @temporary_tables()
     def append_numbered(self, docs: DataFrame, order: Columns = (), **marks: Any) -> Index:
         """Add documents under new ids, higher than all in the index.
 
@@ -115,6 +116,7 @@ class IndexStore:
             numbered = docs.withColumn("new_id", F.monotonically_increasing_id() + start)
         return self.append(numbered.withColumn("doc_id", F.col("new_id")).drop("new_id"), **marks)
 
+    @temporary_tables()
     def append_unseen(self, docs: DataFrame) -> Index:
         """Add the first document of each URL that isn't indexed yet. Safe to repeat."""
         unseen = first_per_key(docs.where(F.col("url") != ""), ["url"], ["doc_id"])
@@ -123,6 +125,7 @@ class IndexStore:
         admitted = measure(unseen.select(docs.columns))
         return self.open() if self.exists() and not admitted.n_rows else self.append(admitted.df)
 
+    @temporary_tables()
     def upsert(self, docs: DataFrame) -> Index:
         """Make the newest document of each URL the only one with it. Safe to repeat.
 
@@ -139,6 +142,7 @@ class IndexStore:
         write_documents(draft, batch)
         return read_index(draft.commit())
 
+    @temporary_tables()
     def delete_urls(self, urls: DataFrame) -> Index:
         """Remove every document whose URL is in the `url` column. Safe to repeat."""
         draft = self.store.draft()

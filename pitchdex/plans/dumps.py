@@ -16,7 +16,7 @@ from pitchdex.parallel import together
 from pitchdex.sources.dump_files import read_dump_files
 from pitchdex.sources.filesystem import Location
 from pitchdex.sources.json_lines import write_json_lines
-from pitchdex.sources.scratch import materialize
+from pitchdex.sources.scratch import materialize, temporary_tables
 from pitchdex.sources.store import Store
 from pitchdex.sources.text_files import OK, accepted, rejected
 
@@ -44,6 +44,7 @@ def enrich_dump(
     return enrich(accepted(kept), patterns), rejected(kept)
 
 
+@temporary_tables()
 def enrich_dump_files(
     dump_folder: str,
     urls: DataFrame,

@@ -22,7 +22,7 @@ from pitchdex.plans.pages import clean_page_files
 from pitchdex.search.hits import HITS
 from pitchdex.search.keywords import search
 from pitchdex.sources.filesystem import Location
-from pitchdex.sources.scratch import materialize
+from pitchdex.sources.scratch import materialize, temporary_tables
 from pitchdex.sources.store import Store
 
 
@@ -32,6 +32,7 @@ def search_pages(pages: DataFrame, text: str, k: int = HITS) -> DataFrame:
     return search(temporary_index(docs, [CONTENT], positions=False), text, k)
 
 
+@temporary_tables()
 def crawl_to_index(
     start_urls: DataFrame,
     fetches: DataFrame,
@@ -67,6 +68,7 @@ def crawl_to_index(
     return index_corpus(pages, enriched.latest().read("enriched"), target, site)
 
 
+@temporary_tables()
 def update_index(
     target: IndexStore,
     work_folder: str,

@@ -16,11 +16,12 @@ from pitchdex.index.store import IndexStore, read_index
 from pitchdex.sources.json_lines import write_json_lines
 from pitchdex.sources.page_files import BAD_FILE, read_page_files
 from pitchdex.sources.record_files import read_record_files
-from pitchdex.sources.scratch import materialize
+from pitchdex.sources.scratch import materialize, temporary_tables
 from pitchdex.sources.tables import literal_table
 from pitchdex.sources.text_files import accepted, rejected
 
 
+@temporary_tables()
 def index_record_files(folder: str, target: IndexStore, quarantine_folder: str) -> Index:
     """Add each record of a folder of JSON lines as a document. Bad lines go to the quarantine."""
     records = materialize(read_record_files(target.store.spark, folder))
@@ -28,6 +29,7 @@ def index_record_files(folder: str, target: IndexStore, quarantine_folder: str)
     return target.append_numbered(as_documents(accepted(records), "record"))
 
 
+@temporary_tables()
 def index_text_files(folder: str, target: IndexStore, quarantine_folder: str) -> Index:
     """Add each record of JSON page files whose content is plain text already.
 
@@ -39,6 +41,7 @@ def index_text_files(folder: str, target: IndexStore, quarantine_folder: str) ->
     return target.append_numbered(as_documents(records.where(~unreadable), "page"))
 
 
+@temporary_tables()
 def index_corpus(
     pages: DataFrame, enriched: DataFrame, target: IndexStore, site: Site = FOOTBALL_WIKI
 ) -> Index:

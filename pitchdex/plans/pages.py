@@ -10,7 +10,7 @@ from pitchdex.operators import sketches
 from pitchdex.operators.links import link_targets
 from pitchdex.operators.pages import clean_pages, drop_failed_pages, failed_fetches, latest_pages
 from pitchdex.sources.page_files import read_page_files
-from pitchdex.sources.scratch import materialize
+from pitchdex.sources.scratch import materialize, temporary_tables
 from pitchdex.sources.store import Snapshot, Store
 from pitchdex.sources.text_files import accepted, rejected
 
@@ -20,6 +20,7 @@ def store_latest_pages(fetches: DataFrame, store: Store) -> Snapshot:
     return store.publish(pages=latest_pages(fetches), failed=failed_fetches(fetches))
 
 
+@temporary_tables()
 def clean_page_files(folder: str, store: Store) -> DataFrame:
     """Reduce the crawler's files to text, and return the (file_name, url, content) records written.
 

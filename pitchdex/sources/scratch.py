@@ -64,7 +64,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends, as an endless job must."""
+    """Free the scratch tables made inside a block, or a decorated function, when it ends.
+
+    Whatever is used afterwards must have been written elsewhere or collected.
+    """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
