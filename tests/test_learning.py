@@ -12,10 +12,11 @@ from pitchdex.learning.link_priority import ordered_pair_share
 from pitchdex.learning.related_terms import related_terms, search_widened
 from pitchdex.queries import learning
 from pitchdex.sources.tables import literal_table
+from tests.awkward import awkward_rows
 from tests.brute import pages, search, text
 from tests.brute.corpus import whole
 from tests.brute.tables import grouped
-from tests.helpers import assert_same_rows, input_table, rows_of
+from tests.helpers import assert_same_rows, input_table, rows_of, write_tables
 
 
 @pytest.fixture
@@ -38,6 +39,23 @@ def test_every_page_is_classified_by_its_text(run, tables):
         assert all(in_training == (url in training) for url, *_, in_training in rows)
 
 
+@pytest.mark.parametrize(
+    ("query", "n_columns"),
+    [(learning.classify_pages, 3), (learning.cluster_pages, 2), (learning.learn_link_priority, 3)],
+)
+def test_held_out_labels_change_nothing(spark, load_tables, tmp_path, query, n_columns):
+    rows = awkward_rows()
+    rows["page_labels"] = [
+        (url, "nature", not is_football, True) if held_out else (url, kind, is_football, False)
+        for url, kind, is_football, held_out in rows["page_labels"]
+    ]
+    original, relabelled = (
+        [row[:n_columns] for row in rows_of(query(spark, tables.folder))]
+        for tables in (load_tables("awkward"), write_tables(tmp_path, **rows))
+    )
+    assert_same_rows(relabelled, original)
+
+
 def test_one_known_kind_is_given_to_all(spark, store):
     texts = literal_table(spark, [("a", "cup"), ("b", "")], "url string, content string")
     known = input_table(
