@@ -7,6 +7,7 @@ of bounded size, and tasks exchange parcels: rows whose binary columns hold whol
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -20,6 +21,7 @@ from pitchdex.llm.results import ROW_KEY, keyed_texts
 from pitchdex.operators.joins import shuffle_partitions
 
 SHARD_BYTES = 6 << 20
+_RAW_DEFLATE = -15
 
 Counter = Callable[[np.ndarray], np.ndarray]
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -45,6 +47,28 @@ def contents(table: pa.Table, field: str, dtype) -> np.ndarray:
     return np.frombuffer(binary_rows(table[field])[0], dtype)
 
 
+def deflated(table: pa.Table, *fields: str) -> pa.Table:
+    """Parcels with these fields entropy-coded. The shuffle's own codec can't shrink bits of text."""
+
+    def deflate(value: bytes) -> bytes:
+        coder = zlib.compressobj(wbits=_RAW_DEFLATE, strategy=zlib.Z_HUFFMAN_ONLY)
+        return coder.compress(value) + coder.flush()
+
+    for field in fields:
+        column = pa.array(map(deflate, table[field].to_pylist()), pa.binary())
+        table = table.set_column(table.column_names.index(field), field, column)
+    return table
+
+
+def inflated(table: pa.Table, *fields: str) -> pa.Table:
+    """The inverse of `deflated`."""
+    for field in fields:
+        values = [zlib.decompress(it, _RAW_DEFLATE) for it in table[field].to_pylist()]
+        column = pa.array(values, pa.binary())
+        table = table.set_column(table.column_names.index(field), field, column)
+    return table
+
+
 def parcel_sizes(table: pa.Table, field: str, dtype) -> np.ndarray:
     """The number of values that each parcel holds in one field."""
     return pc.binary_length(table[field]).fill_null(0).to_numpy() // np.dtype(dtype).itemsize

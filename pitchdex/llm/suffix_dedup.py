@@ -29,7 +29,9 @@ from pitchdex.llm.shards import (
     Shards,
     bucket_of,
     contents,
+    deflated,
     deliver,
+    inflated,
     parcel_sizes,
     parcels,
     signed,
@@ -42,6 +44,7 @@ _RUN_SUFFIXES = 1 << 18
 
 _SPAN_PARCEL = "bucket int, starts binary, ends binary"
 _RUN_FIELDS = ("shared", "tails", "before", "least", "most", "docs", "n_places", "places")
+_TEXT_FIELDS = ("tails", "before")
 _RUN_PARCEL = ", ".join([_SPAN_PARCEL, *(f"{name} binary" for name in _RUN_FIELDS), "sender int"])
 
 
@@ -205,7 +208,7 @@ class _SuffixSort:
             if hot[portion].any():
                 rare, frequent = part.take(~hot[portion]), earliest(part.take(hot[portion]))[0]
                 part = _Anchors.joined([rare, self._one_per_window(frequent, data)])
-            runs.append(self._run_parcels(*earliest(part), n_buckets))
+            runs.append(deflated(self._run_parcels(*earliest(part), n_buckets), *_TEXT_FIELDS))
         at, least, most, _ = _Anchors.joined(repeats)
         known = _span_parcels(shard["shard"].to_numpy()[:1], at - most, at - least + self.width)
         for name in _RUN_FIELDS:
@@ -240,8 +243,8 @@ class _SuffixSort:
     def merge(self, mail: pa.Table) -> pa.Table:
         """Merge a bucket's runs, and send the spans of repeated windows back to their shards."""
         sizes = parcel_sizes(mail, "shared", np.uint8)
-        runs, sizes, known = mail.filter(sizes > 0), sizes[sizes > 0], mail.filter(sizes == 0)
-        tails = arrays.binary_rows(runs["tails"])[0]
+        runs, known = inflated(mail.filter(sizes > 0), *_TEXT_FIELDS), mail.filter(sizes == 0)
+        sizes, tails = sizes[sizes > 0], arrays.binary_rows(runs["tails"])[0]
         order, common = merge_runs(sizes, contents(runs, "shared", np.uint8), tails, self.width)
         nearest, farthest = self._repeated_offsets(runs, order, common)
         suffix = np.repeat(np.arange(len(order)), contents(runs, "n_places", np.uint32))
