@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.index.documents import flatten_fields
+from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.wiki import fact_columns
 from pitchdex.plans import dumps, pages
 from pitchdex.queries import inputs
 from pitchdex.sources import page_files, record_files
-from pitchdex.sources.archive import archived_name
+from pitchdex.sources.archive import unpacked_name
 from pitchdex.sources.scratch import scratch_path
 from pitchdex.sources.tables import read_table
 from pitchdex.sources.text_files import OK
 
 
-def _file_name() -> Column:
-    return archived_name(F.col("file_name")).alias("file_name")
+def _as_archived(records: DataFrame, data_dir: str, archive: str) -> DataFrame:
+    """Records of unpacked files, with the `file_name` that each file has in its archive."""
+    name = F.col("file_name")
+    files = read_table(records.sparkSession, data_dir, archive)
+    names = files.select(name, unpacked_name(name).alias("on_disk"))
+    return balanced_join(records.withColumnRenamed("file_name", "on_disk"), names, "on_disk")
 
 
 def _if_ok(value: Column) -> Column:
@@ -27,22 +32,23 @@ def _if_ok(value: Column) -> Column:
 def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the crawler's JSON files, with whether it and its file are sound."""
     records = page_files.read_page_files(spark, inputs.unpacked(spark, data_dir, "page_files"))
-    return records.select(_file_name(), "status", "url", "content")
+    records = _as_archived(records, data_dir, "page_files")
+    return records.select("file_name", "status", "url", "content")
 
 
 def clean_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraph text of every sound record in the crawler's files, as written out."""
     folder = inputs.unpacked(spark, data_dir, "page_files")
     written = pages.clean_page_files(folder, inputs.new_store(spark))
-    return written.select(_file_name(), "url", "content")
+    return _as_archived(written, data_dir, "page_files").select("file_name", "url", "content")
 
 
 def read_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page record of the XML dumps, flattened, with the unreadable ones marked bad."""
     folder = inputs.unpacked(spark, data_dir, "dump_files")
     records = dumps.parse_dump(spark, folder, scratch_path(spark, "quarantine"))
-    return records.select(
-        _file_name(),
+    return _as_archived(records, data_dir, "dump_files").select(
+        "file_name",
         "status",
         "id",
         "ns",
@@ -65,8 +71,8 @@ def enrich_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_path(spark, "enriched"),
         scratch_path(spark, "quarantine"),
     )
-    return written.select(
-        _file_name(),
+    return _as_archived(written, data_dir, "dump_files").select(
+        "file_name",
         "id",
         "title",
         F.col("revision.id").alias("revision_id"),
@@ -80,10 +86,10 @@ def read_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = inputs.unpacked(spark, data_dir, "record_files")
     fields = _if_ok(F.sort_array(F.map_entries(flatten_fields(F.col("extra_fields")))))
     return (
-        record_files.read_record_files(spark, folder)
+        _as_archived(record_files.read_record_files(spark, folder), data_dir, "record_files")
         .withColumn("fields", fields)
         .select(
-            _file_name(),
+            "file_name",
             "status",
             "url",
             "content",

@@ -5,37 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import rewrite
 from pitchdex.sources.filesystem import Location
+from pitchdex.sources.folders import task_file_system
 
-# On top of URL encoding: slashes between names stay, and no name may start like a hidden file.
-_NAME_RULES = (
-    (r"\*", "%2A"),
-    (r"(?<!\A|%2F)%2F(?!\z)", "/"),
-    (r"(?<![^/])\.", "%2E"),
-    (r"(?<![^/])_", "%5F"),
-)
 
+def unpacked_name(file_name: Column) -> Column:
+    """The name on disk of an archived file: a digest, so that any name is short and harmless.
 
-def archived_name(file_name: Column) -> Column:
-    """The name that an unpacked file had in its archive."""
-    return F.url_decode(file_name)
+    It keeps the two things that readers go by: ending in `.json`, and lying in a subfolder.
+    """
+    folder = F.when(file_name.contains("/"), "nested/")
+    ending = F.when(file_name.endswith(".json"), ".json")
+    return F.concat_ws("", folder, F.sha2(file_name, 224), ending)
 
 
 def unpack(archive: DataFrame, folder: str) -> str:
-    """Write every row as a file under `folder`, from the executors, and return the folder.
+    """Write every row under its `unpacked_name`, from the executors, and return the folder.
 
-    Unusual characters in names are percent-encoded, so that no name can lead out of the folder
-    or be skipped by Spark's readers. A retried task writes the same files again.
+    A retried task writes the same files again.
     """
     location = Location(archive.sparkSession, folder)
     location.make_folder()
-    root = location.qualified.removeprefix("file:").replace("s3a://", "s3://", 1)
+    root = location.qualified
 
     def write_files(batches):
-        from pyarrow.fs import FileSystem
-
-        fs, base = FileSystem.from_uri(root)
+        fs, base = task_file_system(root)
         for batch in batches:
             for name, body in zip(batch["name"], batch["body"]):
                 path = f"{base}/{name}"
@@ -44,6 +38,6 @@ def unpack(archive: DataFrame, folder: str) -> str:
                     file.write(body.as_buffer())
             yield batch.select(["name"])
 
-    files = archive.select(rewrite(F.url_encode("file_name"), _NAME_RULES).alias("name"), "body")
+    files = archive.select(unpacked_name(F.col("file_name")).alias("name"), "body")
     files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
     return folder

@@ -18,26 +18,38 @@ from pyspark.sql import types as T
 
 from pitchdex.functions.binding import with_computed
 from pitchdex.functions.text import rewrite
+from pitchdex.sources.folders import read_folder
 from pitchdex.sources.tables import WIKI_PAGE
-from pitchdex.sources.text_files import OK, with_file_name
-
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+from pitchdex.sources.text_files import OK
 
 _MALFORMED = "_malformed"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _MALFORMED}
 # XML forbids these two code points, but Spark's parser lets them pass.
 _NOT_CHARACTERS = ("\ufffe", "\uffff")
 
-_ISO_8601 = r"\A\d{4}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-# What a timestamp may leave out: the time of day, the seconds and the zone, which is then UTC.
+_ISO_8601 = (
+    r"\A\d{4}(-?)\d\d\1\d\d"
+    r"(?:T\d\d(?:(:?)\d\d(?:\2\d\d(?:[.,]\d+)?)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+# What a timestamp may leave out: separators, parts of the time, and the zone, which is then UTC.
 _TIME_DEFAULTS = (
-    (r"\A[^T]++\z", "$0T00:00"),
-    (r"T\d\d:\d\d(?!:)", "$0:00"),
+    (r"\A(\d{4})(\d\d)", "$1-$2-"),
+    (r"\A[^T]++\z", "$0T00"),
+    (r"T\d\d(?![\d:])", "$0:00"),
+    (r"T\d\d:?\d\d(?![\d:])", "$0:00"),
+    (r"T(\d\d):?(\d\d):?", "T$1:$2:"),
+    (",", "."),
     (r"T[\d:.]++\z", "$0Z"),
 )
 
-# A text element that is blank, or is interrupted by comments, CDATA sections or child elements.
-_IRREGULAR_TEXT = r"<text(?:\s[^>]*+)?(?<!/)>(?:(?:\s|&#\w++;)++<|[^<]*+<(?!/text))"
+# The elements with free text: where the parser puts each, and where it is in the record.
+_TEXT_ELEMENTS = {
+    "parsed.title": "title",
+    "parsed.revision.contributor.username": "revision[last()]/contributor/username",
+    "parsed.revision.text._VALUE": "revision[last()]/text",
+}
+# An element that is blank, or is interrupted by comments, CDATA sections or child elements.
+_IRREGULAR = r"<{0}(?:\s[^>]*+)?(?<!/)>(?:(?:\s|&#\w++;)++<|[^<]*+<(?!/{0}))"
 
 
 def _as_text(kind: T.DataType) -> T.DataType:
@@ -53,8 +65,9 @@ def _typed(path: str, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         fields = (_typed(f"{path}.{it.name}", it.dataType).alias(it.name) for it in kind)
         return F.when(value.isNotNull(), F.struct(*fields))
-    if path.endswith(".text._VALUE"):
-        return _whole_text(F.col("raw"), value)
+    if path in _TEXT_ELEMENTS:
+        text = _whole_text(F.col("raw"), value, _TEXT_ELEMENTS[path])
+        return F.nullif(text, F.lit("")) if path.endswith("._VALUE") else text
     if isinstance(kind, T.TimestampType):
         return F.when(value.rlike(_ISO_8601), rewrite(value, _TIME_DEFAULTS).try_cast("timestamp"))
     return value.try_cast("long") if isinstance(kind, T.LongType) else value
@@ -68,21 +81,23 @@ def _conversion_faults(path: str, kind: T.DataType) -> Iterator[Column]:
         yield F.col(path).isNotNull() & _typed(path, kind).isNull()
 
 
-def _whole_text(record: Column, parsed: Column) -> Column:
+def _whole_text(record: Column, parsed: Column, xpath: str) -> Column:
     """Spark's XML parser keeps only part of an irregular text; XPath is slower but keeps all."""
-    whole = F.xpath_string(record, F.lit("/*/revision[last()]/text"))
-    return F.when(record.rlike(_IRREGULAR_TEXT), F.nullif(whole, F.lit(""))).otherwise(parsed)
+    whole = F.xpath_string(record, F.lit(f"/*/{xpath}"))
+    is_irregular = record.rlike(_IRREGULAR.format(xpath.rpartition("/")[2]))
+    return F.when(is_irregular, whole).otherwise(parsed)
 
 
 def parse_dump_text(pieces: DataFrame, record_tag: str = "page") -> DataFrame:
     """Turn (file_name, raw) into file_name, status, the columns of a wiki page, and raw.
 
     A record is `bad` if it is malformed or cut off, lacks its title or id, or has an unreadable
-    number or time. It then has only its text, in `raw`.
+    number or time. It then has only its text, in `raw`. A null piece is one bad record.
     """
     tag, schema = re.escape(record_tag), T.StructType.fromDDL(WIKI_PAGE)
     record = F.lit(rf"<{tag}>(?:[^<]++|<(?!/{tag}>))*+(?:</{tag}>)?")
-    records = pieces.withColumn("raw", F.explode(F.regexp_extract_all("raw", record, 0)))
+    found = F.coalesce(F.regexp_extract_all("raw", record, 0), F.array(F.lit("")))
+    records = pieces.withColumn("raw", F.explode(found))
     text_schema = _as_text(schema).add(_MALFORMED, "string")
     records = with_computed(records, "parsed", F.from_xml("raw", text_schema, _XML_OPTIONS))
 
@@ -106,24 +121,6 @@ def parse_dump_text(pieces: DataFrame, record_tag: str = "page") -> DataFrame:
     )
 
 
-def read_dump_files(
-    spark: SparkSession,
-    folder: str,
-    record_tag: str = "page",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Read every dump under a folder; see `parse_dump_text`.
-
-    Files larger than `whole_file_bytes` are split at the ends of their records.
-    """
-    size = F.col("_metadata.file_size")
-    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    small = with_file_name(small.where(size <= whole_file_bytes), folder)
-
-    # The separator leaves the closing tag's `<` behind. A last piece without it was cut off.
-    separator = f"/{record_tag}>"
-    large = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
-    large = with_file_name(large.where(size > whole_file_bytes), folder)
-    closing = F.when(F.col("raw").endswith("<"), separator).otherwise("")
-    large = large.withColumn("raw", F.concat("raw", closing))
-    return parse_dump_text(small.unionByName(large), record_tag)
+def read_dump_files(spark: SparkSession, folder: str, record_tag: str = "page") -> DataFrame:
+    """Read every dump under a folder, cut at the ends of its records; see `parse_dump_text`."""
+    return parse_dump_text(read_folder(spark, folder, f"</{record_tag}>"), record_tag)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let, with_computed
-from pitchdex.sources.tables import literal_table
-from pitchdex.sources.text_files import OK, is_json, relative_name, with_file_name
+from pitchdex.sources.folders import read_folder
+from pitchdex.sources.text_files import OK, is_json, with_numbers_as_written
 
 PAGE_RECORD = "struct<url: string, content: string>"
 
@@ -17,7 +17,8 @@ BAD_RECORD = "bad_record"
 
 def _page_records(body: Column) -> Column:
     """A file's records, or null unless the whole file is one object or one array of objects."""
-    parsed = F.when(is_json(body), F.from_json(body, f"array<{PAGE_RECORD}>"))
+    parsed = F.from_json(with_numbers_as_written(body), f"array<{PAGE_RECORD}>")
+    parsed = F.when(is_json(body), parsed)
     return let(parsed, lambda records: F.when(F.forall(records, F.isnotnull), records))
 
 
@@ -44,21 +45,6 @@ def parse_page_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, raw) of the files without a byte: those that Spark lists but never scans.
-
-    This uses only the listing that Spark makes for any scan, and reads no file.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = literal_table(spark, zip(files.inputFiles()), "url string")
-    scanned = files.where("length > 0").select(F.col("_metadata.file_path").alias("url"))
-    name = relative_name(spark, folder, F.col("url")).alias("file_name")
-    empty = listed.select(name).join(scanned.select(name), "file_name", "left_anti")
-    return empty.withColumn("raw", F.lit(""))
-
-
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read and validate every file under a folder; see `parse_page_files`."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    filled = with_file_name(texts.where("_metadata.file_size > 0"), folder)
-    return parse_page_files(filled.unionByName(_empty_files(spark, folder)))
+    return parse_page_files(read_folder(spark, folder).fillna("", "raw"))

@@ -7,27 +7,30 @@ from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let, with_computed
 from pitchdex.functions.text import SPACE_CHARS, or_empty
-from pitchdex.sources.text_files import OK, is_json, with_file_name
+from pitchdex.sources.folders import read_folder
+from pitchdex.sources.text_files import OK, STRING_REST, is_json, with_numbers_as_written
 
 MISSING_URL = "empty"
 
-# A detail is a list or a single value. Spark reads either as text, and only a list as an array.
+# A detail is a list or a single value. Spark reads either as text.
 RECORD = "struct<url: string, content: string, extracted_details: map<string, string>>"
-_DETAIL_KINDS = "struct<extracted_details: map<string, variant>>"
+_MARKED_RECORD = "struct<_extracted_details: map<string, string>>"
 
 
 def _record(line: Column) -> Column:
     """The line's record, or null unless the whole line is one JSON object."""
-    return F.when(line.rlike(r"\A\s*+\{") & is_json(line), F.from_json(line, RECORD))
+    is_object = line.rlike(r"\A\s*+\{") & is_json(line)
+    return F.when(is_object, F.from_json(with_numbers_as_written(line), RECORD))
 
 
 def _detail_lists(line: Column, details: Column) -> Column:
     """The details as a map of lists. Of a repeated key the last counts."""
-    typed = F.map_values(F.from_json(line, _DETAIL_KINDS).extracted_details)
+    # With a mark at the start of every string, only the text of a list starts with a bracket.
+    marked = F.regexp_replace(line, f'"({STRING_REST})', '"_$1')
+    typed = F.map_values(F.from_json(marked, _MARKED_RECORD)["_extracted_details"])
 
     def as_list(entry: Column, value: Column) -> Column:
-        is_list = F.schema_of_variant(value).startswith("ARRAY")
-        items = F.when(is_list, F.from_json(entry.value, "array<string>"))
+        items = F.when(value.startswith("["), F.from_json(entry.value, "array<string>"))
         return F.struct(entry.key.alias("key"), F.coalesce(items, F.array(entry.value)))
 
     def last_of_each(entries: Column) -> Column:
@@ -51,12 +54,10 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
         F.when(sound, F.coalesce(record.url, F.lit(MISSING_URL))).alias("url"),
         F.when(sound, or_empty(record.content)).alias("content"),
         F.when(sound, _detail_lists(line, record.extracted_details)).alias("extra_fields"),
-        F.when(~sound, line).alias("raw"),
+        F.when(~sound, F.rtrim(line, F.lit("\n"))).alias("raw"),
     )
 
 
 def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the folder's own `*.json` files; see `parse_record_lines`."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.json", recursiveFileLookup=True)
-    own = with_file_name(lines, folder).where(~F.col("file_name").contains("/"))
-    return parse_record_lines(own)
+    return parse_record_lines(read_folder(spark, folder, "\n", ending=".json", recursive=False))

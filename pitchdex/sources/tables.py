@@ -46,6 +46,7 @@ SCHEMAS = {
         label_id bigint, query_text string, doc_id bigint, grade int, held_out boolean
     """,
     "page_labels": "url string, page_kind string, is_football boolean, held_out boolean",
+    "word_pairs": "pair_id bigint, word_a string, word_b string",
 }
 
 

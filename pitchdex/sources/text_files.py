@@ -1,16 +1,17 @@
-"""What the file readers share: Spark's text source, with each row's file name."""
+"""What the file readers share: strict JSON, and the status that sets bad records apart."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchdex.sources.filesystem import Location
-
 OK = "ok"
 
 # Text whose strings all have double quotes and no raw control characters.
 _STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+# A string of well-formed JSON, after its opening quote.
+STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRACTION = rf'\G((?:[^"0-9-]++|"{STRING_REST}|-?[0-9]++(?![.eE]))*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json(text: Column) -> Column:
@@ -25,17 +26,9 @@ def is_json(text: Column) -> Column:
     return alone.eqNullSafe(1) & followed.eqNullSafe(2) & text.rlike(_STRICT_STRINGS)
 
 
-def relative_name(spark: SparkSession, folder: str, file_url: Column) -> Column:
-    """A file's name within `folder`, which may be the file itself, from Spark's URL for it."""
-    depth = len([step for step in Location(spark, folder).qualified.split("/") if step])
-    encoded = F.regexp_replace(file_url, rf"\A(?:[^/]++/++){{1,{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
-def with_file_name(texts: DataFrame, folder: str) -> DataFrame:
-    """Turn rows of Spark's text source into (file_name, raw)."""
-    name = relative_name(texts.sparkSession, folder, F.col("_metadata.file_path"))
-    return texts.select(name.alias("file_name"), F.col("value").alias("raw"))
+def with_numbers_as_written(text: Column) -> Column:
+    """Well-formed JSON with its fractions in quotes. Parsing would turn 1.50 into 1.5."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.brute import text
 
 def _json(body):
     try:
-        return json.loads(body)
+        return json.loads(body, parse_float=str)
     except ValueError:
         return None
 
@@ -46,6 +46,9 @@ def _dump_record(record):
     def attribute(path, name):
         return None if page.find(path) is None else page.find(path).get(name)
 
+    def whole(path):
+        return None if page.find(path) is None else "".join(page.find(path).itertext())
+
     paths = ("id", "ns", "revision/id", "revision/parentid", "revision/contributor/id")
     page_id, ns, revision_id, *_ = [number(page.findtext(path)) for path in paths]
     if page_id is None or page.find("title") is None:
@@ -54,10 +57,10 @@ def _dump_record(record):
         at = datetime.fromisoformat(at)
         at = at.replace(tzinfo=at.tzinfo or timezone.utc)
     return (
-        *(page_id, ns, page.findtext("title"), attribute("redirect", "title"), revision_id, at),
-        page.findtext("revision/contributor/username"),
+        *(page_id, ns, whole("title"), attribute("redirect", "title"), revision_id, at),
+        whole("revision/contributor/username"),
         page.find("revision/minor") is not None,
-        page.findtext("revision/text") or None,
+        whole("revision/text") or None,
         number(attribute("revision/text", "bytes")),
     )
 

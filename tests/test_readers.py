@@ -1,10 +1,16 @@
 """The file readers accept and reject the same damaged input as Python's strict parsers."""
 
+import gzip
 import random
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from pitchdex.queries import files
+from pitchdex.sources import folders
+from pitchdex.sources.dump_files import read_dump_files
+from pitchdex.sources.page_files import read_page_files
+from pitchdex.sources.record_files import read_record_files
 from tests.brute import files as brute
 from tests.helpers import assert_same_rows, rows_of, write_tables
 
@@ -35,3 +41,56 @@ def test_damaged_files(spark, tmp_path, table, bodies):
     tables = write_tables(tmp_path, **{table: [(f"{n}.json", it) for n, it in enumerate(bodies)]})
     read, expected = getattr(files, f"read_{table}"), getattr(brute, f"read_{table}")
     assert_same_rows(rows_of(read(spark, tables.folder)), expected(tables))
+
+
+def dump_page(title="A", at="2024-03-01", text=""):
+    revision = f"<revision><timestamp>{at}</timestamp><text>{text}</text></revision>"
+    return f"<page><title>{title}</title><id>1</id>{revision}</page>"
+
+
+TIMES = "20240301T101010Z 2024-03-01T10:10:10,5Z 20240301T1010+0530 2024-03-01T10-03 2024-0301"
+ODD_BODIES = {
+    "page_files": '[{"url": 1.50, "content": "2.50 \\" 1e3"}, {"url": -1E3, "content": 7}]',
+    "record_files": '{"extracted_details": {"k": ["a", 1.50], "o": {"x": 1, "x": 2}, "s": "[1]"'
+    ', "o": null}}',
+    "dump_files": dump_page("A<b>x</b>C", text="see &lt;http://x.org/page> here")
+    + "".join(dump_page(at=at) for at in TIMES.split()),
+}
+
+
+@pytest.mark.parametrize("table", ODD_BODIES)
+def test_any_file_name_and_odd_values(spark, tmp_path, table):
+    names = ["я" * 300 + ".json", "old", "old/b.json", "b.json.gz", "b.json._COPYING_", "../_.json"]
+    tables = write_tables(tmp_path, **{table: [(name, ODD_BODIES[table]) for name in names]})
+    read, expected = getattr(files, f"read_{table}"), getattr(brute, f"read_{table}")
+    assert_same_rows(rows_of(read(spark, tables.folder)), expected(tables))
+
+
+def test_hidden_empty_and_damaged_files_all_give_rows(spark, tmp_path):
+    def statuses(read, folder, **bodies):
+        (tmp_path / folder).mkdir()
+        for name, body in bodies.items():
+            (tmp_path / folder / name).write_bytes(body)
+        return sorted(rows_of(read(spark, str(tmp_path / folder)).select("file_name", "status")))
+
+    page = b'{"url": "a", "content": "b"}'
+    packed, hidden = gzip.compress(page), {".a.json": page, "_b.json": page}
+    assert statuses(read_record_files, "records", **hidden) == [(name, "ok") for name in hidden]
+    bodies = {"_b": page, "c": b"", "d.gz": packed, "e.gz": packed[:-9], "f.bz2": page}
+    expected = ["ok", "bad_file", "ok", "bad_file", "bad_file"]
+    assert statuses(read_page_files, "pages", **bodies) == list(zip(bodies, expected))
+    cut_off = gzip.compress((dump_page() * 3).encode(), 0)[:-40]
+    found = statuses(read_dump_files, "dumps", **{"a.xml.gz": cut_off})
+    assert [status for _, status in found] == ["bad", "ok", "ok"]
+
+
+def test_ranges_of_any_size_give_the_same_pieces(tmp_path):
+    pieces = [b"</p>", b"a</p>", b"</</p>", b"a longer one</p>", b"</p>", b"cut off</p"]
+    path = tmp_path / "file"
+    size = path.write_bytes(b"".join(pieces))
+    for step in range(1, size + 2):
+        ranges = (
+            folders._range_pieces(LocalFileSystem(), str(path), start, start + step, b"</p>")
+            for start in range(0, size + 1, step)
+        )
+        assert [piece for found in ranges for piece in found] == pieces
