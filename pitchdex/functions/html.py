@@ -1,31 +1,46 @@
 """Paragraph text and links of an HTML page.
 
 Crawled pages have unclosed paragraphs, markup inside scripts and `>` inside attribute values, so
-the patterns here step over whole tags. All repetitions are possessive: they neither backtrack nor
-use stack space, however long a page is.
+the patterns here step over whole tags. Repeated groups are possessive, so they use no stack however
+long a page is. Markup that is never closed is plain text, and is not searched again and again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchdex.functions.binding import let
 from pitchdex.functions.entities import decode_entities
-from pitchdex.functions.text import collapse_whitespace
+from pitchdex.functions.text import collapse_whitespace, rewrite
 
 # Closing any of these elements also ends an open paragraph.
 PARAGRAPH_ENDS = ("p", "article", "section", "div", "td", "li", "body", "html")
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
+_HOLDS_TAG = r"""(?:"[^"]*?|'[^']*?|(?!["'])[^\s>]*?)</?[A-Za-z]"""
 _TAG_REST = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
 _TAG_BODY = rf"/?[A-Za-z]{_TAG_REST}"
+# After a tag that never ends, none can end before a value that holds another tag's start.
+_FUTILE = rf"""/?[A-Za-z](?:[^>]*+\z|(?:[^>=]++|=\s*+(?!{_HOLDS_TAG}){_VALUE})*+)"""
+_TEXT_BEFORE_TAG = rf"\G((?:[^<]++|<(?!{_TAG_BODY})(?:{_FUTILE})?+)*+)"
+
 _INVISIBLE = rf"(?is)<(?:!--.*?-->|(script|style){_NAME_END}.*?</\1\s*>)"
+_INVISIBLE_OR_REST = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+# For each closer: its opener with one character as a reference, which no longer opens anything.
+_DISARMED = {
+    "-->": [("<!--", "&#60;!--")],
+    r"</script\s*>": [(f"(<[sS]){it}(?=(?i:ript))", f"$1&#{ord(it)};") for it in "cC"],
+    r"</style\s*>": [(f"(<[sS]){it}(?=(?i:yle))", f"$1&#{ord(it)};") for it in "tT"],
+}
 
 
 def _up_to(tag: str) -> str:
     """A pattern for all text and tags before the next `tag`, or else the page's end."""
-    return rf"(?:[^<]++|(?!{tag})<(?:{_TAG_BODY})?+)*+"
+    return rf"(?:[^<]++|(?!{tag})<(?:{_TAG_BODY}|{_FUTILE})?+)*+"
 
 
 _OPEN_PARAGRAPH = rf"<[pP]{_NAME_END}{_TAG_REST}"
@@ -42,16 +57,30 @@ _NEXT_LINK = rf"\G{_up_to(_OPEN_LINK)}({_OPEN_LINK}{_up_to(_ANY_A_TAG)})"
 _HREF_VALUE = rf"""\A{_UP_TO_HREF}\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 
 
+def _disarmed(html: Column, closer: str) -> Column:
+    """The page with the openers after the last `closer` as mere text."""
+
+    def split(page: Column) -> Column:
+        head = F.regexp_extract(page, rf"(?is)\A.*{closer}", 0)
+        return F.concat(head, rewrite(F.substr(page, F.length(head) + 1), _DISARMED[closer]))
+
+    return let(html, split)
+
+
 def _visible(html: Column) -> Column:
-    return F.regexp_replace(html, _INVISIBLE, " ")
+    """The page with a space for each comment, script and style."""
+    # The quick pass lets an unclosed one swallow the rest. It then loses the added line feed.
+    quick = F.regexp_replace(F.concat(html, F.lit("\n")), _INVISIBLE_OR_REST, " ")
+    careful = F.regexp_replace(reduce(_disarmed, _DISARMED, html), _INVISIBLE, " ")
+    return let(quick, lambda page: F.when(page.endswith("\n"), page).otherwise(careful))
 
 
 def paragraph_text(html: Column) -> Column:
     """The text of all paragraphs, with a space for every tag. Null stays null."""
     # With a closing tag in front, the page's head is one more stretch between paragraphs.
     page = F.concat(F.lit("</p>"), _visible(html))
-    text = F.regexp_replace(page, f"<(?:{_BETWEEN_PARAGRAPHS}|{_TAG_BODY})", " ")
-    return collapse_whitespace(decode_entities(text))
+    markup = f"{_TEXT_BEFORE_TAG}<(?:{_BETWEEN_PARAGRAPHS}|{_TAG_BODY})"
+    return collapse_whitespace(decode_entities(F.regexp_replace(page, markup, "$1 ")))
 
 
 def link_elements(html: Column) -> Column:
@@ -66,4 +95,5 @@ def link_href(element: Column) -> Column:
 
 def link_anchor(element: Column) -> Column:
     """The visible text of one of `link_elements`."""
-    return collapse_whitespace(decode_entities(F.regexp_replace(element, f"<{_TAG_BODY}", " ")))
+    text = F.regexp_replace(element, f"{_TEXT_BEFORE_TAG}<{_TAG_BODY}", "$1 ")
+    return collapse_whitespace(decode_entities(text))

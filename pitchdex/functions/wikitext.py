@@ -2,34 +2,59 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchdex.functions.binding import let
 from pitchdex.functions.text import SPACE, rewrite, strip, unicode_aware
 
+
+class Rule(NamedTuple):
+    """A pattern and its replacement.
+
+    Where the pattern fails although its `opener` matched, it would also fail at every opener in the
+    stretch that follows. That `futile` stretch is passed over in one step, so that unclosed markup
+    takes linear time.
+    """
+
+    pattern: str
+    replacement: str = ""
+    opener: str = ""
+    futile: str = ""
+
+    def compiled(self) -> tuple[str, str]:
+        """The pattern and replacement for `rewrite`."""
+        if not self.opener:
+            return unicode_aware(self.pattern), self.replacement
+        passed = f"(?<=(?<opener>{self.opener}))(?<futile>{self.futile})"
+        pattern = f"{self.opener}(?:{self.pattern.removeprefix(self.opener)}|{passed})"
+        return unicode_aware(pattern), self.replacement + "${opener}${futile}"
+
+
 # Markup patterns and their replacements. The order defines the output, leftovers included.
 MARKUP_RULES = (
-    (r"\{\{.*?\}\}", ""),  # templates on one line
-    (r"\[\[File:.*?\]\]", ""),
-    (r"\[\[Image:.*?\]\]", ""),
-    (r"<ref[^>]*/>", ""),  # repeated footnotes, which must not pass for opening tags
-    (r"<ref[^>]*>.*?</ref>", ""),
-    (r"\[http[^\]]*\]", ""),  # external links
-    (r"\[\[(?:[^\]|]*\|)?([^\]]+)\]\]", "$1"),  # page links keep their label
-    (r"<!--.*?-->", ""),
-    (r"(?s)<style.*?>.*?</style>", ""),
-    (r"(?s)<script.*?>.*?</script>", ""),
-    (r"<[^>]+>", ""),
-    (r"'{2,}", ""),  # bold and italics
-    (r"[\r\n\t]+", " "),  # from here on the text is one line
-    (r"\s{2,}", " "),
-    (r"==.*?==", ""),  # headings
-    (r"\{\|.*?\|\}", ""),  # tables
-    (r"\[\[:?[^\]|]+\|", ""),  # remains of nested links
-    (r"\[\[:?[^\]]+\]\]", ""),
-    (r"\(\s*\)", ""),  # brackets left empty
-    (r"\[[^\]]*\]", ""),
+    Rule(r"\{\{.*?\}\}", "", r"\{\{", ".*"),  # templates on one line
+    Rule(r"\[\[File:.*?\]\]", "", r"\[\[File:", ".*"),
+    Rule(r"\[\[Image:.*?\]\]", "", r"\[\[Image:", ".*"),
+    Rule(r"<ref[^>]*/>", "", "<ref", "[^>]*"),  # repeated footnotes, which aren't opening tags
+    Rule(r"<ref[^>]*>.*?</ref>", "", "<ref", "[^>]*+(?:.*>)?"),
+    Rule(r"\[http[^\]]*\]", "", r"\[http", r"[^\]]*"),  # external links
+    Rule(r"\[\[(?:[^\]|]*\|)?([^\]]+)\]\]", "$1", r"\[\[", r"[^\]]*"),  # links keep their label
+    Rule(r"<!--.*?-->", "", "<!--", ".*"),
+    Rule(r"<style[^>]*>(?s:.*?)</style>", "", "<style", "(?s:.*)"),
+    Rule(r"<script[^>]*>(?s:.*?)</script>", "", "<script", "(?s:.*)"),
+    Rule(r"<[^>]+>", "", "<", "[^>]*"),
+    Rule(r"'{2,}"),  # bold and italics
+    Rule(r"[\r\n\t]+", " "),  # from here on the text is one line
+    Rule(r"\s{2,}", " "),
+    Rule(r"==.*?=="),  # headings
+    Rule(r"\{\|.*?\|\}", "", r"\{\|", ".*"),  # tables
+    Rule(r"\[\[:?[^\]|]+\|", "", r"\[\[", r"[^\]|]*"),  # remains of nested links
+    Rule(r"\[\[:?[^\]]+\]\]", "", r"\[\[", r"[^\]]*"),
+    Rule(r"\(\s*\)"),  # brackets left empty
+    Rule(r"\[[^\]]*\]", "", r"\[", r"[^\]]*"),
 )
 
 # Names of the templates that are removed first among those spanning lines; '' is any other.
@@ -55,8 +80,12 @@ ENTITIES = {
     "copy": "©",
 }
 
-_MARKUP_RULES = [(unicode_aware(pattern), replacement) for pattern, replacement in MARKUP_RULES]
-_TEMPLATE_RULES = [(r"\{\{" + name + r"[^}]*\}\}", "") for name in TEMPLATE_NAMES]
+_MARKUP_RULES = [rule.compiled() for rule in MARKUP_RULES]
+_TEMPLATE_RULES = [
+    Rule(r"\{\{" + name + r"[^}]*\}\}", "", r"\{\{" + name, "[^}]*").compiled()
+    for name in TEMPLATE_NAMES
+]
+_COMMENT_RULE = Rule("<!--(?s:.*?)-->", "", "<!--", "(?s:.*)").compiled()
 _ENTITY_RULES = [*((f"&{name};", char) for name, char in ENTITIES.items()), ("&[a-zA-Z]+;", "")]
 
 _LINE_START = rf"(?dm:^)[{SPACE}&&[^\n]]*+"
@@ -113,7 +142,7 @@ def _typed_link(written: Column) -> Column:
 
 def typed_links(markup: Column) -> Column:
     """The `[[links]]` outside comments, as an array of (kind, target title)."""
-    visible = F.regexp_replace(markup, "(?s)<!--.*?-->", "")
+    visible = rewrite(markup, [_COMMENT_RULE])
     spaced = F.replace(visible, F.lit("_"), F.lit(" "))
     written = F.transform(F.regexp_extract_all(spaced, F.lit(_LINK_TARGET), 1), strip)
     return F.filter(F.transform(written, _typed_link), lambda link: link.target != "")

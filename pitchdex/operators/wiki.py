@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.functions.facts import FOOTBALL_FACTS, find_facts
+from pitchdex.functions.wikitables import match_history
 from pitchdex.functions.wikitext import clean_wikitext, infobox_entries, typed_links, unwrap
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.traversal import breadth_first
@@ -41,6 +42,13 @@ def fact_columns(names: Iterable[str] = FOOTBALL_FACTS) -> list[Column]:
     return [F.col("extracted_details")[name].alias(name) for name in names]
 
 
+def played_matches(wiki: DataFrame) -> DataFrame:
+    """(id, pos, year, rival, goals_for, goals_against) from the pages' tables, without a shuffle."""
+    matches = F.posexplode(match_history(markup())).alias("pos", "match")
+    with_tables = wiki.where(F.col(BODY).contains("{|"))
+    return with_tables.select("id", matches).select("id", "pos", "match.*")
+
+
 def page_faults(wiki: DataFrame) -> DataFrame:
     """(id, problem, title) for every fault of every page."""
     body = F.col(BODY)

@@ -8,7 +8,7 @@ from pitchdex.operators import facts
 from pitchdex.operators.pages import latest_texts
 from pitchdex.operators.titles import match_titles
 from pitchdex.operators.versions import as_versions
-from pitchdex.operators.wiki import enrich, fact_columns
+from pitchdex.operators.wiki import enrich, fact_columns, played_matches
 from pitchdex.queries import inputs
 from pitchdex.sources.tables import read_table, read_texts
 
@@ -18,6 +18,11 @@ def extract_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.extract_facts(inputs.wiki_pages(spark, data_dir))
 
 
+def extract_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year, rival and score of every match that a table on a dump page lists."""
+    return played_matches(inputs.wiki_pages(spark, data_dir))
+
+
 def enrich_wiki(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain text and the fact lists of the parsed dump pages that the corpus has a URL for."""
     urls = read_table(spark, data_dir, "corpus_docs")

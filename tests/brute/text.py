@@ -174,9 +174,24 @@ def links(page):
     return [(html.unescape(href), squeeze(html.unescape("".join(it)))) for href, it in found]
 
 
+# The namespaces whose pages aren't articles.
+EXCLUDED = (
+    "Special:",
+    "Talk:",
+    "File:",
+    "Category:",
+    "Template_talk:",
+    "User:",
+    "User_talk:",
+    "Help:",
+    "Portal:",
+    "Draft:",
+    "Template:",
+)
+
+
 def is_article(href):
-    spaces = "Special Talk File Category Template_talk User User_talk Help Portal Draft Template"
-    return "/wiki/" in href and not any(f"{space}:" in href for space in spaces.split())
+    return "/wiki/" in href and not any(marker in href for marker in EXCLUDED)
 
 
 def is_on_topic(href):

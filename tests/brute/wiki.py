@@ -174,6 +174,34 @@ def extract_facts(tables):
             yield from ((page.id, fact, pos, value) for pos, value in enumerate(values))
 
 
+def tables_of(markup):
+    found, is_open = [], False
+    for line in map(str.strip, (markup or "").split("\n")):
+        if line.startswith(("{|", "|}")):
+            is_open = line[0] == "{"
+            found.append([[]])
+        elif is_open and line.startswith("|-"):
+            found[-1].append([])
+        elif is_open and line.startswith(("!", "|")) and not line.startswith("|+"):
+            found[-1][-1] += map(text.plain, re.split(r"!!|\|\|", line[1:]))
+    return [[row for row in rows if row] for rows in found if any(rows)]
+
+
+def matches_of(markup):
+    for header, *rows in tables_of(markup):
+        for row in rows:
+            cells = dict(reversed([(name.lower(), cell) for name, cell in zip(header, row)]))
+            year, rival, score = (cells.get(name, "") for name in ("year", "rival", "score"))
+            goals = re.fullmatch("([0-9]{1,3})[-–]([0-9]{1,3})", score)
+            if re.fullmatch("[0-9]{4}", year) and rival and goals:
+                yield int(year), rival, int(goals[1]), int(goals[2])
+
+
+def extract_match_history(tables):
+    for page in tables.wiki_pages:
+        yield from ((page.id, pos, *it) for pos, it in enumerate(matches_of(_markup(page))))
+
+
 def enrich_wiki(tables):
     slugs = _corpus_slugs(tables)
     for page in tables.wiki_pages:

@@ -91,5 +91,5 @@ def executed_plan(df):
 
 def evaluate(spark, function, texts):
     """A column function's value for each text."""
-    table = literal_table(spark, zip(texts), "text string")
+    table = literal_table(spark, zip(texts), "text string").coalesce(1)
     return [value for (value,) in rows_of(table.select(function(F.col("text")).alias("value")))]

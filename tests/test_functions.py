@@ -2,17 +2,19 @@
 
 import html as python_html
 import random
+import time
 from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitchdex.functions import analysis, html, text, urls, wikitext
+from pitchdex.functions import analysis, html, text, urls, wikitables, wikitext
 from pitchdex.functions.entities import decode_entities
 from pitchdex.functions.facts import find_facts
 from pitchdex.functions.stemming import stem_words
 from tests.awkward import Maker
 from tests.brute import text as brute
+from tests.brute.wiki import matches_of
 from tests.helpers import evaluate
 
 
@@ -178,3 +180,47 @@ def test_random_pages_and_markup(check):
 )
 def test_very_long_texts_are_read_to_their_end(spark, function, piece, ending, size):
     assert evaluate(spark, lambda it: F.size(function(it)), [piece * 200_000 + ending]) == [size]
+
+
+UNCLOSED_HTML = ["<!--", "a<b ", "<script ", "<!--<STYLE ", "<a ", '<b x="', "<a=", "<p <!--></p "]
+UNCLOSED_WIKI = "[[a |,{{,<ref,<ref>,[http,[[File:,<!--,<style>,{|,{{cite,[,<".split(",")
+
+
+@pytest.mark.parametrize(
+    ("function", "pieces"),
+    [
+        (html.paragraph_text, UNCLOSED_HTML),
+        (html.link_elements, UNCLOSED_HTML),
+        (wikitext.clean_wikitext, UNCLOSED_WIKI),
+        (wikitext.typed_links, UNCLOSED_WIKI),
+    ],
+)
+def test_unclosed_markup_takes_linear_time(spark, function, pieces):
+    start = time.perf_counter()
+    evaluate(spark, function, ["<p>" + piece * (1_000_000 // len(piece)) for piece in pieces])
+    assert time.perf_counter() - start < 60
+
+
+def jumbles(pieces, count, length):
+    chance = random.Random(1)
+    return ["".join(chance.choices(pieces, k=chance.randint(1, length))) for _ in range(count)]
+
+
+def test_passing_over_unclosed_markup_changes_no_result(check):
+    tags = [*UNCLOSED_HTML, "-->", "</script>", "</style>", "<p>", "<p>", ">", '"', "=", "x", " "]
+    check(html.paragraph_text, {it: brute.paragraphs(it) for it in jumbles(tags, 4000, 14)})
+    marks = [*UNCLOSED_WIKI, *"]] ] }} } </ref> /> > --> </style> |} x [[".split(), "\n"]
+    check(wikitext.clean_wikitext, {it: brute.plain(it) for it in jumbles(marks, 4000, 14)})
+
+
+def test_match_histories(spark):
+    lines = [
+        *["{| class=x", " |}", "|-", "|-", "|-", "|+ 1990 || Cap || 1-1", "text", "|", "| 2–0"],
+        *["{|\n! Year !! RIVAL !! ''Score''\n|-", "{|\n!score||year\n!rival!!year\n|-"] * 2,
+        *["| 1998 || [[A|B]] || 3-12", " |2002||C", "| 0-0 || 1954 || D \r", "|98||E||1-1"],
+    ]
+    pages = [None, *jumbles([f"{line}\n" for line in lines], 600, 12)]
+    found = evaluate(spark, wikitables.match_history, pages)
+    expected = [list(matches_of(page)) for page in pages]
+    assert [[tuple(it.values()) for it in rows or []] for rows in found] == expected
+    assert sum(map(len, expected)) > 50
