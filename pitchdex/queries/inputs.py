@@ -51,9 +51,9 @@ def stored_index(spark: SparkSession, data_dir: str) -> Index:
     return new_index_store(spark).append(documents(spark, data_dir))
 
 
-def full_index(spark: SparkSession, data_dir: str) -> Index:
-    """A temporary index of all fields of the corpus."""
-    return temporary_index(documents(spark, data_dir)).with_written_terms()
+def full_index(spark: SparkSession, data_dir: str, positions: bool = True) -> Index:
+    """A temporary index of all fields of the corpus. Only phrases need the `positions`."""
+    return temporary_index(documents(spark, data_dir), positions=positions).with_written_terms()
 
 
 def content_index(spark: SparkSession, data_dir: str) -> Index:

@@ -12,12 +12,13 @@ from pitchdex.parallel import together
 from pitchdex.queries import inputs
 from pitchdex.search import keywords, links, pruning, syntax
 from pitchdex.search.boolean import match_searches
-from pitchdex.search.clauses import match_terms, search_clauses, search_patterns
+from pitchdex.search.clauses import match_terms, search_clauses, search_patterns, search_ranges
 from pitchdex.search.hits import counted_hits, top_hits
 
 
 def _each_alone(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return search_clauses(inputs.full_index(spark, data_dir), inputs.clauses(spark, data_dir, kind))
+    index = inputs.full_index(spark, data_dir, positions=kind != "fuzzy")
+    return search_clauses(index, inputs.clauses(spark, data_dir, kind))
 
 
 def search_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +51,20 @@ def search_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first documents with a term in each saved range."""
-    return _each_alone(spark, data_dir, "range")
+    clauses = inputs.clauses(spark, data_dir, "range")
+    return search_ranges(inputs.full_index(spark, data_dir, positions=False), clauses)
 
 
 def search_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first documents with a term that fits each saved wildcard pattern."""
     clauses = inputs.clauses(spark, data_dir, "wildcard")
-    return search_patterns(inputs.full_index(spark, data_dir), clauses)
+    return search_patterns(inputs.full_index(spark, data_dir, positions=False), clauses)
 
 
 def search_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first documents with a term that matches each saved regular expression."""
     clauses = inputs.clauses(spark, data_dir, "regex")
-    return search_patterns(inputs.full_index(spark, data_dir), clauses)
+    return search_patterns(inputs.full_index(spark, data_dir, positions=False), clauses)
 
 
 def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best documents for every logged text over all fields, the title counting most."""
-    index = inputs.full_index(spark, data_dir)
+    index = inputs.full_index(spark, data_dir, positions=False)
     hits = keywords.search_boosted(index, inputs.query_texts(spark, data_dir))
     return hits.select("query_text", "rank", "doc_id", "score", "n_fields")
 

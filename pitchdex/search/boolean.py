@@ -2,7 +2,7 @@
 
 Besides the columns of a prepared clause, each row has query_id, parent_id (null at the top), occur
 (must, should or must_not) and boost. Trees are evaluated from the leaves up, with one aggregation
-per level for all searches together.
+per level for all searches together. Equal clauses are matched once, however many searches have them.
 """
 
 from __future__ import annotations
@@ -12,13 +12,25 @@ from pyspark.sql import functions as F
 
 from pitchdex.index.postings import Index
 from pitchdex.operators.joins import balanced_join
+from pitchdex.operators.ordering import first_per_key
 from pitchdex.parallel import together
 from pitchdex.search.clauses import clause_terms, match_clauses
 from pitchdex.search.hits import HITS, top_hits
-from pitchdex.search.keywords import best_matches
+from pitchdex.search.keywords import best_matches, direct_join_rows
 from pitchdex.sources.scratch import Measured, materialize, measure
 
 _LEVELS_PER_TABLE = 6
+_CONDITION = "kind field argument distance upper_bound with_lower with_upper".split()
+
+
+def _group_key(clause_id: str) -> Column:
+    return F.xxhash64(F.col(clause_id).cast("long"))
+
+
+def _match_key() -> Column:
+    """What a clause's matches are filed under: the same for all equal conditions."""
+    condition = F.xxhash64(F.to_json(F.struct(*_CONDITION)))
+    return F.when(F.col("kind") == "group", _group_key("clause_id")).otherwise(condition)
 
 
 def _placed(clauses: DataFrame) -> DataFrame:
@@ -38,7 +50,7 @@ def _placed(clauses: DataFrame) -> DataFrame:
         clauses.withColumn("parents", F.map_from_entries(F.collect_list(group).over(search)))
         .withColumns({"top": top, "n_must": n_must})
         .where(F.col("top.parent_id").isNull())
-        .select(*clauses.columns, "top.depth", "n_must")
+        .select(*clauses.columns, "top.depth", "n_must", _match_key().alias("key"))
     )
 
 
@@ -47,10 +59,10 @@ def _match_groups(matches: DataFrame, tree: Measured, depth: int) -> DataFrame:
     group = "parent_id" if depth else "query_id"
     members = tree.narrow(
         lambda rows: rows.where(F.col("depth") == depth).select(
-            "clause_id", group, "occur", "boost", "n_must"
+            "key", group, "occur", "boost", "n_must"
         )
     )
-    placed = balanced_join(matches, members, "clause_id", costly=True)
+    placed = balanced_join(matches, members, "key", costly=True)
     tally = placed.groupBy(group, "doc_id", "n_must").agg(
         F.count_if(F.col("occur") == "must").alias("n_met"),
         F.bool_or(F.col("occur") == "must_not").alias("excluded"),
@@ -59,17 +71,51 @@ def _match_groups(matches: DataFrame, tree: Measured, depth: int) -> DataFrame:
     return tally.where("n_met = n_must AND NOT excluded").select(group, "doc_id", "score")
 
 
+def _led(matches: DataFrame, tree: DataFrame) -> DataFrame:
+    """(clause_id, doc_id, score) from shared matches, without those that can't count.
+
+    A search with `must` conditions at its top can only find documents of the rarest of them. Its
+    other conditions are looked up in just those, so `+rare +cup` doesn't cost all of `cup`.
+    """
+    leaves = tree.where(F.col("kind") != "group")
+    musts = leaves.where("depth = 0 AND occur = 'must'").select("query_id", "key")
+    sized = balanced_join(musts, matches.groupBy("key").count(), "key", "left")
+    leads = first_per_key(sized, ["query_id"], ["count", "key"]).selectExpr("query_id", "key lead")
+    leaves = materialize(leaves.join(leads, "query_id", "left").select("clause_id", "key", "lead"))
+    candidates = matches.selectExpr("key AS lead", "doc_id")
+    probes = balanced_join(candidates, leaves.where(F.isnotnull("lead")), "lead")
+    unled = balanced_join(matches, leaves.where(F.isnull("lead")), "key")
+    found = probes.join(matches, ["key", "doc_id"]).unionByName(unled)
+    return found.select("clause_id", "doc_id", "score")
+
+
+def leaf_matches(index: Index, clauses: DataFrame) -> tuple[Measured, DataFrame]:
+    """The searches' trees, and (key, doc_id, score) for the matches of their conditions."""
+    tree = measure(_placed(clauses), deepest=F.coalesce(F.max("depth"), F.lit(0)))
+    uses = tree.df.groupBy(F.col("key").alias("clause_id"), *_CONDITION).count()
+    leaves, most_uses = together(
+        clauses.sparkSession,
+        lambda: measure(match_clauses(index, uses.drop("count")).toDF("key", "doc_id", "score")),
+        lambda: uses.agg(F.max("count")).first()[0] or 0,
+    )
+    if leaves.n_rows * most_uses <= direct_join_rows(clauses.sparkSession):
+        return tree, leaves.df
+    own_key = {"key": _group_key("clause_id")}
+    led = materialize(_led(leaves.df, tree.df).withColumns(own_key).drop("clause_id"))
+    return tree.narrow(lambda rows: rows.withColumns(own_key)), led
+
+
 def match_searches(index: Index, clauses: DataFrame) -> DataFrame:
     """(query_id, doc_id, score) for all matches of every search.
 
     A group needs all its `must` members, none of its `must_not` members, and at least one member
     in any case. Its score is the boosted sum of the members that match.
     """
-    tree = measure(_placed(clauses), deepest=F.coalesce(F.max("depth"), F.lit(0)))
-    leaves = match_clauses(index, tree.df)
-    matches = leaves = materialize(leaves) if tree.metrics["deepest"] else leaves
+    tree, leaves = leaf_matches(index, clauses)
+    matches = leaves
     for depth in range(tree.metrics["deepest"], 0, -1):
-        groups = _match_groups(matches, tree, depth).withColumnRenamed("parent_id", "clause_id")
+        groups = _match_groups(matches, tree, depth)
+        groups = groups.withColumn("key", _group_key("parent_id")).drop("parent_id")
         matches = leaves.unionByName(groups if depth % _LEVELS_PER_TABLE else materialize(groups))
     return _match_groups(matches, tree, 0)
 

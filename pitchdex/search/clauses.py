@@ -111,6 +111,20 @@ def search_clauses(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame
     return counted_hits(match_clauses(index, clauses), "clause_id", k)
 
 
+def search_ranges(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
+    """`search_clauses` for ranges. One that matches all needs only a count and the lowest ids."""
+    is_all, ids = F.col("kind") == "all", index.docs.select("doc_id")
+    lowest = ids.orderBy("doc_id").limit(k).agg(F.sort_array(F.collect_list("doc_id"))).scalar()
+    everything = clauses.where(is_all).select(
+        "clause_id", lowest.alias("lowest"), ids.agg(F.count("*")).scalar().alias("n_hits")
+    )
+    listed = everything.select("*", F.posexplode("lowest").alias("at", "doc_id")).selectExpr(
+        "clause_id", "at + 1 AS rank", "doc_id", "1D AS score", "n_hits"
+    )
+    matches = match_patterns(index, clauses.where(~is_all))
+    return counted_hits(matches, "clause_id", k).unionByName(listed)
+
+
 def search_patterns(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
     """`search_clauses` for wildcards, regexes and ranges, with the number of terms that fit."""
     terms = measure(fitting_terms(index.term_stats, clauses))

@@ -14,6 +14,7 @@ from pitchdex.index.documents import URL
 from pitchdex.index.postings import TERM
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import top_k
+from pitchdex.search.patterns import matches_whole, wildcard_as_regex
 from pitchdex.sources.scratch import measure
 
 DEFAULT_EDITS = 2
@@ -21,6 +22,9 @@ FUZZY_EXPANSIONS = 50
 
 # A literal start or end is cut to one of these lengths, so a term offers only a few join keys.
 _ANCHOR_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64]
+# A wildcard without either is anchored by three letters from its middle. This stands for that.
+_INSIDE = 1000
+_TRIGRAM = r"(?s)(?=(...))"
 
 _VARIANT_LENGTH = 8
 _VARIANT_EDITS = 2
@@ -38,18 +42,15 @@ def _edge(text: Column, length: Column) -> Column:
     return F.when(length >= 0, F.left(text, length)).otherwise(F.right(text, -length))
 
 
-def _compiles(pattern: Column) -> Column:
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+def _anchors(term: Column, length: Column) -> Column:
+    trigrams = F.array_distinct(F.regexp_extract_all(term, F.lit(_TRIGRAM), 1))
+    return F.when(length == _INSIDE, trigrams).otherwise(F.array(_edge(term, length)))
 
 
 def _term_tests(clauses: DataFrame) -> DataFrame:
-    """Each clause's test, and the `anchor` with which all terms that pass it start or end."""
+    """Each clause's test, and the `anchor` that all terms which pass it have."""
     kind, text = F.col("kind"), F.col("lower")
-    whole_term = F.concat(F.lit(r"(?s)\A(?:"), text, F.lit(r")\z"))
-    as_like = F.translate(F.regexp_replace(text, r"[\\%_]", r"\\$0"), "*?", "%_")
-    pattern = F.when(kind == "wildcard", as_like).when(
-        (kind == "regex") & _compiles(text) & _compiles(whole_term), whole_term
-    )
+    pattern = F.when(kind == "wildcard", wildcard_as_regex(text)).when(kind == "regex", text)
     both_bounds = F.concat(text, F.lit("\n"), "upper")
     start = (
         F.when(kind == "wildcard", F.regexp_extract(text, r"\A[^*?]*", 0))
@@ -65,9 +66,12 @@ def _term_tests(clauses: DataFrame) -> DataFrame:
     from_start = F.length("start") >= F.length("end")
     literal = F.when(from_start, F.col("start")).otherwise(F.col("end"))
     length = F.array_max(F.filter(F.lit(_ANCHOR_LENGTHS), lambda n: n <= F.length(literal)))
+    middle = F.when(kind == "wildcard", F.regexp_extract(text, "[^*?]{3}", 0))
+    by_middle = (literal == "") & (middle != "")
+    length = F.when(by_middle, _INSIDE).when(from_start, length).otherwise(-length)
     return (
-        tests.withColumn("length", F.when(from_start, length).otherwise(-length))
-        .withColumn("anchor", _edge(literal, F.col("length")))
+        tests.withColumn("length", length)
+        .withColumn("anchor", F.when(by_middle, middle).otherwise(_edge(literal, F.col("length"))))
         .drop("argument", "upper_bound", "start", "end")
     )
 
@@ -75,23 +79,26 @@ def _term_tests(clauses: DataFrame) -> DataFrame:
 def fitting_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     """(clause_id, field, term) for wildcard, regex and range clauses.
 
-    A malformed expression fits nothing. A clause with no literal start or end has the empty anchor
-    and is tested against all terms of its field, as it must be.
+    A malformed expression fits nothing. A clause without a literal to anchor it has the empty anchor
+    and is tested against all terms of its field.
     """
-    tests = measure(_term_tests(clauses), lengths=F.collect_set("length").cast("string"))
+    tests = measure(
+        _term_tests(clauses),
+        lengths=F.collect_set("length").cast("string"),
+        n_patterns=F.count("pattern"),
+    )
     lengths = F.from_json(F.lit(tests.metrics["lengths"]), "array<int>")
     offered = vocabulary.select(*TERM, F.explode(lengths).alias("length"))
-    offered = offered.withColumn("anchor", _edge(F.col("term"), F.col("length")))
-    fits = """
-        CASE kind
-            WHEN 'wildcard' THEN term LIKE pattern
-            WHEN 'regex' THEN regexp_instr(term, pattern) = 1
-            ELSE coalesce(term > lower OR with_lower AND term = lower, true)
-                AND coalesce(term < upper OR with_upper AND term = upper, true)
-        END
-    """
+    offered = offered.withColumn("anchor", F.explode(_anchors(F.col("term"), F.col("length"))))
     pairs = balanced_join(offered, tests, ["field", "length", "anchor"])
-    return pairs.where(fits).select("clause_id", *TERM)
+    in_range = """
+        coalesce(term > lower OR with_lower AND term = lower, true)
+        AND coalesce(term < upper OR with_upper AND term = upper, true)
+    """
+    is_range = F.col("kind") == "range"
+    fits = matches_whole(F.col("term"), F.col("pattern")) if tests.metrics["n_patterns"] else False
+    fitting = pairs.where(~is_range | F.expr(in_range)).where(is_range | fits)
+    return fitting.select("clause_id", *TERM)
 
 
 def _with_variants(rows: DataFrame, column: str, deletions: Column) -> DataFrame:
@@ -105,6 +112,14 @@ def _with_variants(rows: DataFrame, column: str, deletions: Column) -> DataFrame
     return rows.drop("at")
 
 
+def _of_near_length(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
+    """Each word with the terms of its field whose length is within its `max_edits`."""
+    length, slack = F.length("word"), F.greatest("max_edits", F.lit(0))
+    lengths = words.withColumn("length", F.explode(F.sequence(length - slack, length + slack)))
+    terms = vocabulary.withColumn("length", F.length("term"))
+    return balanced_join(terms, lengths, ["field", "length"]).drop("length")
+
+
 def close_terms(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
     """Join distinct (field, word, max_edits) rows with the terms within that many `edits`.
 
@@ -113,7 +128,7 @@ def close_terms(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
     """
     wanted = measure(words, most=F.max("max_edits"))
     if wanted.n_rows <= _FEW_WORDS:
-        pairs = balanced_join(vocabulary, wanted, "field")
+        pairs = _of_near_length(vocabulary, wanted.df)
     else:
         near = F.col("max_edits") <= _VARIANT_EDITS
         pairs = balanced_join(
@@ -122,8 +137,7 @@ def close_terms(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
             ["field", "variant"],
         ).drop("variant")
         if wanted.metrics["most"] > _VARIANT_EDITS:
-            far = wanted.narrow(lambda rows: rows.where(~near))
-            pairs = pairs.unionByName(balanced_join(vocabulary, far, "field"))
+            pairs = pairs.unionByName(_of_near_length(vocabulary, wanted.df.where(~near)))
     plausible = pairs.where(F.abs(F.length("word") - F.length("term")) <= F.col("max_edits"))
     measured = plausible.withColumn("edits", F.levenshtein("word", "term"))
     return measured.where(F.col("edits") <= F.col("max_edits")).distinct()
@@ -131,12 +145,12 @@ def close_terms(vocabulary: DataFrame, words: DataFrame) -> DataFrame:
 
 def fuzzy_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     """Query terms for fuzzy clauses: the closest terms, each weighing less the more it differs."""
-    words = clauses.select(
-        "clause_id",
-        "field",
-        as_indexed("argument").alias("word"),
-        F.coalesce("distance", F.lit(DEFAULT_EDITS)).alias("max_edits"),
-    ).where(F.col("word") != "")
+    word = as_indexed("argument")
+    # A term that takes as many edits as the word has letters would weigh nothing.
+    max_edits = F.least(F.coalesce("distance", F.lit(DEFAULT_EDITS)), F.length(word) - 1)
+    words = clauses.where(word != "").select(
+        "clause_id", "field", word.alias("word"), max_edits.alias("max_edits")
+    )
     weight = 1 - F.try_divide("edits", F.least(F.length("word"), F.length("term")))
     close = close_terms(vocabulary.select(*TERM), words).withColumn("weight", weight)
     closest = top_k(close.where("weight > 0"), ["clause_id"], ["edits", "term"], FUZZY_EXPANSIONS)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.functions.analysis import invert, terms
@@ -29,6 +29,11 @@ FIELD_WEIGHTS = {CONTENT: 1.0, "title": 3.0}
 OTHER_FIELDS_WEIGHT = 2.0
 
 
+def direct_join_rows(spark: SparkSession) -> int:
+    """Up to this many matches, a batch of searches doesn't look for work to save."""
+    return max(int(spark.conf.get(DIRECT_JOIN_SETTING, str(DEFAULT_DIRECT_JOIN_ROWS))), 0)
+
+
 def term_bag(text: Column) -> Column:
     """A text's terms, sorted and joined by spaces: equal for texts that have equal answers."""
     return F.array_join(F.sort_array(terms(text)), " ")
@@ -52,8 +57,7 @@ def best_matches(
     """(keys, doc_id, score, rank): the exact best `k` for query terms of non-negative weight."""
     known, postings = look_up(index, query_terms)
     direct = measure_terms(known)
-    limit = postings.sparkSession.conf.get(DIRECT_JOIN_SETTING, str(DEFAULT_DIRECT_JOIN_ROWS))
-    is_large = direct.metrics["n_pairs"] > max(int(limit), 0)
+    is_large = direct.metrics["n_pairs"] > direct_join_rows(postings.sparkSession)
     matches = tail_matches(postings, direct, keys, k) if is_large else None
     if matches is None:
         matches = sum_scores(joined_postings(postings, direct), keys)

@@ -13,20 +13,14 @@ from pitchdex.search.hits import HITS
 from pitchdex.search.scoring import saturation, with_field_statistics
 from pitchdex.sources.scratch import materialize
 
-# A smaller index than this is cheap already, and has too few weak postings to spare.
-LEAST_DOCS = 500
 
-
-def prune(index: Index, keep: float = 0.78, protected: int = HITS) -> Index:
+def prune(index: Index, keep: float = 0.78, protected: int = 4 * HITS) -> Index:
     """Keep the share `keep` of the postings, chosen without regard to any queries.
 
-    Each term's best `protected` postings go last, so one-word searches keep their hits. Of the
-    others, those in which a term is weakest go first. The statistics stay those of the whole
-    index, so the remaining postings score as before.
+    Those in which a term is weakest go first. Each term's best `protected` postings always stay, so
+    rare terms lose nothing; an index made mostly of such postings keeps more than its share. The
+    statistics stay those of the whole index, so the remaining postings score as before.
     """
-    sizes = index.measured_field_stats.df.agg(F.max("n_docs")).first()
-    if (sizes[0] or 0) < LEAST_DOCS:
-        return index
     weakness = F.struct((-saturation()).alias("score"), "doc_id")
     rated = with_field_statistics(index, index.postings)
     rated = rated.select(*index.postings.columns, weakness.alias("weakness"))
@@ -41,5 +35,5 @@ def prune(index: Index, keep: float = 0.78, protected: int = HITS) -> Index:
     merits = materialize(
         balanced_join(rated, floors, TERM).select(*index.postings.columns, merit.alias("merit"))
     )
-    (cut,) = merits.approxQuantile("merit", [1 - keep], 0.001)
+    cut = min([*merits.approxQuantile("merit", [1 - keep], 0.001), 1.0])
     return replace(index, postings=merits.where(F.col("merit") >= cut).drop("merit"))

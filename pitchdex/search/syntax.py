@@ -22,7 +22,6 @@ from pitchdex.functions.text import SPACE, SPACE_CHARS
 from pitchdex.index.documents import CONTENT
 from pitchdex.index.postings import Index, field_slots
 from pitchdex.search.boolean import rank_searches
-from pitchdex.search.expansion import DEFAULT_EDITS
 from pitchdex.search.hits import HITS, fetch_hits
 from pitchdex.sources.scratch import materialize
 
@@ -214,7 +213,7 @@ def _full_clauses(items: DataFrame) -> DataFrame:
     # After a word, a number below 1 is the least share of it that must be right.
     number = _after_tilde()
     edits = F.when((number > 0) & (number < 1), (1 - number) * F.length(word) + 1e-9)
-    edits = F.least(edits.otherwise(number), F.lit(DEFAULT_EDITS))
+    edits = edits.otherwise(number)
     clauses = _nested(items).withColumns(
         {
             "kind": kind,

@@ -7,11 +7,11 @@ import pytest
 from pitchdex.index.documents import as_documents
 from pitchdex.index.postings import temporary_index
 from pitchdex.index.store import IndexStore
-from pitchdex.search.boolean import match_searches
+from pitchdex.search.boolean import leaf_matches, match_searches
 from pitchdex.search.clauses import match_terms, prepared
-from pitchdex.search.expansion import close_terms
+from pitchdex.search.expansion import close_terms, fitting_terms
 from pitchdex.search.keywords import rank_requests, search
-from pitchdex.search.syntax import search_typed
+from pitchdex.search.syntax import SHORT_SYNTAX, search_typed
 from pitchdex.sources.tables import literal_table
 from tests.brute.corpus import Corpus
 from tests.brute.search import best
@@ -52,6 +52,10 @@ FULL_SYNTAX = {
     "/t.am/ win*": "23",
     "teem~1": "3",
     "wrold~": "1",
+    "natxxx~3": "3",
+    "natxxx~2": "",
+    "*inn*": "2",
+    "/(.*a){20}b/ /a)(b/ team": "3",
     "wrold~0.8": "",
     "*:*": "1234",
     "*:* -cup": "34",
@@ -156,3 +160,23 @@ def test_joining_on_variants_misses_no_close_term(spark):
         if (edits := edit_distance(word, term)) <= most
     ]
     assert_same_rows(rows_of(found.select("word", "term", "edits")), expected)
+
+
+def test_no_pattern_hangs_or_kills_a_task(spark):
+    terms = [("content", "ab" * 50_000), ("content", "a" * 2000), ("content", "c")]
+    vocabulary = literal_table(spark, terms, "field string, term string")
+    patterns = ["(a|b)*", "(.*a){20}c", "a{2000}", "(", "c|x"]
+    rows = [(n, n, None, "must", "regex", None, it) for n, it in enumerate(patterns)]
+    rows.append((5, 5, None, "must", "wildcard", None, "*a" * 30 + "*c*"))
+    found = fitting_terms(vocabulary, prepared(input_table(spark, "query_clauses", rows)))
+    lengths = sorted((row.clause_id, len(row.term)) for row in found.collect())
+    assert lengths == [(0, 2000), (0, 100_000), (2, 2000), (4, 1)]
+
+
+def test_a_rare_must_clause_spares_scoring_a_frequent_one_per_search(spark):
+    rows = [(n, None, f"cup rare{n}") for n in range(1000)]
+    index = temporary_index(as_documents(input_table(spark, "corpus_docs", rows)))
+    texts = literal_table(spark, [(f"+rare{n} +cup",) for n in range(1000)], "query_text string")
+    with settings(spark, {"spark.pitchdex.directJoinRows": "100000"}):
+        tree, matches = leaf_matches(index, SHORT_SYNTAX.clauses(texts))
+    assert matches.join(tree.df, "key").count() == 2000
