@@ -15,7 +15,7 @@ from pitchdex.operators.crawl import CRAWL_BUDGET
 from pitchdex.plans.crawl import Crawler
 from pitchdex.plans.dumps import enrich_dump_files
 from pitchdex.plans.end_to_end import crawl_to_index, update_index
-from pitchdex.plans.indexing import index_record_files, index_text_files
+from pitchdex.plans.indexing import index_record_files, index_text_files, refresh_from_crawl
 from pitchdex.plans.pages import clean_page_files
 from pitchdex.queries.catalog import all_queries
 from pitchdex.search.hits import HITS
@@ -38,7 +38,7 @@ def crawl(spark: SparkSession, args: Namespace) -> None:
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
-    """Reduce a folder of the crawler's JSON files to paragraph text."""
+    """Reduce a crawl, or a folder of JSON page files, to paragraph text."""
     clean_page_files(args.pages, Store(spark, args.out))
 
 
@@ -60,6 +60,12 @@ def update(spark: SparkSession, args: Namespace) -> None:
     update_index(target, args.work, args.dump, args.pages, not args.hold_processed, _site(args))
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Make an index's pages those of a crawl: add new ones, replace changed, remove the rest."""
+    actions = refresh_from_crawl(Store(spark, args.crawl), IndexStore(spark, args.index))
+    print(json.dumps(dict(actions.groupBy("action").count().collect()), sort_keys=True))
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Crawl, clean, enrich and index into OUT/index. A rerun continues at the unfinished stage."""
     names = ("start_urls", "page_fetches", "wiki_pages")
@@ -103,12 +109,13 @@ def _parser() -> ArgumentParser:
     for sub in (crawling, command(build, "data_dir", "out")):
         sub.add_argument("--budget", type=int, default=CRAWL_BUDGET, help="in code points of HTML")
     command(clean, "pages", "out")
+    command(refresh, "crawl", "index")
     command(enrich, "dump", "index", "out", "quarantine")
     command(load, "folder", "index", "quarantine").add_argument("--arrays", action="store_true")
 
     updating = command(update, "index", "work")
     updating.add_argument("--dump", help="enrich this XML file or folder")
-    updating.add_argument("--pages", help="clean and add this folder of page files")
+    updating.add_argument("--pages", help="clean and add this crawl or folder of page files")
     updating.add_argument("--hold-processed", action="store_true", help="don't add the dump yet")
 
     searching = command(search, "index")

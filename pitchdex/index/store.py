@@ -1,7 +1,7 @@
 """A stored index that grows and changes in atomic commits.
 
 No change rewrites the whole index. New documents add files; the statistics get signed increments,
-which readers sum; deletions rewrite only the files that held the documents.
+which readers sum; deletions are listed in tables that readers leave out.
 """
 
 from __future__ import annotations
@@ -75,14 +75,13 @@ def remove_documents(draft: Draft, doc_ids: DataFrame) -> None:
     def doomed(rows: DataFrame) -> DataFrame:
         return rows.join(ids.join_side, "doc_id", "left_semi")
 
-    def spared(rows: DataFrame) -> DataFrame:
-        return rows.join(ids.join_side, "doc_id", "left_anti")
-
-    def remove_postings() -> None:
-        rewritten = draft.rewrite("postings", doomed, lambda rows: _by_term(spared(rows)))
-        _count(draft, doomed(rewritten), -1)
-
-    together(doc_ids.sparkSession, remove_postings, lambda: draft.rewrite("docs", doomed, spared))
+    postings = draft.read("postings")
+    together(
+        doc_ids.sparkSession,
+        lambda: _count(draft, doomed(postings), -1),
+        lambda: draft.delete("postings", "doc_id", doomed),
+        lambda: draft.delete("docs", "doc_id", doomed),
+    )
 
 
 class IndexStore:
@@ -108,8 +107,7 @@ class IndexStore:
         Equal scores rank by id, so an `order` makes both ids and rankings the same in every run.
         Without one, the documents aren't sorted, and their ids have gaps.
         """
-        used = self.open().docs.agg(F.max("doc_id")).first()[0] if self.exists() else None
-        start = 1 if used is None else used + 1
+        start = self._next_id()
         if order:
             numbered = number_rows(docs, order, "new_id", start)
         else:
@@ -150,6 +148,38 @@ class IndexStore:
         remove_documents(draft, balanced_join(old, urls.select("url"), "url", "left_semi"))
         return read_index(draft.commit())
 
+    def synchronise(self, docs: DataFrame, source: str) -> DataFrame:
+        """Make the documents of `source` be `docs`, which have distinct URLs. Safe to repeat.
+
+        Returns (url, action): `added`, `removed`, `replaced` or `kept`. Texts are compared by their
+        digests, and only those added or replaced are indexed. If nothing differs, there is no commit.
+        """
+        draft, digest = self.store.draft(), F.unhex(F.sha2("content", 256))
+        stored = draft.read("docs") if draft.number else docs.limit(0)
+        stored = stored.where(F.col("source") == source)
+        # Of several stored documents with one URL, none is kept.
+        old = stored.groupBy("url").agg(F.when(F.count("*") == 1, F.first(digest)).alias("old"))
+        action = (
+            F.when(F.isnull("was_stored"), "added")
+            .when(F.isnull("new"), "removed")
+            .when(F.col("old") == F.col("new"), "kept")
+            .otherwise("replaced")
+        )
+        compared = old.withColumn("was_stored", F.lit(True)).join(
+            docs.select("url", digest.alias("new")), "url", "full"
+        )
+        is_change = F.col("action") != "kept"
+        actions = measure(compared.select("url", action.alias("action")), n=F.count_if(is_change))
+        if actions.metrics["n"] or not draft.number:
+            changed = actions.narrow(lambda rows: rows.where(is_change).select("url"))
+            stale = balanced_join(stored.select("url", "doc_id"), changed, "url", "semi")
+            remove_documents(draft, stale)
+            fresh = balanced_join(docs, changed, "url", "semi").select(docs.columns)
+            new_id = F.monotonically_increasing_id() + self._next_id()
+            write_documents(draft, fresh.withColumns({"doc_id": new_id, "source": F.lit(source)}))
+            draft.commit()
+        return actions.df
+
     def save(self, index: Index) -> Index:
         """Store a finished index in place of whatever the folder held."""
         draft = self.store.draft()
@@ -162,6 +192,10 @@ class IndexStore:
         )
         return read_index(draft.commit())
 
+    def _next_id(self) -> int:
+        used = self.open().docs.agg(F.max("doc_id")).first()[0] if self.exists() else None
+        return 1 if used is None else used + 1
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.store.exists()

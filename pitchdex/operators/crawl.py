@@ -29,17 +29,17 @@ CRAWL_BUDGET = 1000 * 1024 * 1024
 class Crawl:
     """What one run did with each URL that it met."""
 
-    visited: DataFrame  # url, visit_order, parent_url, depth, n_chars
+    visited: DataFrame  # url, visit_order, parent_url, depth, n_chars, fetch_id
     failed: DataFrame  # url, parent_url, depth
     waiting: DataFrame  # url, parent_url, depth, place: the queue for the next run
 
 
 def crawl_graph(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> Measured:
-    """All that a crawl needs of each stored page: (url, n_chars, targets). Metric: `n_chars`."""
+    """All that a crawl needs of a page: (url, fetch_id, n_chars, targets). Metric: `n_chars`."""
     targets = F.array_distinct(link_targets(F.col("content"), site, on_topic=True))
     pages = latest_pages(fetches, n_chars=content_size(), targets=targets)
     total = F.coalesce(F.sum("n_chars"), F.lit(0))
-    return measure(pages.select("url", "n_chars", "targets"), n_chars=total)
+    return measure(pages.select("url", "fetch_id", "n_chars", "targets"), n_chars=total)
 
 
 def start_queue(start_urls: DataFrame) -> DataFrame:
@@ -79,8 +79,9 @@ def _settle(queued: DataFrame, budget: int | None) -> Crawl:
     unvisited = entries.where(~taken).select(F.col("url").alias("parent_url"))
     waiting = entries.where(~taken).join(unvisited, "parent_url", "left_anti")
     visit_order = (F.col("pages_before") + 1).alias("visit_order")
+    visited = entries.where(taken & stored)
     return Crawl(
-        entries.where(taken & stored).select("url", visit_order, "parent_url", "depth", "n_chars"),
+        visited.select("url", visit_order, "parent_url", "depth", "n_chars", "fetch_id"),
         entries.where(taken & ~stored).select("url", "parent_url", "depth"),
         waiting.select("url", "parent_url", "depth", "place"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
 from pitchdex.operators.crawl import CRAWL_BUDGET, crawl_graph, focused_crawl, start_queue
 from pitchdex.operators.joins import balanced_join
-from pitchdex.operators.pages import latest_pages
+from pitchdex.operators.ordering import first_per_key
 from pitchdex.parallel import together
 from pitchdex.sources.scratch import Measured, measure
 from pitchdex.sources.store import Snapshot, Store
@@ -50,14 +50,15 @@ class Crawler:
         visited = crawl.visited.withColumns(
             {"visit_order": F.col("visit_order") + n_before, "run_no": F.lit(draft.number + 1)}
         )
-        urls = measure(visited.select("url"))
-        pages = latest_pages(balanced_join(self.fetches, urls, "url", "left_semi"))
+        chosen = measure(visited.select("fetch_id"))
+        deliveries = balanced_join(self.fetches, chosen, "fetch_id", "left_semi")
+        pages = first_per_key(deliveries, ["fetch_id"], ["fetched_at"])
         together(
             self.store.spark,
             lambda: draft.append("pages", pages.select("url", "content"), "json"),
-            lambda: draft.append("visited", visited),
+            lambda: draft.append("visited", visited.drop("fetch_id")),
             lambda: draft.append("failed", crawl.failed),
             lambda: draft.replace("waiting", crawl.waiting),
         )
-        log.info("visited %d pages, %d in all runs", urls.n_rows, n_before + urls.n_rows)
-        return draft.commit(n_visited=n_before + urls.n_rows)
+        log.info("visited %d pages, %d in all runs", chosen.n_rows, n_before + chosen.n_rows)
+        return draft.commit(n_visited=n_before + chosen.n_rows)

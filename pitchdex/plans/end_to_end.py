@@ -80,7 +80,7 @@ def update_index(
     """Bring one delivery of new data into an index, and return the committed index.
 
     With a `dump_folder`, the dump pages named by the index's URLs are enriched into `work_folder`.
-    With a `page_folder`, its crawled pages are cleaned and added. With `index_processed`, the
+    A `page_folder` of files or a written crawl is cleaned and added. With `index_processed`, the
     enriched pages of this or an earlier run are added. Use one work folder per delivery: each of
     its stages happens once, however often the job is run.
     """

@@ -12,11 +12,13 @@ from pitchdex.functions.times import DAY, utc_week
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
 from pitchdex.index.documents import as_documents, wiki_documents
 from pitchdex.index.postings import Index
-from pitchdex.index.store import IndexStore, read_index
+from pitchdex.index.store import IndexStore, read_index, write_documents
+from pitchdex.operators.pages import clean_pages
 from pitchdex.sources.json_lines import write_json_lines
 from pitchdex.sources.page_files import BAD_FILE, read_page_files
 from pitchdex.sources.record_files import read_record_files
 from pitchdex.sources.scratch import materialize, temporary_tables
+from pitchdex.sources.store import Store
 from pitchdex.sources.tables import literal_table
 from pitchdex.sources.text_files import accepted, rejected
 
@@ -54,6 +56,12 @@ def index_corpus(
     return target.append_numbered(docs, ["source", "doc_id", "url"])
 
 
+def refresh_from_crawl(crawl: Store, target: IndexStore) -> DataFrame:
+    """Bring an index's pages in line with a written crawl, and return (url, action) for each."""
+    pages = materialize(as_documents(clean_pages(crawl.latest().read("pages")), "page"))
+    return target.synchronise(pages, "page")
+
+
 def pending_weeks(docs: DataFrame, target: IndexStore) -> Iterator[tuple[date, DataFrame]]:
     """The Monday and the documents of each week after the last committed one, oldest first."""
     committed = target.store.latest().marks.get("week", "")
@@ -65,22 +73,28 @@ def pending_weeks(docs: DataFrame, target: IndexStore) -> Iterator[tuple[date, D
             yield monday, docs.where(F.col("added_at").between(first, last))
 
 
+def _field_sizes(index: Index) -> DataFrame:
+    n_terms = index.term_stats.groupBy("field").agg(F.count("*").alias("n_terms"))
+    return index.field_stats.join(n_terms, "field")
+
+
 def load_weekly(docs: DataFrame, target: IndexStore, until: date = date.max) -> None:
-    """Index the weeks that start before `until`, one commit each. A rerun skips committed weeks."""
+    """Index the weeks that start before `until`, one commit each. A rerun skips committed weeks.
+
+    Each commit also adds the fields' new sizes to the table `growth`.
+    """
     for monday, batch in pending_weeks(docs, target):
         if monday < until:
-            target.append(batch, week=monday.isoformat())
+            draft = target.store.draft()
+            write_documents(draft, batch)
+            sizes = _field_sizes(read_index(draft))
+            draft.append("growth", sizes.select(F.lit(monday).alias("week_start"), "*"))
+            draft.commit(week=monday.isoformat())
 
 
 def weekly_growth(target: IndexStore) -> DataFrame:
     """The size of each field as readers saw it after every commit of `load_weekly`."""
+    if target.exists():
+        return target.store.latest().read("growth")
     schema = "week_start date, field string, n_docs long, sum_dl long, n_terms long"
-    rows = literal_table(target.store.spark, [], schema)
-    for snapshot in target.store.history():
-        index = read_index(snapshot)
-        terms = index.term_stats.select("field", F.lit(1).alias("n_terms"))
-        sizes = index.field_stats.unionByName(terms, allowMissingColumns=True)
-        monday = F.lit(date.fromisoformat(snapshot.marks["week"]))
-        rows = rows.unionByName(sizes.withColumn("week_start", monday))
-    sums = (F.sum(name).alias(name) for name in ("n_docs", "sum_dl", "n_terms"))
-    return rows.groupBy("week_start", "field").agg(*sums)
+    return literal_table(target.store.spark, [], schema)

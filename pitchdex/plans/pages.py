@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
@@ -12,7 +12,7 @@ from pitchdex.operators.pages import clean_pages, drop_failed_pages, failed_fetc
 from pitchdex.sources.page_files import read_page_files
 from pitchdex.sources.scratch import materialize, temporary_tables
 from pitchdex.sources.store import Snapshot, Store
-from pitchdex.sources.text_files import accepted, rejected
+from pitchdex.sources.text_files import OK, accepted, rejected
 
 
 def store_latest_pages(fetches: DataFrame, store: Store) -> Snapshot:
@@ -20,14 +20,25 @@ def store_latest_pages(fetches: DataFrame, store: Store) -> Snapshot:
     return store.publish(pages=latest_pages(fetches), failed=failed_fetches(fetches))
 
 
+def _raw_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records as from `read_page_files`, also of a crawl's store or of its `pages` folder."""
+    for path in dict.fromkeys([folder, folder.rstrip("/").removesuffix("/pages")]):
+        crawl = Store(spark, path).latest()
+        if "pages" in crawl.tables:
+            fixed = {"file_name": "pages", "status": OK, "raw": None}
+            columns = {name: F.lit(value).cast("string") for name, value in fixed.items()}
+            return crawl.read("pages").select("url", "content").withColumns(columns)
+    return read_page_files(spark, folder)
+
+
 @temporary_tables()
 def clean_page_files(folder: str, store: Store) -> DataFrame:
-    """Reduce the crawler's files to text, and return the (file_name, url, content) records written.
+    """Reduce page files or a written crawl to text, and return the (file_name, url, content) rows.
 
     They are committed as the JSON table `clean_pages`, in place of an earlier run's. Bad files and
     records go to `bad_pages`.
     """
-    records = materialize(clean_pages(read_page_files(store.spark, folder)))
+    records = materialize(clean_pages(_raw_pages(store.spark, folder)))
     written = store.publish("json", clean_pages=accepted(records), bad_pages=rejected(records))
     return written.read("clean_pages")
 

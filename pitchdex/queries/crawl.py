@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchdex.operators import crawl, links
 from pitchdex.operators.pages import content_size, latest_pages
 from pitchdex.plans.crawl import Crawler
+from pitchdex.plans.pages import clean_page_files
 from pitchdex.queries import inputs
 from pitchdex.sources.scratch import measure
 from pitchdex.sources.tables import read_table
@@ -23,6 +24,12 @@ def focused_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.read("visited").drop("run_no")
 
 
+def clean_crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl, then clean what the crawl wrote: the paragraph text of every visited page."""
+    state = _crawler(spark, data_dir).run(read_table(spark, data_dir, "start_urls"))
+    return clean_page_files(state.store.path, inputs.new_store(spark)).select("url", "content")
+
+
 def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl a tenth of the stored volume, then finish in a second run from the saved state."""
     crawler, start_urls = _crawler(spark, data_dir), read_table(spark, data_dir, "start_urls")

@@ -13,7 +13,9 @@ from pitchdex.index.store import IndexStore, write_documents
 from pitchdex.operators.pages import drop_failed_pages, gone_urls, latest_texts
 from pitchdex.operators.titles import match_titles
 from pitchdex.operators.wiki import enrich
+from pitchdex.parallel import together
 from pitchdex.plans import indexing
+from pitchdex.plans.crawl import Crawler
 from pitchdex.queries import inputs
 from pitchdex.search.scoring import with_field_statistics, with_idf
 from pitchdex.sources.scratch import scratch_path
@@ -41,7 +43,7 @@ def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every term and its field, which ranking needs."""
-    index = inputs.full_index(spark, data_dir)
+    index = inputs.full_index(spark, data_dir, positions=False)
     rated = with_idf(index, index.term_stats)
     return rated.select(*TERM, "df", "total_tf", "n_docs", "sum_dl", "idf")
 
@@ -56,6 +58,39 @@ def index_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_field_statistics(index, index.term_stats).select(*TERM, "df", "total_tf", "n_docs")
 
 
+def index_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index JSON files of pages as they stand, and list the terms and the number of documents."""
+    index = indexing.index_text_files(
+        inputs.unpacked(spark, data_dir, "page_files"),
+        inputs.new_index_store(spark),
+        scratch_path(spark, "quarantine"),
+    )
+    n_stored = F.lit(index.docs.count()).cast("long").alias("n_stored")
+    terms = with_field_statistics(index, index.term_stats)
+    return terms.select(*TERM, "df", "total_tf", "n_docs", n_stored)
+
+
+def refresh_index_from_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index an earlier crawl and update it from a later: each page's fate, and its size now."""
+    fetches, start_urls = inputs.fetches(spark, data_dir), read_table(spark, data_dir, "start_urls")
+    earlier = fetches.where(F.col("fetched_at") < BATCH_START)
+    old, new = together(
+        spark,
+        lambda: Crawler(earlier, inputs.new_store(spark)).run(start_urls).store,
+        lambda: Crawler(fetches, inputs.new_store(spark)).run(start_urls).store,
+    )
+    target = inputs.new_index_store(spark)
+    indexing.refresh_from_crawl(old, target)
+    actions, index = indexing.refresh_from_crawl(new, target), target.open()
+    sizes = (
+        index.postings.where(F.col("field") == CONTENT)
+        .groupBy("doc_id")
+        .agg(F.max("dl").alias("dl"), F.count("*").cast("int").alias("n_terms"))
+        .join(index.docs.select("doc_id", "url"), "doc_id")
+    )
+    return actions.join(sizes.drop("doc_id"), "url", "left").fillna(0)
+
+
 def index_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the crawled pages and their dump pages together, and count each term in both."""
     stored = drop_failed_pages(read_table(spark, data_dir, "page_fetches"))

@@ -30,6 +30,12 @@ Step = Callable[[DataFrame], DataFrame]
 # logarithmic number of times while the number of parts stays small.
 PARTS_PER_TIER = 8
 _LOWEST_TIER_BYTES = 8 * 1024 * 1024
+_FILE = "_file"
+
+
+def _deletions(name: str) -> str:
+    """The table that lists the deleted rows of another, by file and key."""
+    return f"{name}.deleted"
 
 
 def _tier(part: dict) -> int:
@@ -57,7 +63,7 @@ class Snapshot:
     def _folder(self, name: str, part: dict) -> str:
         return f"{self.store.path}/{name}/{part['name']}"
 
-    def _scan(self, name: str, parts: list[dict]) -> DataFrame:
+    def _scan(self, name: str, parts: list[dict], located: bool = False) -> DataFrame:
         table = self.tables[name]
         rows = self.store.spark.read.load(
             [self._folder(name, part) for part in parts],
@@ -65,8 +71,12 @@ class Snapshot:
             StructType.fromJson(table["schema"]),
             **JSON_OPTIONS,
         )
-        replaced = [file for part in parts for file in part["replaced_files"]]
-        return rows.where(~F.col("_metadata.file_name").isin(replaced)) if replaced else rows
+        if not any(part.get("has_deletions") for part in parts):
+            return rows.withColumn(_FILE, F.col("_metadata.file_name")) if located else rows
+        deleted = self.read(_deletions(name))
+        live = rows.withColumn(_FILE, F.col("_metadata.file_name"))
+        live = live.join(deleted, deleted.columns, "left_anti").select(live.columns)
+        return live if located else live.drop(_FILE)
 
 
 class Draft(Snapshot):
@@ -75,6 +85,7 @@ class Draft(Snapshot):
     def replace(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         self.tables.pop(name, None)
+        self.tables.pop(_deletions(name), None)
         return self.append(name, rows, format)
 
     def append(
@@ -98,20 +109,17 @@ class Draft(Snapshot):
         """
         self.append(name, rows, arrange=combine)
 
-    def rewrite(self, name: str, affected: Step, change: Step) -> DataFrame:
-        """Rewrite with `change` just the files that hold any row selected by `affected`.
+    def delete(self, name: str, key: str, chosen: Step) -> None:
+        """Delete the rows of the keys that `chosen` selects. Rows added later aren't affected.
 
-        Returns what those files held before.
+        No file is rewritten: readers anti-join a table of the deleted keys and their files. The
+        rows are left out for good when their parts are compacted or the table is replaced.
         """
-        table, rows = self.tables[name], self.read(name)
-        located = rows.withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        files = [it.split("/") for (it,) in affected(located).select("_file").distinct().collect()]
-        held = rows.where(F.col("_metadata.file_name").isin([file for _, file in files]))
-        for part in table["parts"]:
-            part["replaced_files"] += [file for owner, file in files if owner == part["name"]]
-        if files:
-            self._add_part(name, change(held).select(held.columns), table["format"], None)
-        return held
+        parts = self.tables[name]["parts"]
+        doomed = chosen(self._scan(name, parts, located=True))
+        self.append(_deletions(name), doomed.select(_FILE, key).distinct())
+        for part in parts:
+            part["has_deletions"] = True
 
     def commit(self, **marks: Any) -> Snapshot:
         """Publish all changes, with marks that later commits carry on until they are set again."""
@@ -124,7 +132,7 @@ class Draft(Snapshot):
         table = self.tables.setdefault(
             name, {"format": format, "schema": rows.schema.jsonValue(), "parts": []}
         )
-        part = {"name": uuid4().hex, "replaced_files": []}
+        part = {"name": uuid4().hex}
         rows.write.save(self._folder(name, part), table["format"], **JSON_OPTIONS)
         part["bytes"] = Location(self.store.spark, self._folder(name, part)).size()
         table["parts"].append(part)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 from functools import cache
 
 from tests.brute import files, pages, text, wiki
-from tests.brute.tables import grouped
+from tests.brute.tables import Tables, grouped
 
 BATCH_START = datetime(2024, 3, 22, tzinfo=timezone.utc)
 
@@ -139,6 +139,28 @@ def index_record_files(tables):
     return [(*key, *index.counts(*key), len(index.lengths[key[0]])) for key in index.postings]
 
 
+def index_text_files(tables):
+    records = [
+        {"url": url or "", "content": content or ""}
+        for _, status, url, content in files.read_page_files(tables)
+        if status != "bad_file"
+    ]
+    index = Corpus(dict(enumerate(records)))
+    for key in index.postings:
+        yield *key, *index.counts(*key), len(index.lengths[key[0]]), len(records)
+
+
+def refresh_index_from_crawl(tables):
+    earlier = Tables(tables.folder)
+    earlier.page_fetches = [it for it in tables.page_fetches if it.fetched_at < BATCH_START]
+    old, new = (dict(pages.clean_crawled_pages(it)) for it in (earlier, tables))
+    for url in old | new:
+        changed = "kept" if old.get(url) == new.get(url) else "replaced"
+        action = "added" if url not in old else "removed" if url not in new else changed
+        terms = [term for _, term in text.analyse(new.get(url, ""))]
+        yield url, action, len(terms), len(set(terms))
+
+
 def index_corpus(tables):
     index = of_pages(tables, list(pages.stored(tables)))
     for key, holders in index.postings.items():

@@ -121,6 +121,11 @@ def focused_crawl(tables):
     return [page for page in crawl(tables)[0] if page.visit_order]
 
 
+def clean_crawled_pages(tables):
+    visited = (page.url for page in focused_crawl(tables))
+    return [(url, text.paragraphs(stored(tables)[url].content)) for url in visited]
+
+
 def resume_crawl(tables):
     early = {page.url for page in crawl(tables, _volume(tables) // 10)[0]}
     return [(it.url, 1 if it.url in early else 2, *it[1:4]) for it in focused_crawl(tables)]

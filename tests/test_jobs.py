@@ -13,10 +13,11 @@ from pitchdex.plans import end_to_end
 from pitchdex.plans.crawl import Crawler
 from pitchdex.plans.dumps import enrich_dump_files, merge_versions
 from pitchdex.plans.pages import clean_page_files
+from pitchdex.sources import folders
 from pitchdex.sources.dump_files import read_dump_files
 from pitchdex.sources.tables import literal_table, read_table
 from tests.awkward import BASE
-from tests.helpers import assert_same_rows, input_table, rows_of, settings
+from tests.helpers import assert_same_rows, input_table, rows_of
 
 # Made-up dump: one good page, one with a broken id, and one that is cut off.
 DUMP = """<pages><page><title>Isla Verde</title><id>1</id><revision>
@@ -122,13 +123,13 @@ def test_enriched_dump_is_written_once_as_nested_json(spark, files):
         enrich_dump_files(*arguments)
 
 
-def test_large_dump_is_split_over_tasks(spark, tmp_path):
+def test_large_dump_is_split_over_tasks(spark, tmp_path, monkeypatch):
     records = [f"<entry><title>é{n}</title><id>{n}</id></entry>\n" for n in range(300)]
     cut_off = "<entry><title>x</title><id>1</id>"
     (tmp_path / "big.xml").write_text("<all>" + "".join(records) + cut_off, encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        pages = read_dump_files(spark, str(tmp_path), "entry", whole_file_bytes=100)
-        rows = rows_of(pages.select("status", "id", "title", F.spark_partition_id()))
+    monkeypatch.setattr(folders, "RANGE_BYTES", 2000)
+    pages = read_dump_files(spark, str(tmp_path), "entry")
+    rows = rows_of(pages.select("status", "id", "title", F.spark_partition_id()))
     expected = [("ok", n, f"é{n}") for n in range(300)] + [("bad", None, None)]
     assert_same_rows([row[:3] for row in rows], expected)
     assert len({row[3] for row in rows}) > 5
@@ -174,3 +175,21 @@ def test_command_line_runs_each_stage_once(spark, files, capsys):
         (2, "Isla Verde"),
     ]
     assert [hit["rank"] for hit in hits] == [1, 2, 3]
+
+
+def test_synchronising_indexes_only_changes_and_can_be_repeated(spark, tmp_path):
+    def synchronise(**texts):
+        docs = as_documents(literal_table(spark, texts.items(), "url string, content string"))
+        return dict(target.synchronise(docs, "page").collect())
+
+    target = IndexStore(spark, str(tmp_path))
+    synchronise(a="cup", b="team", c="final")
+    ids = dict(target.open().docs.select("url", "doc_id").collect())
+    actions = synchronise(a="cup", b="goal", d="cup")
+    assert actions == {"a": "kept", "b": "replaced", "c": "removed", "d": "added"}
+    index = target.open()
+    assert index.docs.where("url = 'a'").first().doc_id == ids["a"]
+    terms = index.term_stats.where("field = 'content'").select("term", "df")
+    assert dict(terms.collect()) == {"cup": 2, "goal": 1} and index.postings.count() == 6
+    assert set(synchronise(a="cup", b="goal", d="cup").values()) == {"kept"}
+    assert target.store.latest().number == 2

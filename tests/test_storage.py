@@ -50,16 +50,15 @@ def test_merged_parts_are_compacted(spark, store):
     assert [row.n for row in snapshot.read("totals", add_up).collect()] == [PARTS_PER_TIER + 1] * 3
 
 
-def test_rewrite_leaves_unaffected_files_alone(spark, store):
-    def files(snapshot):
-        return set(snapshot.read("numbers").select("_metadata.file_name").collect())
-
-    before = store.publish(numbers=spark.range(0, 8, numPartitions=4))
+def test_deleting_rewrites_nothing_and_spares_later_rows(spark, store):
+    before = store.publish(numbers=spark.range(0, 40, numPartitions=20))
     draft = store.draft()
-    draft.rewrite("numbers", lambda rows: rows.where("id = 3"), lambda rows: rows.where("id != 3"))
+    draft.delete("numbers", "id", lambda rows: rows.where("id > 1"))
+    draft.append("numbers", spark.range(3, 4))
     after = draft.commit()
-    assert ids(after.read("numbers")) == [0, 1, 2, 4, 5, 6, 7]
-    assert len(files(before) & files(after)) == 3
+    assert ids(after.read("numbers")) == [0, 1, 3] and len(ids(before.read("numbers"))) == 40
+    assert "part-" not in store.commit_file(after.number).read_text()
+    assert store.unused_parts() == []
 
 
 def test_measured_size_is_the_uncompressed_one(spark):
