@@ -11,6 +11,11 @@ from tests.brute.tables import Tables
 from tests.helpers import AS_IF_HUGE, rows_of, settings, write_tables
 
 DEFAULT_DATASETS = "awkward"
+# The names and types of the columns on which users of each query rely.
+RESULT_COLUMNS = dict(
+    line.split(": ")
+    for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 
 def pytest_addoption(parser):
@@ -82,7 +87,10 @@ def run(spark, tables, dataset, results):
 
     def rows(name):
         if (dataset, name) not in results:
-            results[dataset, name] = rows_of(all_queries()[name](spark, tables.folder))
+            result = all_queries()[name](spark, tables.folder)
+            columns = ", ".join(map(" ".join, result.dtypes))
+            assert columns == RESULT_COLUMNS.get(name, columns)
+            results[dataset, name] = rows_of(result)
         return results[dataset, name]
 
     return rows

@@ -9,7 +9,7 @@ from pitchdex.queries import sql
 from pitchdex.queries.catalog import all_queries
 from pitchdex.sources.tables import SCHEMAS
 from tests.brute import corpus, files, pages, search, wiki
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 BRUTE_FORCE = {
     name: getattr(module, name)
@@ -39,6 +39,9 @@ INEXACT = """
     classify_pages cluster_pages learn_link_priority learn_ranking learn_related_terms
     search_related_terms search_full_syntax
 """.split()
+JOIN_HEAVY = """
+    search_boolean search_batch focused_crawl enrich_dump_files upsert_documents link_components
+""".split()
 
 
 def test_no_query_goes_unchecked():
@@ -61,6 +64,11 @@ def test_query_equals_brute_force(run, tables, name):
     assert_same_rows(run(name), BRUTE_FORCE[name](tables))
 
 
+@pytest.mark.parametrize("name", JOIN_HEAVY)
+def test_plans_for_huge_tables_equal_brute_force(spark, tables, as_if_huge, name):
+    assert_same_rows(rows_of(all_queries()[name](spark, tables.folder)), BRUTE_FORCE[name](tables))
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_query_equals_its_sql(run, tables, name):
     with duckdb.connect() as database:

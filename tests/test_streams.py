@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from pitchdex.index.documents import as_documents
 from pitchdex.index.postings import temporary_index
+from pitchdex.queries.catalog import all_queries
 from pitchdex.sources.store import Draft
+from pitchdex.streaming import replay
 from pitchdex.streaming.crawl import CrawlProgress
 from pitchdex.streaming.replay import read_stream
 from pitchdex.streaming.searches import SearchSessions
 from pitchdex.streaming.wiki import EnrichedWiki
-from tests.helpers import input_table, rows_of, write_rows
+from tests.helpers import assert_same_rows, input_table, rows_of, write_rows
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
@@ -64,3 +66,21 @@ def test_stale_edit_does_not_bring_a_renamed_page_back(spark, store, deliver):
     assert job.result().count() == 1
     assert deliver(job, "wiki_edits", (1, NOON, 5, 0, "New name", None, {"id": 3})) == []
     assert deliver(job, "wiki_edits", (2, NOON, 5, 0, "Old name", None, {"id": 2})) == []
+
+
+# The streams whose rows can be delivered twice. Documents arrive once.
+REDELIVERED = """
+    stream_clean_pages stream_link_discovery stream_enrich_edits stream_refetch_lag
+    stream_search_requests stream_search_sessions
+""".split()
+
+
+@pytest.mark.parametrize("name", REDELIVERED)
+def test_rows_repeated_after_a_restart_change_nothing(spark, run, tables, monkeypatch, name):
+    def repeating(spark, data_dir, table, count):
+        first, second = deliveries(spark, data_dir, table, 2)
+        return [first, second.union(first)]
+
+    expected, deliveries = run(name), replay.deliveries
+    monkeypatch.setattr(replay, "deliveries", repeating)
+    assert_same_rows(rows_of(all_queries()[name](spark, tables.folder)), expected)
