@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pitchdex.llm import arrays
 from pitchdex.llm.results import with_fields
 from pitchdex.llm.suffix_automaton import PADDING, count_phrases, suffix_automaton
-from pitchdex.operators.ordering import top_k
 from pitchdex.sources.scratch import measure
 
 UNDETERMINED = "und"
@@ -60,17 +59,19 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from (text, lang). Rows without a label or without a letter are ignored.
 
-    A language's reference is a bounded sample: the middle `passage_chars` of those
-    `texts_per_language` distinct texts with the lowest hashes. Copies and row order don't matter.
+    A language's reference is a bounded sample: the middle `passage_chars` of up to
+    `texts_per_language` distinct texts, one from each bucket of hashes. Copies and row order don't
+    matter, and a large language overloads no task.
+
     The model is broadcast, at up to 36 bytes per byte of reference, so having more than
     `max_languages` labels is an error.
     """
     texts = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = texts.where(F.col("text").rlike(_LETTER)).select("lang", "draw").dropna().distinct()
-    sample = top_k(draws, ["lang"], ["draw"], texts_per_language)
-    sample = measure(sample, n_languages=F.count_if(F.col("rank") == 1))
-    if sample.metrics["n_languages"] > max_languages:
-        raise ValueError(f"found {sample.metrics['n_languages']} languages; raise max_languages")
+    usable = texts.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    buckets = usable.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)))
+    sample = measure(buckets.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+    if (n_languages := sample.df.select("lang").distinct().count()) > max_languages:
+        raise ValueError(f"found {n_languages} languages; raise max_languages")
     start = F.greatest((F.length("text") - passage_chars) / 2, F.lit(0)).cast("int") + 1
     passage = F.make_valid_utf8(F.substring("text", start, passage_chars)).alias("passage")
     passages = texts.join(sample.join_side, ["lang", "draw"]).select("lang", "draw", passage)
