@@ -139,7 +139,7 @@ blessing | blessing | in place of a legal notice here is a blessing
 gfdl | invariant sections | with no invariant sections no front cover texts
 us-government | government | work of the (?:united states|u s|us)(?: federal)? government
 no-ai-training | train | (?:may|must|shall) not be used (?:to train|for training)GAP (?:ai|models?)
-no-ai-training | training | (?:ai|machine learning) training is(?: strictly)? (?:prohibited|forbidden)
+no-ai-training | training | (?:ai|machine learning) training is (?:prohibited|forbidden)
 no-ai-training | data mining | (?:reserved including(?: those| rights)? for|no) text and data mining
 reserved | no part of | no part of this [^ ]++ may be (?:reproduced|copied|distributed)
 reserved | rewritten | may not be published broadcast rewritten or redistributed

@@ -32,8 +32,11 @@ def parcels(buckets: np.ndarray, **fields: np.ndarray | Ragged) -> pa.Table:
     borders = run_offsets(buckets)
     columns = {"bucket": pa.array(buckets[borders[:-1]].astype(np.int32))}
     for name, field in fields.items():
-        values, offsets = (field[0], field[1][borders]) if type(field) is tuple else (field, borders)
-        columns[name] = as_binary(values, offsets)
+        if isinstance(field, tuple):
+            values, offsets = field
+            columns[name] = as_binary(values, offsets[borders])
+        else:
+            columns[name] = as_binary(field, borders)
     return pa.table(columns)
 
 
@@ -48,7 +51,7 @@ def contents(table: pa.Table, field: str, dtype) -> np.ndarray:
 
 
 def deflated(table: pa.Table, *fields: str) -> pa.Table:
-    """Parcels with these fields entropy-coded. The shuffle's own codec can't shrink bits of text."""
+    """Parcels with these fields entropy-coded. The shuffle's codec does less for bits of text."""
 
     def deflate(value: bytes) -> bytes:
         coder = zlib.compressobj(wbits=_RAW_DEFLATE, strategy=zlib.Z_HUFFMAN_ONLY)

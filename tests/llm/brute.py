@@ -92,7 +92,7 @@ def vector_groups(rows, threshold):
         for row in link:
             n_links[row] += 1
     components = smallest_reachable(ids, links)
-    return [(*row, row[0] is not None and row[0] == row[2]) for row in zip(ids, n_links, components)]
+    return [(*it, it[0] is not None and it[0] == it[2]) for it in zip(ids, n_links, components)]
 
 
 def base_phrases(text):

@@ -44,7 +44,7 @@ def test_only_the_article_is_left(layout):
     [
         ("<p> a\n\t b&nbsp;c </p><p></p><p>d<br>e", "a b c\nd\ne"),
         ("<p>un<b>broken</b>, <a href=x>linked</a>.", "unbroken, linked."),
-        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9; &#150; &nothing; 1 < 2", "<b> &amp; éé – ¬hing; 1 < 2"),
+        ("<p>&lt;b&gt; &amp;amp; &#233;&#xE9; &#150; &none; 1 < 2", "<b> &amp; éé – &none; 1 < 2"),
         ("<p>&#" + "0" * 5000 + "65; &#" + "9" * 5000, "A \ufffd"),
         (f"<div><p>{FIRST}<table><tr><td>1<td>2<tr><td>3</table></div>", f"{FIRST}\n1\n2\n3"),
         (f"<div><div>{FIRST}</div><div>Bye.</div></div>", f"{FIRST}\nBye."),

@@ -41,7 +41,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
     data_dir, columns = folder(docs, [question]), docs.dtypes
 
     left = clean.keys() | planted.keys()
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{100, 101, 102}, {110, 111}, {121}, {130}]):
+    dropped = [{100, 101, 102}, {110, 111}, {121}, {130}]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs, left = materialize(stage(spark, docs, data_dir)), left - gone
         assert {row.doc_id for row in docs.collect()} == left and docs.dtypes == columns
     found = sorted((row.doc_id, row.text, row.n_chars) for row in docs.collect())
