@@ -18,17 +18,14 @@ from pitchdex.sources.store import Store
 
 N_CLUSTERS = 16
 
-_N_FEATURES = 1 << 14
-# A term in fewer texts than this share says little about any subject and gets almost no weight.
-_RARE_SHARE = 0.005
 # Not zero, since a page whose terms all weigh nothing would have no direction.
 _LEAST_WEIGHT = 0.01
 
 
-def _vectoriser(texts: Measured) -> PipelineModel:
+def _vectoriser(texts: Measured, n_features: int, rare_share: float) -> PipelineModel:
     """Turns `terms` into `features`: hashed, and weighted by their rarity among the texts."""
-    hashing = HashingTF(inputCol="terms", outputCol="held", numFeatures=_N_FEATURES, binary=True)
-    idf = IDF(inputCol="held", minDocFreq=int(_RARE_SHARE * texts.n_rows))
+    hashing = HashingTF(inputCol="terms", outputCol="held", numFeatures=n_features, binary=True)
+    idf = IDF(inputCol="held", minDocFreq=int(rare_share * texts.n_rows))
     weights = np.maximum(idf.fit(hashing.transform(texts.df)).idf.toArray(), _LEAST_WEIGHT)
     weighting = ElementwiseProduct(
         scalingVec=Vectors.dense(weights), inputCol="held", outputCol="features"
@@ -42,15 +39,23 @@ def _task_count(texts: Measured) -> int:
     return max(1, min(n_cores, megabytes), megabytes // 256)
 
 
-def assign_clusters(pages: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = 1) -> DataFrame:
+def assign_clusters(
+    pages: DataFrame,
+    n_clusters: int = N_CLUSTERS,
+    seed: int = 1,
+    n_features: int = 1 << 14,
+    rare_share: float = 0.005,
+) -> DataFrame:
     """Add `cluster_no` to rows with a non-empty array of distinct `terms`.
 
     The centres are learnt from the distinct texts, so copies can't draw them all to themselves.
+    Terms are hashed into `n_features`. One found in under `rare_share` of the texts says little
+    about any subject, and gets almost no weight.
     """
     texts = measure(pages.select("terms").distinct())
     if texts.n_rows < 2:
         return pages.withColumn("cluster_no", F.lit(0))
-    vectoriser = _vectoriser(texts)
+    vectoriser = _vectoriser(texts, n_features, rare_share)
     # The seed picks the first centres by place, so a fixed layout makes the result repeatable.
     laid_out = texts.df.repartition(_task_count(texts), "terms")
     learner = KMeans(

@@ -16,10 +16,8 @@ from pitchdex.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Clues are hashed into as many features as there are examples to learn them from, within bounds
-# that keep the model small whatever the data.
-_LEAST_FEATURES = 1 << 13
-_MOST_FEATURES = 1 << 17
+# Clues are hashed into this many features, which keeps the model small whatever the data.
+N_FEATURES = 1 << 16
 # Every task of every step sends a whole gradient, so a task should have this many examples.
 _EXAMPLES_PER_TASK = 10_000
 
@@ -30,7 +28,11 @@ def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
 
 
 def train_classifier(
-    examples: DataFrame, class_sizes: Sequence[int], store: Store, **marks: Any
+    examples: DataFrame,
+    class_sizes: Sequence[int],
+    store: Store,
+    n_features: int = N_FEATURES,
+    **marks: Any,
 ) -> None:
     """Fit a logistic regression to (clues, label) rows and commit it.
 
@@ -40,7 +42,6 @@ def train_classifier(
     folder, n_examples = None, sum(class_sizes)
     if sum(size > 0 for size in class_sizes) > 1:
         folder = f"model/{uuid4().hex}"
-        n_features = min(max(1 << n_examples.bit_length(), _LEAST_FEATURES), _MOST_FEATURES)
         packed = examples.coalesce(n_examples // _EXAMPLES_PER_TASK + 1)
         learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-3)
         learner.fit(_hashed(packed, n_features)).save(f"{store.path}/{folder}")

@@ -7,6 +7,7 @@ regression of the grade on these signals, stored as a table with one row of weig
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,12 +19,12 @@ from pitchdex.index.documents import CONTENT, URL, document_fields
 from pitchdex.index.postings import TERM, Index, build_postings
 from pitchdex.learning.models import report
 from pitchdex.operators.joins import balanced_join
-from pitchdex.operators.ordering import with_preceding
+from pitchdex.operators.ordering import number_rows, with_preceding
 from pitchdex.parallel import together
 from pitchdex.search.evaluation import ideal_gains, judge
 from pitchdex.search.hits import top_hits
 from pitchdex.search.scoring import saturation, with_idf
-from pitchdex.sources.scratch import materialize
+from pitchdex.sources.scratch import materialize, measure
 from pitchdex.sources.store import Store
 from pitchdex.sources.tables import literal_table
 
@@ -31,8 +32,8 @@ PAIR = ["query_text", "doc_id"]
 URL_WORDS = "url words"
 SIGNALS = ("coverage", "bm25")
 
-# The model weighs the fields that match in the most training pairs.
-_MOST_FIELDS = 32
+# The exact solver takes 4,096 features. Beyond this many fields, some share their weights.
+N_SLOTS = 4096 // len(SIGNALS)
 
 
 def ranking_index(docs: DataFrame) -> Index:
@@ -63,27 +64,34 @@ def pair_signals(index: Index, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _examples(signals: DataFrame, pairs: DataFrame, n_slots: int) -> DataFrame:
+    """(grade, features) per pair, from signals with a `slot`: all slots for each signal in turn."""
+    sums = signals.groupBy(*PAIR, "slot").agg(F.array(*map(F.sum, SIGNALS)).alias("values"))
+    held = sums.groupBy(*PAIR).agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "values"))).alias("held")
+    )
+    dense = F.transform(
+        F.sequence(F.lit(0), F.lit(len(SIGNALS) * n_slots - 1)),
+        lambda at: F.zeroifnull(F.col("held")[at % n_slots][(at / n_slots).cast("int")]),
+    )
+    rows = pairs.join(held, PAIR, "left").select("grade", array_to_vector(dense).alias("dense"))
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(rows).drop("dense")
+
+
 def train(signals: DataFrame, pairs: DataFrame, store: Store) -> None:
-    """Fit the weights to graded pairs, and commit them as the table `weights`."""
-    matched = signals.join(pairs, PAIR, "left_semi").groupBy("field").count()
-    fields = [row.field for row in matched.orderBy(F.desc("count"), "field").take(_MOST_FIELDS)]
-    coefficients = []
-    if fields:
-        features = [
-            F.sum(F.when(F.col("field") == field, F.col(signal)).otherwise(0.0))
-            for field in fields
-            for signal in SIGNALS
-        ]
-        examples = (
-            pairs.join(signals, PAIR, "left")
-            .groupBy(*PAIR, "grade")
-            .agg(array_to_vector(F.array(*features)).alias("features"))
-        )
+    """Fit weights for every field that matches a graded pair, and commit them as `weights`."""
+    signals = signals.join(pairs, PAIR, "left_semi")
+    fields = number_rows(signals.select("field").distinct(), ["field"], "slot", start=0)
+    fields = measure(fields.withColumn("slot", (F.col("slot") % N_SLOTS).cast("int")))
+    n_slots, coefficients = min(fields.n_rows, N_SLOTS), []
+    if n_slots:
+        examples = materialize(_examples(balanced_join(signals, fields, "field"), pairs, n_slots))
         learner = LinearRegression(labelCol="grade", regParam=0.05, solver="normal")
-        coefficients = learner.fit(materialize(examples)).coefficients.toArray().tolist()
-    rows = zip(fields, coefficients[0::2], coefficients[1::2])
-    schema = "field string, coverage_weight double, bm25_weight double"
-    store.publish(weights=literal_table(store.spark, rows, schema))
+        coefficients = learner.fit(examples).coefficients.toArray().tolist()
+    rows = zip(range(n_slots), coefficients[:n_slots], coefficients[n_slots:])
+    schema = "slot int, coverage_weight double, bm25_weight double"
+    weights = F.broadcast(literal_table(store.spark, rows, schema))
+    store.publish(weights=fields.df.join(weights, "slot").drop("slot"))
 
 
 def score_pairs(signals: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from pitchdex.index.documents import as_documents
 from pitchdex.index.postings import temporary_index
-from pitchdex.learning import page_kinds
+from pitchdex.learning import page_kinds, ranking
 from pitchdex.learning.link_priority import ordered_pair_share
 from pitchdex.learning.related_terms import related_terms, search_widened
 from pitchdex.queries import learning
@@ -155,3 +155,33 @@ def test_widened_search_scores_own_and_related_terms(run, tables):
             (query, *hit) for hit in search.best(whole(tables).weighted("content", weights))
         ]
     assert_same_rows(run("search_related_terms"), expected)
+
+
+def test_related_terms_cover_the_vocabulary_and_agree_with_raters(spark, large):
+    def term(word):
+        return " ".join(it for _, it in text.analyse(word or ""))
+
+    alike = {frozenset((term(it.word_a), term(it.word_b))) for it in large.word_pairs}
+    rated = frozenset().union(*alike)
+    rows = rows_of(learning.learn_related_terms(spark, large.folder))
+    assert len({row[0] for row in rows}) >= 0.98 * len(whole(large).vocabulary("content"))
+    chance = len(alike) / (len(rated) * (len(rated) - 1) / 2)
+    assert mean({it, other} in alike for it, _, other, _ in rows if it in rated) >= 4 * chance
+
+
+def test_any_field_can_decide_a_ranking_and_test_grades_never_do(spark, store):
+    def scores(test_grades):
+        grades = [(f"q{n // 2}", n, 3 * (n % 2), False) for n in range(20)]
+        grades += [("q10", 20 + n, grade, True) for n, grade in enumerate(test_grades)]
+        schema = "query_text string, doc_id long, grade int, is_test boolean"
+        ranked = ranking.learn_ranking(index, literal_table(spark, grades, schema), store)
+        return dict(ranked.select("doc_id", "score").collect())
+
+    def fields(n):
+        names = [f"common{it}" for it in range(40)] + ["title"] * (n % 2)
+        return {name: [f"q{n // 2}"] for name in names}
+
+    docs = input_table(spark, "corpus_docs", [(n, None, "", fields(n)) for n in range(22)])
+    index = ranking.ranking_index(as_documents(docs))
+    learnt = scores([0, 3])
+    assert learnt[21] > learnt[20] + 2 and scores([3, 0]) == learnt
