@@ -31,7 +31,7 @@ def table_rows(markup: Column) -> Column:
     text = F.concat(F.lit("\n"), F.array_join(lines, "\n"))
     return F.transform(
         F.regexp_extract_all(text, F.lit(_TABLE_BODY), 1),
-        lambda body: F.array_remove(F.split(F.regexp_replace(body, _NO_CELLS, ""), _ROW_BORDER), ""),
+        lambda it: F.array_remove(F.split(F.regexp_replace(it, _NO_CELLS, ""), _ROW_BORDER), ""),
     )
 
 

@@ -152,7 +152,7 @@ class IndexStore:
         """Make the documents of `source` be `docs`, which have distinct URLs. Safe to repeat.
 
         Returns (url, action): `added`, `removed`, `replaced` or `kept`. Texts are compared by their
-        digests, and only those added or replaced are indexed. If nothing differs, there is no commit.
+        digests, and only those added or replaced are indexed. No change means no commit.
         """
         draft, digest = self.store.draft(), F.unhex(F.sha2("content", 256))
         stored = draft.read("docs") if draft.number else docs.limit(0)

@@ -43,7 +43,7 @@ def fact_columns(names: Iterable[str] = FOOTBALL_FACTS) -> list[Column]:
 
 
 def played_matches(wiki: DataFrame) -> DataFrame:
-    """(id, pos, year, rival, goals_for, goals_against) from the pages' tables, without a shuffle."""
+    """(id, pos, year, rival, goals_for, goals_against) from the pages' tables, row by row."""
     matches = F.posexplode(match_history(markup())).alias("pos", "match")
     with_tables = wiki.where(F.col(BODY).contains("{|"))
     return with_tables.select("id", matches).select("id", "pos", "match.*")

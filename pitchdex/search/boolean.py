@@ -2,7 +2,7 @@
 
 Besides the columns of a prepared clause, each row has query_id, parent_id (null at the top), occur
 (must, should or must_not) and boost. Trees are evaluated from the leaves up, with one aggregation
-per level for all searches together. Equal clauses are matched once, however many searches have them.
+per level for all searches together. Equal clauses are matched only once.
 """
 
 from __future__ import annotations

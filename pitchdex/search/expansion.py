@@ -79,8 +79,8 @@ def _term_tests(clauses: DataFrame) -> DataFrame:
 def fitting_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     """(clause_id, field, term) for wildcard, regex and range clauses.
 
-    A malformed expression fits nothing. A clause without a literal to anchor it has the empty anchor
-    and is tested against all terms of its field.
+    A malformed expression fits nothing. A clause without a literal to anchor it has the empty
+    anchor and is tested against all terms of its field.
     """
     tests = measure(
         _term_tests(clauses),
