@@ -17,7 +17,7 @@ from pitchdex.sources.store import Store
 log = logging.getLogger(__name__)
 
 # Clues are hashed into this many features, which keeps the model small whatever the data.
-N_FEATURES = 1 << 16
+N_FEATURES = 1 << 14
 # Every task of every step sends a whole gradient, so a task should have this many examples.
 _EXAMPLES_PER_TASK = 10_000
 
