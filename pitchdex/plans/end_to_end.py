@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +71,18 @@ def crawl_to_index(
     return index_corpus(pages, enriched.latest().read("enriched"), target, site)
 
 
+def _add_once(target: IndexStore, origins: Mapping[str, DataFrame]) -> Index:
+    """Add, in one commit, the documents of those folders that the index hasn't loaded yet."""
+    loaded = target.store.latest().marks.get("loaded", [])
+    named = {Location(target.store.spark, path).qualified: docs for path, docs in origins.items()}
+    new = {name: docs for name, docs in named.items() if name not in loaded}
+    if not new:
+        return target.open()
+    order = ["source", "url", prefix_snippet(F.col("content")), "doc_id"]
+    docs = reduce(DataFrame.unionByName, new.values())
+    return target.append_numbered(docs, order, loaded=[*loaded, *new])
+
+
 @temporary_tables()
 def update_index(
     target: IndexStore,
@@ -96,16 +111,10 @@ def update_index(
         if page_folder and not cleaned.exists():
             clean_page_files(page_folder, cleaned)
 
-    def add_once(origin: Store, docs: DataFrame) -> None:
-        name = Location(spark, origin.path).qualified
-        loaded = target.store.latest().marks.get("loaded", [])
-        if name not in loaded:
-            order = ["url", prefix_snippet(F.col("content")), "doc_id"]
-            target.append_numbered(docs, order, loaded=[*loaded, name])
-
     together(spark, process, clean)
+    origins = {}
     if page_folder:
-        add_once(cleaned, as_documents(cleaned.latest().read("clean_pages"), "page"))
+        origins[cleaned.path] = as_documents(cleaned.latest().read("clean_pages"), "page")
     if index_processed and processed.exists():
-        add_once(processed, wiki_documents(processed.latest().read("enriched"), site))
-    return target.open()
+        origins[processed.path] = wiki_documents(processed.latest().read("enriched"), site)
+    return _add_once(target, origins)
