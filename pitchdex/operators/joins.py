@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql.types import AtomicType
 
 from pitchdex.sources.scratch import Measured, materialize, measure
 
-_MOST_PUSHED_ROWS = 256
+_MOST_PUSHED_VALUES = 256
 # Shares are dealt to tasks by hash, so several small ones balance better than one large one.
 _SHARES_PER_TASK = 4
 
@@ -20,15 +22,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scan_filter(table: Measured, column: str) -> Column:
-    """A filter that lets a Parquet scan skip what can't join a table of a handful of rows.
+def measure_wanted(df: DataFrame, *columns: str) -> tuple[Measured, Column]:
+    """Measure a table, and make a filter that lets a Parquet scan skip what can't join it.
 
-    For a larger table it passes everything.
+    The filter lists the values of each of `columns` that has only a handful, however many rows
+    repeat them.
     """
-    if table.n_rows > _MOST_PUSHED_ROWS:
-        return F.lit(True)
-    values = {value for (value,) in table.df.select(column).dropna().collect()}
-    return F.col(column).isin(sorted(values))
+    summaries = {"n": F.approx_count_distinct, "min": F.min, "max": F.max}
+    table = measure(df, **{f"{by}_{it}": of(it) for it in columns for by, of in summaries.items()})
+    found = table.metrics
+    values = {it: [found[f"min_{it}"]] for it in columns if found[f"n_{it}"] <= _MOST_PUSHED_VALUES}
+    if varied := [it for it in values if found[f"min_{it}"] != found[f"max_{it}"]]:
+        rows = table.df.coalesce(1) if table.is_small else table.df
+        values.update(zip(varied, rows.agg(*map(F.collect_set, varied)).first()))
+    tests = (F.col(it).isin(sorted(listed)) for it, listed in values.items())
+    return table, reduce(and_, tests, F.lit(True))
 
 
 def balanced_join(
@@ -37,29 +45,29 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "inner",
     costly: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task gets a hot key to itself.
 
     `table`, the side expected to be smaller, is computed and measured first. Within the broadcast
     limit it is broadcast, and `rows` isn't shuffled at all. Beyond it, hot keys are salted. Finding
     them reads the keys of `rows` one more time, so rows whose keys are `costly` are written first.
+    That pass is saved if `counts`, a table of the keys and their numbers of rows, is at hand.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.df), keys, how)
-    return salted_join(materialize(rows) if costly else rows, table.df, keys, how)
+    return salted_join(materialize(rows) if costly else rows, table.df, keys, how, counts)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame | None:
+def _hot_keys(counts: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame | None:
     """The keys that are more than one share of the join's work, with the shares that they need.
 
     The number of shares depends only on the number of tasks, which bounds this table's size.
     """
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
-    n_left, n_right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    sides = counts.union(right.select(*keys, F.lit(0))).toDF(*keys, "_n_left")
+    n_left, n_right = F.sum("_n_left"), F.count_if(F.col("_n_left") == 0)
     pairs = n_left.cast("double") * (n_right if how in ("inner", "left") else 0)
     loads = measure(
         sides.groupBy(*keys).agg(
@@ -69,7 +77,7 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> D
         total=F.sum("_load"),
         greatest=F.max("_load"),
     )
-    n_shares = _SHARES_PER_TASK * shuffle_partitions(left.sparkSession)
+    n_shares = _SHARES_PER_TASK * shuffle_partitions(right.sparkSession)
     fair = max((loads.metrics["total"] or 0) / n_shares, 1)
     if (loads.metrics["greatest"] or 0) <= fair:
         return None
@@ -78,13 +86,15 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> D
     )
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that deals a hot key's larger side out to several tasks.
 
     Only that key's rows of the other side are copied to each of them. Other keys cost nothing
     extra, and the result is exactly that of the plain join.
     """
-    hot = _hot_keys(left, right, keys, how)
+    hot = _hot_keys(left.select(*keys, F.lit(1)) if counts is None else counts, right, keys, how)
     if hot is None:
         return left.join(right, keys, how)
 

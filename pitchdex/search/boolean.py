@@ -14,7 +14,7 @@ from pitchdex.index.postings import Index
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import first_per_key
 from pitchdex.parallel import together
-from pitchdex.search.clauses import clause_terms, match_clauses
+from pitchdex.search.clauses import clause_terms, match_clauses, measure_clauses
 from pitchdex.search.hits import HITS, top_hits
 from pitchdex.search.keywords import best_matches, direct_join_rows
 from pitchdex.sources.scratch import Measured, materialize, measure
@@ -91,14 +91,16 @@ def _led(matches: DataFrame, tree: DataFrame) -> DataFrame:
 
 def leaf_matches(index: Index, clauses: DataFrame) -> tuple[Measured, DataFrame]:
     """The searches' trees, and (key, doc_id, score) for the matches of their conditions."""
-    tree = measure(_placed(clauses), deepest=F.coalesce(F.max("depth"), F.lit(0)))
-    uses = tree.df.groupBy(F.col("key").alias("clause_id"), *_CONDITION).count()
-    leaves, most_uses = together(
-        clauses.sparkSession,
-        lambda: measure(match_clauses(index, uses.drop("count")).toDF("key", "doc_id", "score")),
-        lambda: uses.agg(F.max("count")).first()[0] or 0,
+    spark, deepest = clauses.sparkSession, F.coalesce(F.max("depth"), F.lit(0))
+    uses = clauses.groupBy(_match_key().alias("clause_id"), *_CONDITION).count()
+    tree, conditions, _ = together(
+        spark,
+        lambda: measure(_placed(clauses), deepest=deepest),
+        lambda: measure_clauses(uses, most_uses=F.coalesce(F.max("count"), F.lit(0))),
+        index.ready,
     )
-    if leaves.n_rows * most_uses <= direct_join_rows(clauses.sparkSession):
+    leaves = measure(match_clauses(index, conditions).toDF("key", "doc_id", "score"))
+    if leaves.n_rows * conditions.metrics["most_uses"] <= direct_join_rows(spark):
         return tree, leaves.df
     own_key = {"key": _group_key("clause_id")}
     led = materialize(_led(leaves.df, tree.df).withColumns(own_key).drop("clause_id"))

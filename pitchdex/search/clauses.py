@@ -7,7 +7,7 @@ takes such a table after `prepared`, and returns (clause_id, doc_id, score) for
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +16,22 @@ from pyspark.sql import functions as F
 from pitchdex.functions.analysis import invert
 from pitchdex.index.documents import CONTENT
 from pitchdex.index.postings import TERM, Index, field_slots
-from pitchdex.operators.joins import balanced_join, scan_filter, shuffle_partitions
+from pitchdex.operators.joins import balanced_join, measure_wanted, shuffle_partitions
 from pitchdex.parallel import together
 from pitchdex.search.expansion import fitting_terms, fuzzy_terms
 from pitchdex.search.hits import HITS, counted_hits
 from pitchdex.search.phrases import match_phrases
-from pitchdex.search.scoring import score_all
+from pitchdex.search.scoring import narrowed, score_all, with_postings
 from pitchdex.sources.scratch import Measured, measure
 
-PATTERN_KINDS = ("wildcard", "regex", "range")
+# Kinds of clauses that are matched in the same way.
+_FAMILIES = {
+    "terms": ["terms"],
+    "fuzzy": ["fuzzy"],
+    "patterns": ["wildcard", "regex", "range"],
+    "phrases": ["phrase", "near"],
+    "all": ["all"],
+}
 
 
 def prepared(clauses: DataFrame) -> DataFrame:
@@ -58,19 +65,13 @@ def match_terms(index: Index, clauses: DataFrame) -> DataFrame:
     return score_all(index, clause_terms(clauses), ["clause_id"])
 
 
-def match_fuzzy(index: Index, clauses: DataFrame) -> DataFrame:
-    """Documents with a term close to the argument, scored by BM25 weighted by closeness."""
-    return score_all(index, fuzzy_terms(index.term_stats, clauses), ["clause_id"])
-
-
-def _holding(index: Index, terms: Measured) -> DataFrame:
-    held = index.postings.where(scan_filter(terms, "term")).select(*TERM, "doc_id")
-    return _constant_score(balanced_join(held, terms, TERM)).distinct()
+def _holding(index: Index, terms: Measured, is_wanted: Column) -> DataFrame:
+    return _constant_score(with_postings(narrowed(index, is_wanted), terms)).distinct()
 
 
 def match_patterns(index: Index, clauses: DataFrame) -> DataFrame:
     """Documents with a term that fits a wildcard, regex or range. All score 1."""
-    return _holding(index, measure(fitting_terms(index.term_stats, clauses)))
+    return _holding(index, *measure_wanted(fitting_terms(index.term_stats, clauses), *TERM))
 
 
 def match_all(index: Index, clauses: DataFrame) -> DataFrame:
@@ -81,34 +82,51 @@ def match_all(index: Index, clauses: DataFrame) -> DataFrame:
     return _constant_score(balanced_join(docs, clauses.select("clause_id", shards), "shard"))
 
 
-_MATCHERS = {
-    ("terms",): match_terms,
-    ("phrase", "near"): match_phrases,
-    ("fuzzy",): match_fuzzy,
-    PATTERN_KINDS: match_patterns,
-    ("all",): match_all,
-}
+def _match_expanded(index: Index, families: Mapping[str, DataFrame]) -> DataFrame:
+    """Clauses that stand for sets of terms, in one pass over the postings.
+
+    A fuzzy clause's terms weigh by their closeness. A pattern's have no weight, and it scores 1.
+    """
+    expansions = {
+        "terms": clause_terms,
+        "fuzzy": partial(fuzzy_terms, index.term_stats),
+        "patterns": partial(fitting_terms, index.term_stats),
+    }
+    expanded = together(
+        index.docs.sparkSession, *(partial(expansions[name], it) for name, it in families.items())
+    )
+    terms = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), expanded)
+    if "weight" not in terms.columns:
+        return _holding(index, *measure_wanted(terms, *TERM))
+    return score_all(index, terms, ["clause_id"]).fillna(1.0, "score")
 
 
-def _of_kinds(kinds: tuple[str, ...]) -> Column:
-    return F.col("kind").isin(*kinds)
+def measure_clauses(clauses: DataFrame, **metrics: Column) -> Measured:
+    """Make a clause table ready for `match_clauses`."""
+    counts = {name: F.count_if(F.col("kind").isin(kinds)) for name, kinds in _FAMILIES.items()}
+    return measure(clauses, **counts, **metrics)
 
 
-def match_clauses(index: Index, clauses: DataFrame) -> DataFrame:
+def match_clauses(index: Index, clauses: Measured) -> DataFrame:
     """The matches of clauses of any mix of kinds. Unknown kinds match nothing."""
-    counts = {kinds[0]: F.count_if(_of_kinds(kinds)) for kinds in _MATCHERS}
-    table, _ = together(clauses.sparkSession, lambda: measure(clauses, **counts), index.ready)
-    needed = [kinds for kinds in _MATCHERS if table.metrics[kinds[0]]] or [("all",)]
-    matches = together(
-        clauses.sparkSession,
-        *(partial(_MATCHERS[kinds], index, table.df.where(_of_kinds(kinds))) for kinds in needed),
-    )
-    return reduce(DataFrame.unionByName, matches)
+    rows = {name: clauses.df.where(F.col("kind").isin(kinds)) for name, kinds in _FAMILIES.items()}
+    present = {name: it for name, it in rows.items() if clauses.metrics[name]}
+    matchers = [
+        partial(match, index, present.pop(name))
+        for name, match in (("phrases", match_phrases), ("all", match_all))
+        if name in present
+    ]
+    if present:
+        matchers.append(partial(_match_expanded, index, present))
+    if not matchers:
+        return match_all(index, rows["all"])
+    return reduce(DataFrame.unionByName, together(index.docs.sparkSession, *matchers))
 
 
 def search_clauses(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
     """(clause_id, rank, doc_id, score, n_hits), running each clause alone."""
-    return counted_hits(match_clauses(index, clauses), "clause_id", k)
+    table, _ = together(clauses.sparkSession, lambda: measure_clauses(clauses), index.ready)
+    return counted_hits(match_clauses(index, table), "clause_id", k)
 
 
 def search_ranges(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
@@ -127,6 +145,7 @@ def search_ranges(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
 
 def search_patterns(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
     """`search_clauses` for wildcards, regexes and ranges, with the number of terms that fit."""
-    terms = measure(fitting_terms(index.term_stats, clauses))
+    terms, is_wanted = measure_wanted(fitting_terms(index.term_stats, clauses), *TERM)
     n_terms = terms.df.groupBy("clause_id").agg(F.count("*").alias("n_terms"))
-    return counted_hits(_holding(index, terms), "clause_id", k).join(n_terms, "clause_id")
+    hits = counted_hits(_holding(index, terms, is_wanted), "clause_id", k)
+    return hits.join(n_terms, "clause_id")

@@ -9,23 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchdex.functions.text import or_empty
 from pitchdex.index.documents import URL
 from pitchdex.index.postings import TERM
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.ordering import top_k
+from pitchdex.search.anchors import term_anchors, with_anchors
 from pitchdex.search.patterns import matches_whole, wildcard_as_regex
 from pitchdex.sources.scratch import measure
 
 DEFAULT_EDITS = 2
 FUZZY_EXPANSIONS = 50
 
-# A literal start or end is cut to one of these lengths, so a term offers only a few join keys.
-_ANCHOR_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64]
-# A wildcard without either is anchored by three letters from its middle. This stands for that.
-_INSIDE = 1000
-_TRIGRAM = r"(?s)(?=(...))"
-
 _VARIANT_LENGTH = 8
 _VARIANT_EDITS = 2
 # A term has up to 37 variants, so comparing it with fewer words than that directly is cheaper.
@@ -37,43 +31,22 @@ def as_indexed(column: str) -> Column:
     return F.when(F.col("field") == URL, F.col(column)).otherwise(F.lower(column))
 
 
-def _edge(text: Column, length: Column) -> Column:
-    """The first `length` characters, or for a negative length the last ones."""
-    return F.when(length >= 0, F.left(text, length)).otherwise(F.right(text, -length))
-
-
-def _anchors(term: Column, length: Column) -> Column:
-    trigrams = F.array_distinct(F.regexp_extract_all(term, F.lit(_TRIGRAM), 1))
-    return F.when(length == _INSIDE, trigrams).otherwise(F.array(_edge(term, length)))
-
-
-def _term_tests(clauses: DataFrame) -> DataFrame:
-    """Each clause's test, and the `anchor` that all terms which pass it have."""
+def term_candidates(vocabulary: DataFrame, clauses: DataFrame) -> tuple[DataFrame, bool]:
+    """Each clause with the terms that share an anchor with it, and whether any has a `pattern`."""
     kind, text = F.col("kind"), F.col("lower")
     pattern = F.when(kind == "wildcard", wildcard_as_regex(text)).when(kind == "regex", text)
-    both_bounds = F.concat(text, F.lit("\n"), "upper")
-    start = (
-        F.when(kind == "wildcard", F.regexp_extract(text, r"\A[^*?]*", 0))
-        .when(kind == "range", F.regexp_extract(both_bounds, r"\A(.*).*\n\1.*\z", 1))
-        .when(~text.contains("|"), F.regexp_extract(text, r"\A(?:[\p{L}\p{N}_:/](?![*?{]))*+", 0))
-    )
-    end = F.when(kind == "wildcard", F.regexp_extract(text, r"[^*?]*+\z", 0))
     bounds = {"lower": as_indexed("argument"), "upper": as_indexed("upper_bound")}
-    tests = clauses.withColumns(bounds).withColumns(
-        {"pattern": pattern, "start": or_empty(start), "end": or_empty(end)}
-    )
-
-    from_start = F.length("start") >= F.length("end")
-    literal = F.when(from_start, F.col("start")).otherwise(F.col("end"))
-    length = F.array_max(F.filter(F.lit(_ANCHOR_LENGTHS), lambda n: n <= F.length(literal)))
-    middle = F.when(kind == "wildcard", F.regexp_extract(text, "[^*?]{3}", 0))
-    by_middle = (literal == "") & (middle != "")
-    length = F.when(by_middle, _INSIDE).when(from_start, length).otherwise(-length)
-    return (
-        tests.withColumn("length", length)
-        .withColumn("anchor", F.when(by_middle, middle).otherwise(_edge(literal, F.col("length"))))
-        .drop("argument", "upper_bound", "start", "end")
+    anchored = with_anchors(clauses.withColumns(bounds).drop("argument", "upper_bound"))
+    tests = measure(
+        anchored.withColumn("pattern", pattern),
+        places=F.collect_set("place").cast("string"),
+        n_patterns=F.count("pattern"),
     )
+    places = F.from_json(F.lit(tests.metrics["places"]), "array<int>")
+    offered = vocabulary.select(*TERM, F.explode(places).alias("place"))
+    offered = offered.withColumn("anchor", F.explode(term_anchors(F.col("term"), F.col("place"))))
+    pairs = balanced_join(offered, tests, ["field", "place", "anchor"])
+    return pairs, tests.metrics["n_patterns"] > 0
 
 
 def fitting_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
@@ -82,21 +55,13 @@ def fitting_terms(vocabulary: DataFrame, clauses: DataFrame) -> DataFrame:
     A malformed expression fits nothing. A clause without a literal to anchor it has the empty
     anchor and is tested against all terms of its field.
     """
-    tests = measure(
-        _term_tests(clauses),
-        lengths=F.collect_set("length").cast("string"),
-        n_patterns=F.count("pattern"),
-    )
-    lengths = F.from_json(F.lit(tests.metrics["lengths"]), "array<int>")
-    offered = vocabulary.select(*TERM, F.explode(lengths).alias("length"))
-    offered = offered.withColumn("anchor", F.explode(_anchors(F.col("term"), F.col("length"))))
-    pairs = balanced_join(offered, tests, ["field", "length", "anchor"])
+    pairs, has_patterns = term_candidates(vocabulary, clauses)
     in_range = """
         coalesce(term > lower OR with_lower AND term = lower, true)
         AND coalesce(term < upper OR with_upper AND term = upper, true)
     """
     is_range = F.col("kind") == "range"
-    fits = matches_whole(F.col("term"), F.col("pattern")) if tests.metrics["n_patterns"] else False
+    fits = matches_whole(F.col("term"), F.col("pattern")) if has_patterns else False
     fitting = pairs.where(~is_range | F.expr(in_range)).where(is_range | fits)
     return fitting.select("clause_id", *TERM)
 

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.functions.text import prefix_snippet
-from pitchdex.operators.joins import balanced_join, scan_filter
+from pitchdex.operators.joins import balanced_join, measure_wanted
 from pitchdex.operators.ordering import top_k
-from pitchdex.sources.scratch import measure
 
 HITS = 5
 
@@ -41,8 +40,7 @@ def counted_hits(matches: DataFrame, key: str, k: int = HITS) -> DataFrame:
 
 def fetch_hits(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the url, source and snippet of each hit. Texts are read only now, after ranking."""
-    found, snippet = measure(hits), prefix_snippet(F.col("content"))
-    stored = docs.where(scan_filter(found, "doc_id")).select(
-        "doc_id", "url", "source", snippet.alias("snippet")
-    )
+    found, is_wanted = measure_wanted(hits, "doc_id")
+    snippet = prefix_snippet(F.col("content")).alias("snippet")
+    stored = docs.where(is_wanted).select("doc_id", "url", "source", snippet)
     return balanced_join(stored, found, "doc_id").select(*hits.columns, "url", "source", "snippet")

@@ -55,12 +55,12 @@ def best_matches(
     index: Index, query_terms: DataFrame, keys: Sequence[str], k: int = HITS
 ) -> DataFrame:
     """(keys, doc_id, score, rank): the exact best `k` for query terms of non-negative weight."""
-    known, postings = look_up(index, query_terms)
+    known, part = look_up(index, query_terms)
     direct = measure_terms(known)
-    is_large = direct.metrics["n_pairs"] > direct_join_rows(postings.sparkSession)
-    matches = tail_matches(postings, direct, keys, k) if is_large else None
+    is_large = direct.metrics["n_pairs"] > direct_join_rows(known.sparkSession)
+    matches = tail_matches(part, direct, keys, k) if is_large else None
     if matches is None:
-        matches = sum_scores(joined_postings(postings, direct), keys)
+        matches = sum_scores(joined_postings(part, direct), keys)
     return top_hits(matches, keys, k)
 
 

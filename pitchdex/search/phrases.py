@@ -74,16 +74,30 @@ def _sloppy_frequency(words: Column, held: Column, slop: Column) -> Column:
     return let(F.sort_array(F.flatten(F.transform(held, occurrences))), total)
 
 
+def _exact_frequency(words: Column, held: Column) -> Column:
+    """The number of places at which, by the positions of all its words, the phrase starts."""
+
+    def starts(word: Column) -> Column:
+        own = F.get(F.filter(held, lambda it: it.term == word.term), 0)
+        return F.transform(own.positions, lambda pos: pos - word.offset)
+
+    def agree(so_far: Column, word: Column) -> Column:
+        return F.array_intersect(so_far, starts(word))
+
+    return F.size(F.aggregate(F.slice(words, 2, F.size(words)), starts(words[0]), agree))
+
+
 def phrase_terms(clauses: DataFrame) -> DataFrame:
     """Query terms for phrase and near clauses, the first term leading.
 
-    A term's `offsets` count from the clause's first word. Every row also holds its clause's `slop`
-    and, if that is positive, all its `words` as an array of (term, offset).
+    Every row holds its clause's `slop`. The first term's row also holds all the clause's `words`,
+    as an array of (term, offset), the offsets counting from the first.
     """
     slots = field_slots(F.col("field"), F.col("argument"))
     slop = F.when(F.col("kind") == "near", F.greatest("distance", F.lit(0))).otherwise(0)
     analysed = clauses.withColumn("slots", slots).withColumn("words", placed_terms(F.col("slots")))
     first = F.col("words")[0]
+    leads = F.col("term") == first.term
 
     def from_first(word: Column) -> Column:
         return F.struct(word.term.alias("term"), (word.pos - first.pos).alias("offset"))
@@ -92,57 +106,38 @@ def phrase_terms(clauses: DataFrame) -> DataFrame:
         "clause_id",
         *TERM,
         F.size("positions").alias("weight"),
-        F.transform("positions", lambda pos: pos - first.pos).alias("offsets"),
-        (F.col("term") == first.term).alias("leads"),
+        leads.alias("leads"),
         slop.alias("slop"),
-        F.when(slop > 0, F.transform("words", from_first)).alias("words"),
-        F.size("words").alias("n_words"),
+        F.when(leads, F.transform("words", from_first)).alias("words"),
     )
 
 
-def measure_phrases(terms: DataFrame) -> Measured:
-    """Make `phrase_terms` ready for `phrase_frequencies`."""
-    return measure(terms, least_slop=F.min("slop"), most_slop=F.max("slop"))
-
-
-def _count_exact(postings: DataFrame, terms: Measured) -> DataFrame:
-    """Each occurrence of a word votes for the place at which the phrase would have to start."""
-    exact = terms.narrow(lambda rows: rows.where("slop = 0"))
-    votes = (
-        led_postings(postings, exact, ["clause_id"])
-        .withColumn("offset", F.explode("offsets"))
-        .withColumn("pos", F.explode("positions"))
-        .groupBy(*_MATCH, "n_words", F.col("pos") - F.col("offset"))
-        .count()
-    )
-    occurrences = votes.where(F.col("count") == F.col("n_words"))
-    return occurrences.groupBy(*_MATCH).agg(F.count("*").cast("double").alias("tf"))
-
+def phrase_frequencies(index: Index, terms: Measured, *keep: str) -> DataFrame:
+    """(clause_id, doc_id, dl, tf) wherever a clause occurs, and the columns of its terms to `keep`.
 
-def _count_sloppy(postings: DataFrame, terms: Measured) -> DataFrame:
-    """The positions of a clause's terms in one document are brought into one row."""
-    sloppy = terms.narrow(lambda rows: rows.where("slop > 0"))
-    held = led_postings(postings, sloppy, ["clause_id"]).groupBy(*_MATCH).agg(
+    The positions of a clause's terms in one document are brought into one row, so exact and sloppy
+    phrases share one pass over the postings.
+    """
+    held = led_postings(index, terms, ["clause_id"]).groupBy(*_MATCH).agg(
         F.collect_list(F.struct("term", "positions")).alias("held"), F.sum("weight").alias("n_held")
     )
-    phrases = sloppy.narrow(lambda rows: rows.where("leads"))
-    complete = balanced_join(held, phrases, "clause_id", costly=True).where("n_held = n_words")
-    tf = _sloppy_frequency(F.col("words"), F.col("held"), F.col("slop"))
-    return complete.select(*_MATCH, F.explode(F.array_remove(F.array(tf), 0.0)).alias("tf"))
+    words, postings, slop = map(F.col, ("words", "held", "slop"))
+    phrases = terms.narrow(lambda rows: rows.where(words.isNotNull()))
+    complete = balanced_join(held, phrases, "clause_id", costly=True).where("n_held = size(words)")
+    tf = _exact_frequency(words, postings).cast("double")
+    if terms.metrics["most_slop"]:
+        tf = F.when(slop > 0, _sloppy_frequency(words, postings, slop)).otherwise(tf)
+    return complete.select(*_MATCH, F.explode(F.array_remove(F.array(tf), 0.0)).alias("tf"), *keep)
 
 
-def phrase_frequencies(postings: DataFrame, terms: Measured) -> DataFrame:
-    """(clause_id, doc_id, dl, tf) for every document in which a clause occurs."""
-    if not terms.metrics["most_slop"]:
-        return _count_exact(postings, terms)
-    if terms.metrics["least_slop"]:
-        return _count_sloppy(postings, terms)
-    return _count_exact(postings, terms).unionByName(_count_sloppy(postings, terms))
+def measure_phrases(terms: DataFrame) -> Measured:
+    """Make `phrase_terms` ready for `phrase_frequencies`."""
+    return measure(terms, most_slop=F.max("slop"))
 
 
 def match_phrases(index: Index, clauses: DataFrame) -> DataFrame:
     """(clause_id, doc_id, score) for phrase and near clauses: BM25 with the phrase as one term."""
-    terms, postings = look_up(index, phrase_terms(clauses))
+    terms, part = look_up(index, phrase_terms(clauses))
     clause = Window.partitionBy("clause_id")
     led_by_rarest = terms.withColumns(
         {
@@ -150,7 +145,5 @@ def match_phrases(index: Index, clauses: DataFrame) -> DataFrame:
             "leads": F.row_number().over(clause.orderBy("df", "term")) == 1,
         }
     )
-    known = measure_phrases(led_by_rarest)
-    phrases = known.narrow(lambda rows: rows.where("leads"))
-    found = balanced_join(phrase_frequencies(postings, known), phrases, "clause_id", costly=True)
+    found = phrase_frequencies(part, measure_phrases(led_by_rarest), "idf", "avgdl", "k1", "b")
     return found.select("clause_id", "doc_id", (F.col("idf") * saturation()).alias("score"))

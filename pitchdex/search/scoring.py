@@ -7,12 +7,13 @@ also set the BM25 parameters per row, as k1 and b.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchdex.index.postings import TERM, Index
-from pitchdex.operators.joins import balanced_join, scan_filter
+from pitchdex.operators.joins import balanced_join, measure_wanted
 from pitchdex.parallel import together
 from pitchdex.sources.scratch import Measured, measure
 
@@ -46,12 +47,20 @@ def with_idf(index: Index, terms: DataFrame) -> DataFrame:
     return with_field_statistics(index, terms).withColumn("idf", idf())
 
 
-def look_up(index: Index, query_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The query terms that the index has, with their statistics, and the postings to search."""
-    wanted, _ = together(query_terms.sparkSession, lambda: measure(query_terms), index.ready)
-    is_wanted = scan_filter(wanted, "term")
-    known = with_idf(index, balanced_join(index.term_stats.where(is_wanted), wanted, TERM))
-    return known.drop("total_tf", "n_docs", "sum_dl"), index.postings.where(is_wanted)
+def narrowed(index: Index, is_wanted: Column) -> Index:
+    """The part of an index whose fields and terms pass a filter."""
+    postings, term_stats = index.postings.where(is_wanted), index.term_stats.where(is_wanted)
+    return replace(index, postings=postings, term_stats=term_stats)
+
+
+def look_up(index: Index, query_terms: DataFrame) -> tuple[DataFrame, Index]:
+    """The query terms that the index has, with their statistics, and the part of it to search."""
+    (wanted, is_wanted), _ = together(
+        query_terms.sparkSession, lambda: measure_wanted(query_terms, *TERM), index.ready
+    )
+    part = narrowed(index, is_wanted)
+    known = with_idf(index, balanced_join(part.term_stats, wanted, TERM))
+    return known.drop("total_tf", "n_docs", "sum_dl"), part
 
 
 def measure_terms(terms: DataFrame) -> Measured:
@@ -59,35 +68,42 @@ def measure_terms(terms: DataFrame) -> Measured:
     return measure(terms, n_pairs=F.coalesce(F.sum(F.col("df").cast("double")), F.lit(0.0)))
 
 
-def _postings_of(postings: DataFrame, terms: Measured) -> DataFrame:
+def with_postings(index: Index, terms: DataFrame | Measured, how: str = "inner") -> DataFrame:
+    """Join the postings with a table of terms. The statistics tell which terms are hot."""
+    counts = index.term_stats.select(*TERM, "df")
+    return balanced_join(index.postings, terms, TERM, how, counts=counts)
+
+
+def _postings_of(index: Index, terms: Measured) -> DataFrame:
     vocabulary = terms.narrow(lambda rows: rows.select(*TERM).distinct())
-    return balanced_join(postings, terms if terms.is_small else vocabulary, TERM, "left_semi")
+    return with_postings(index, terms if terms.is_small else vocabulary, "left_semi")
 
 
-def joined_postings(postings: DataFrame, terms: Measured) -> DataFrame:
+def joined_postings(index: Index, terms: Measured) -> DataFrame:
     """Join `measure_terms` with all their postings.
 
     The join is far larger than its inputs when many queries share terms. So if the terms can be
     broadcast, their postings are first partitioned by document, into as many tasks as the join's
     size calls for. Each task then sums and ranks on its own, and the join is never shuffled.
     """
-    if terms.is_small:
-        n_cores = postings.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(n_cores, int(terms.metrics["n_pairs"] / _PAIRS_PER_TASK))
-        postings = _postings_of(postings, terms).repartition(min(n_tasks, _MOST_TASKS), "doc_id")
+    if not terms.is_small:
+        return with_postings(index, terms)
+    n_cores = terms.df.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, int(terms.metrics["n_pairs"] / _PAIRS_PER_TASK))
+    postings = _postings_of(index, terms).repartition(min(n_tasks, _MOST_TASKS), "doc_id")
     return balanced_join(postings, terms, TERM)
 
 
-def led_postings(postings: DataFrame, terms: Measured, keys: Sequence[str]) -> DataFrame:
+def led_postings(index: Index, terms: Measured, keys: Sequence[str]) -> DataFrame:
     """Join query terms with postings, but only in documents holding a term marked `leads`.
 
     With a query's rare terms leading, its frequent terms are probed in those few documents instead
     of being read in full for every query.
     """
     leading = terms.narrow(lambda rows: rows.where("leads").select(*keys, *TERM))
-    found = balanced_join(postings.select(*TERM, "doc_id"), leading, TERM)
-    probes = balanced_join(found.select(*keys, "doc_id").distinct(), terms, keys, costly=True)
-    return probes.join(_postings_of(postings, terms), ["doc_id", *TERM])
+    found = with_postings(index, leading).select(*keys, "doc_id").distinct()
+    probes = balanced_join(found, terms, keys, costly=True)
+    return probes.join(_postings_of(index, terms), ["doc_id", *TERM])
 
 
 def sum_scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,10 +114,10 @@ def sum_scores(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_all(index: Index, query_terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys, doc_id, score) for every document that holds any term of a query."""
-    terms, postings = look_up(index, query_terms)
-    return sum_scores(joined_postings(postings, measure_terms(terms)), keys)
+    terms, part = look_up(index, query_terms)
+    return sum_scores(joined_postings(part, measure_terms(terms)), keys)
 
 
 def weighted_postings(index: Index) -> DataFrame:
     """All postings, each with its term's statistics."""
-    return with_idf(index, balanced_join(index.postings, index.term_stats, TERM))
+    return with_idf(index, with_postings(index, index.term_stats))

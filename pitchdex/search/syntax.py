@@ -234,29 +234,31 @@ class Syntax:
     item: str
     interpret: Callable[[DataFrame], DataFrame]
 
-    def clauses(self, requests: DataFrame) -> DataFrame:
-        """A clause table for `rank_searches`, with each distinct `query_text` as a query_id.
+    def read(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each distinct `query_text` with a number, `query_id`, and the clauses of these searches.
 
-        The rows of a text that breaks the syntax have `readable` false.
+        The clauses of a text that breaks the syntax have `readable` false.
         """
         text, item = F.col("query_text"), rf"\G{_GAP}(?:{self.item})"
         found = F.regexp_extract_all(text, F.lit(item), 0)
         rest = F.substr(text, F.length(F.array_join("items", "")) + 1)
         readable = (F.size("items") > 0) & rest.rlike(rf"\A{_GAP}\z")
         texts = requests.select(text).dropna().distinct().withColumn("items", found)
-        items = texts.select(text.alias("query_id"), readable.alias("readable"), "items").select(
-            "query_id", "readable", F.explode_outer("items").alias("item")
+        items = texts.withColumn("readable", readable).select(
+            text, "readable", F.posexplode_outer("items").alias("at", "item")
         )
         parts = {
             name: F.regexp_extract("item", item, number)
             for number, name in enumerate(re.findall(r"\(\?<(\w+)>", item), start=1)
         }
-        # A text's items stay together in one task, so their ids rise in reading order.
-        items = materialize(
-            items.withColumns({"clause_id": F.monotonically_increasing_id(), **parts})
-        )
-        boost = F.col("boost").try_cast("double")
-        return self.interpret(items).select(*_CLAUSE_COLUMNS, boost.alias("boost"), "readable")
+        # A text's items stay together in one task, so their ids count up from that of the first.
+        at = F.coalesce("at", F.lit(0))
+        names = {"clause_id": F.monotonically_increasing_id(), "query_text": F.when(at == 0, text)}
+        items = materialize(items.withColumns({**names, **parts}))
+        items = items.withColumn("query_id", F.col("clause_id") - at)
+        boost = F.col("boost").try_cast("double").alias("boost")
+        clauses = self.interpret(items.drop(text)).select(*_CLAUSE_COLUMNS, boost, "readable")
+        return items.select("query_id", text).dropna(), clauses
 
 
 SHORT_SYNTAX = Syntax(_SHORT_ITEM, _short_clauses)
@@ -274,10 +276,10 @@ def search_typed(
 
     A text that can't be read gets a single row of rank 0.
     """
-    clauses = syntax.clauses(requests)
+    texts, clauses = syntax.read(requests)
     readable = F.col("readable")
     hits = rank_searches(index, clauses.where(readable), k)
     hits = fetch_hits(hits, index.docs) if fetch else hits
     refused = clauses.where(~readable).select("query_id", F.lit(0).alias("rank")).distinct()
     answers = hits.unionByName(refused, allowMissingColumns=True)
-    return answers.withColumnRenamed("query_id", "query_text")
+    return texts.join(answers, "query_id").drop("query_id")

@@ -55,7 +55,8 @@ class PhraseAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         postings = build_postings(self._watched(document_fields(batch), "field"))
-        found = phrase_frequencies(materialize(self._watched(postings, *TERM)), self.terms)
+        watched = Index.over(batch, materialize(self._watched(postings, *TERM)))
+        found = phrase_frequencies(watched, self.terms)
         alerts = found.join(batch.select("doc_id", "url", "added_at"), "doc_id").select(
             "clause_id", "doc_id", "url", "added_at", F.col("tf").cast("int").alias("n_occurrences")
         )

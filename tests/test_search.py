@@ -1,6 +1,8 @@
 """Searching a stored index: scores worked out by hand, the full syntax, and the plans for scale."""
 
 import random
+import re
+from itertools import product
 
 import pytest
 
@@ -9,7 +11,7 @@ from pitchdex.index.postings import temporary_index
 from pitchdex.index.store import IndexStore
 from pitchdex.search.boolean import leaf_matches, match_searches
 from pitchdex.search.clauses import match_terms, prepared
-from pitchdex.search.expansion import close_terms, fitting_terms
+from pitchdex.search.expansion import close_terms, fitting_terms, term_candidates
 from pitchdex.search.keywords import rank_requests, search
 from pitchdex.search.syntax import SHORT_SYNTAX, search_typed
 from pitchdex.sources.tables import literal_table
@@ -121,6 +123,15 @@ def test_few_terms_are_pushed_into_the_scan(spark, index):
     assert "positions" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("word, pushed", [("teams", "In(term, [cup,team])"), ("n{}", "")])
+def test_a_large_batch_pushes_its_field_and_its_terms_if_they_are_few(spark, index, word, pushed):
+    rows = [(n, n, None, "should", "terms", None, f"cups {word.format(n)}") for n in range(600)]
+    clauses = prepared(input_table(spark, "query_clauses", rows))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(match_terms(index, clauses))
+    assert "EqualTo(field,content)" in plan and pushed in plan
+
+
 def test_only_the_texts_of_hits_are_read(spark, index):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert "In(doc_id, [1,2])" in executed_plan(search(index, "cup"))
@@ -173,10 +184,34 @@ def test_no_pattern_hangs_or_kills_a_task(spark):
     assert lengths == [(0, 2000), (0, 100_000), (2, 2000), (4, 1)]
 
 
+def test_anchors_lose_no_term_and_spare_most_comparisons(spark):
+    terms = ["".join(it) for n in range(1, 5) for it in product("abcdé𝐜", repeat=n)] + ["|", "a|"]
+    anchored = ["ab.*|cd", "(ab|c)d*", "a(b|cd)?", ".*bc|.*𝐜", ".+abc.*", "(?:é|a(b|c))+d", "a[|b]"]
+    loose = ["(a|b)*c", "(a|)b.", "a|.", "(a|b)c|d.*", r"\||a", "[]|a]b?", r".\x61", r"ab\Q\E*"]
+    chance = random.Random(5)
+    pieces = ["a", "b", "cd", "|", "(a|bc)", "(b|(c|d)a)?", ".*", "[a|]", "é+", "b{0,2}", "(d)"]
+    drawn = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(300)]
+    patterns = [*anchored, *loose, *drawn]
+    ranges = [("ad", "bb"), ("é", None), (None, "ac"), ("c", "a"), ("", "a")]
+    rows = [(n, n, None, "must", "regex", "url", it) for n, it in enumerate(patterns)]
+    rows += [(~n, n, None, "must", "range", "url", *it) for n, it in enumerate(ranges)]
+    clauses = prepared(input_table(spark, "query_clauses", rows))
+    vocabulary = literal_table(spark, product(["url"], terms), "field string, term string")
+
+    fits = [re.compile(it.replace(r"\Q\E", "")).fullmatch for it in patterns]
+    expected = [(n, term) for n, test in enumerate(fits) for term in terms if test(term)]
+    for n, (lower, upper) in enumerate(ranges):
+        expected += [(~n, it) for it in terms if (lower or it) <= it <= (upper or it)]
+    found = fitting_terms(vocabulary, clauses).select("clause_id", "term")
+    assert sorted(rows_of(found)) == sorted(expected)
+    compared = dict(rows_of(term_candidates(vocabulary, clauses)[0].groupBy("clause_id").count()))
+    assert all(compared[n] < 0.4 * len(terms) for n in range(-len(ranges), len(anchored)))
+
+
 def test_a_rare_must_clause_spares_scoring_a_frequent_one_per_search(spark):
     rows = [(n, None, f"cup rare{n}") for n in range(1000)]
     index = temporary_index(as_documents(input_table(spark, "corpus_docs", rows)))
     texts = literal_table(spark, [(f"+rare{n} +cup",) for n in range(1000)], "query_text string")
     with settings(spark, {"spark.pitchdex.directJoinRows": "100000"}):
-        tree, matches = leaf_matches(index, SHORT_SYNTAX.clauses(texts))
+        tree, matches = leaf_matches(index, SHORT_SYNTAX.read(texts)[1])
     assert matches.join(tree.df, "key").count() == 2000

@@ -35,6 +35,12 @@ def test_hot_key_is_split_on_whichever_side_has_it(spark, as_if_huge, skewed):
     assert largest_share(balanced_join(table, skewed, "key")) < 0.3
 
 
+def test_known_counts_find_the_hot_key_without_reading_the_rows(spark, as_if_huge, skewed):
+    table, counts = spark.range(101).toDF("key"), skewed.groupBy("key").count()
+    assert largest_share(balanced_join(skewed, table, "key", counts=counts)) < 0.3
+    balanced_join(skewed.where("assert_true(id < 0) IS NULL"), table, "key", counts=counts)
+
+
 def test_small_table_is_broadcast(spark, skewed):
     plan = executed_plan(balanced_join(skewed, spark.range(5).toDF("key"), "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
