@@ -3,6 +3,9 @@
 Items and documents are cut into windows of words, each hashed twice: as written, and as a template
 with typed slots. Equal hashes are joined. Windows that lie at the same shift between an item and a
 document form an alignment, which counts only if it fills the slots consistently.
+
+A stock phrase may stand in thousands of items and in millions of documents. If it is too short to
+be a leak by itself, it is looked up only for pairs that share some other window, which loses none.
 """
 
 from __future__ import annotations
@@ -11,17 +14,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchdex.llm import arrays
 from pitchdex.llm.results import ROW_KEY, computed, keyed_texts, with_findings
 from pitchdex.llm.templates import CONTENT, NUMBER, Tokens, tokenize
 from pitchdex.operators.joins import balanced_join
-from pitchdex.sources.scratch import Measured, measure
+from pitchdex.sources.scratch import Measured, materialize, measure
 
 # The benchmark's hashes are marked in a bitmap of 2^26 bits, 8 MiB whatever its size.
 _FILTER_SHIFT = 64 - 26
+# A window is a stock phrase if the benchmark has it more often. Results don't depend on this.
+_STOCK_COUNT = 8
+_ITEM = ("item_id", "item_hash")
 _LEAKS = """array<struct<item_id: long, n_words: int, coverage: double, n_changed: int,
     first_word: long>>"""
 
@@ -77,6 +83,20 @@ def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame
     return items.mapInArrow(windows, schema).withColumnsRenamed(renamed).distinct()
 
 
+def _with_leads(windows: DataFrame, min_words: int) -> DataFrame:
+    """Add `leads`: false for an item's stock phrases, unless they alone cover enough of it."""
+    stock = windows.groupBy("key").count().where(F.col("count") > _STOCK_COUNT)
+    is_stock, at, item = F.isnotnull("count"), F.col("item_at"), Window.partitionBy(*_ITEM)
+    earlier = item.orderBy(at, "key").rowsBetween(Window.unboundedPreceding, -1)
+    n_added = F.least(F.size("item_words"), at - F.max(F.when(is_stock, at)).over(earlier))
+    suffice = F.sum("n_added").over(item) >= F.least("length", F.lit(min_words))
+    return (
+        balanced_join(windows, stock, "key", "left")
+        .withColumn("n_added", F.when(is_stock, n_added))
+        .select(*windows.columns, (~is_stock | suffice).alias("leads"))
+    )
+
+
 def _bitmap(windows: DataFrame) -> np.ndarray:
     """One bit for the leading bits of each window's key."""
     bits = windows.select(F.shiftrightunsigned("key", _FILTER_SHIFT).alias("bit"))
@@ -111,9 +131,30 @@ def _suspect_windows(docs: DataFrame, bitmap: np.ndarray, widths: Sequence[int])
     return texts.mapInArrow(windows, schema)
 
 
+def matching_windows(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_words: int, shortest_item: int
+) -> DataFrame:
+    """The equal windows of documents and items, for all pairs that could share `min_words`."""
+    windows = materialize(_item_windows(benchmark, window, min(shortest_item, window)))
+    items = measure(
+        _with_leads(windows, min_words),
+        widths=F.collect_set(F.size("item_words")),
+        n_stock=F.count_if(~F.col("leads")),
+    )
+    suspects = _suspect_windows(docs, _bitmap(items.df), list(items.metrics["widths"]))
+    if not items.metrics["n_stock"]:
+        return balanced_join(suspects, items, "key", costly=True)
+    # Inside a struct, a null id equals itself.
+    suspects = materialize(suspects).withColumn("doc", F.struct(*ROW_KEY))
+    led = balanced_join(suspects, items.narrow(lambda rows: rows.where("leads")), "key")
+    pairs, stock = led.select("doc", "item_hash"), items.narrow(lambda it: it.where("NOT leads"))
+    probes = balanced_join(pairs.distinct(), stock, "item_hash", costly=True)
+    return led.unionByName(balanced_join(suspects, probes, ["doc", "key"]))
+
+
 def _leaks(matches: DataFrame, min_words: int, tolerance: float) -> DataFrame:
     """From matching windows to (doc_id, text_hash, leaks)."""
-    pair = (*ROW_KEY, "item_id", "item_hash", "length")
+    pair = (*ROW_KEY, *_ITEM, "length")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     aligned = """transform(words, (word, i) ->
         named_struct('at', item_at + i, 'old', item_words[i], 'new', word))"""
@@ -157,10 +198,8 @@ def _found_leaks(
     tolerance: float = 0.2,
 ) -> Measured:
     def leaks() -> DataFrame:
-        items = _item_windows(benchmark, window, min(shortest_item, window))
-        items = measure(items, widths=F.collect_set(F.size("item_words")))
-        suspects = _suspect_windows(docs, _bitmap(items.df), list(items.metrics["widths"]))
-        return _leaks(balanced_join(suspects, items, "key", costly=True), min_words, tolerance)
+        matches = matching_windows(docs, benchmark, window, min_words, shortest_item)
+        return _leaks(matches, min_words, tolerance)
 
     return computed(docs.sparkSession, leaks)
 
