@@ -2,10 +2,17 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of input tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py DATA OUT
+
+keeps every stage's result under OUT, and goes on after the last finished stage when run again.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +23,9 @@ from pitchdex.llm.mixing import mix_sources
 from pitchdex.llm.queries import corpus_table
 from pitchdex.llm.results import computed
 from pitchdex.llm.suffix_dedup import remove_repeated_passages
+from pitchdex.session import build_session
+from pitchdex.sources.scratch import temporary_tables
+from pitchdex.sources.store import Store
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +85,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             finished.release()
         docs = table.df
     return docs
+
+
+def stage_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The documents that a stage of `run_stored` kept."""
+    return Store(spark, f"{folder}/{name}").latest().read("documents")
+
+
+def run_stored(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, committing each stage to a store of its name under `folder`.
+
+    A stage that is already there is skipped, so a job that was stopped goes on where it left off.
+    Take a new folder for new input.
+    """
+    docs = corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        store = Store(spark, f"{folder}/{name}")
+        if not store.exists():
+            with temporary_tables():
+                store.publish(documents=stage(spark, docs, sf_dir))
+        docs = stage_result(spark, folder, name)
+    return docs
+
+
+def stage_sizes(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """(step, stage, n_docs, n_bytes): the input as step 0, then what each stored stage kept."""
+    tables = {"input": corpus_table(spark, sf_dir, "documents")}
+    tables |= {name: stage_result(spark, folder, name) for name, _ in STAGES}
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("text")))
+    sizes = (
+        docs.agg(F.lit(step), F.lit(name), F.count("*"), n_bytes)
+        for step, (name, docs) in enumerate(tables.items())
+    )
+    return reduce(DataFrame.union, sizes).toDF("step", "stage", "n_docs", "n_bytes").orderBy("step")
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder for the result of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run_stored(spark, options.data, options.out)
+    stage_sizes(spark, options.data, options.out).show()
+
+
+if __name__ == "__main__":
+    main()
