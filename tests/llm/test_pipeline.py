@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from pitchdex.sources.scratch import materialize
+from tests.helpers import rows_of
 from tests.llm import corpora
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -55,3 +56,22 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, folder):
 
 def test_empty_tables_give_an_empty_mixture(spark, folder):
     assert corpus_pipeline.run(spark, folder(corpora.documents(spark, [], SCHEMA), [])).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(1, "some words", "en", "web", 10), (2, "123", None, "web", 3)]
+    data_dir, out = folder(corpora.documents(spark, rows, SCHEMA), []), str(tmp_path / "out")
+    first, second = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[3]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_stored(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), second])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([data_dir, out])
+    assert second[0] in capsys.readouterr().out
+    assert rows_of(corpus_pipeline.run_stored(spark, data_dir, out)) == rows[:1]
+    sizes = [(0, "input", 2, 13), (1, first[0], 1, 10), (2, second[0], 1, 10)]
+    assert rows_of(corpus_pipeline.stage_sizes(spark, data_dir, out)) == sizes
