@@ -34,23 +34,27 @@ def _match_key() -> Column:
 
 
 def _placed(clauses: DataFrame) -> DataFrame:
-    """The clauses that hang from their search's top, with `depth` and their group's `n_must`."""
+    """The clauses that hang from their search's top, with `depth` and their group's `n_must`.
+
+    `path` lists the groups around a clause, from the top, which is null, down to its own.
+    """
     search = Window.partitionBy("query_id")
     group = F.when(F.col("kind") == "group", F.struct("clause_id", "parent_id"))
     parents = F.col("parents")
 
-    def climb(at: Column, _: Column) -> Column:
-        higher = F.struct(parents[at.parent_id].alias("parent_id"), (at.depth + 1).alias("depth"))
-        return F.when(F.map_contains_key(parents, at.parent_id), higher).otherwise(at)
+    def climb(path: Column, _: Column) -> Column:
+        longer = F.concat(F.array(parents[path[0]]), path)
+        return F.when(F.map_contains_key(parents, path[0]), longer).otherwise(path)
 
     # No way up is longer than the number of groups. A cycle or a missing parent never ends in null.
-    top = F.aggregate(F.map_keys(parents), F.struct("parent_id", F.lit(0).alias("depth")), climb)
+    path = F.aggregate(F.map_keys(parents), F.array("parent_id"), climb)
+    depth = (F.size("path") - 1).alias("depth")
     n_must = F.count_if(F.col("occur") == "must").over(Window.partitionBy("query_id", "parent_id"))
     return (
         clauses.withColumn("parents", F.map_from_entries(F.collect_list(group).over(search)))
-        .withColumns({"top": top, "n_must": n_must})
-        .where(F.col("top.parent_id").isNull())
-        .select(*clauses.columns, "top.depth", "n_must", _match_key().alias("key"))
+        .withColumns({"path": path, "n_must": n_must})
+        .where(F.col("path")[0].isNull())
+        .select(*clauses.columns, "path", depth, "n_must", _match_key().alias("key"))
     )
 
 
@@ -74,14 +78,19 @@ def _match_groups(matches: DataFrame, tree: Measured, depth: int) -> DataFrame:
 def _led(matches: DataFrame, tree: DataFrame) -> DataFrame:
     """(clause_id, doc_id, score) from shared matches, without those that can't count.
 
-    A search with `must` conditions at its top can only find documents of the rarest of them. Its
-    other conditions are looked up in just those, so `+rare +cup` doesn't cost all of `cup`.
+    A group can only match documents of its `must` conditions. So each condition is looked up in
+    just those of the rarest `must` in any group around it, and neither `+rare +cup` nor
+    `final OR rare AND cup` costs all of `cup`.
     """
     leaves = tree.where(F.col("kind") != "group")
-    musts = leaves.where("depth = 0 AND occur = 'must'").select("query_id", "key")
+    # Inside a struct, the top's null id equals itself.
+    group, rarest = F.struct("query_id", "parent_id").alias("group"), ["count", "key"]
+    musts = leaves.where("occur = 'must'").select(group, "key")
     sized = balanced_join(musts, matches.groupBy("key").count(), "key", "left")
-    leads = first_per_key(sized, ["query_id"], ["count", "key"]).selectExpr("query_id", "key lead")
-    leaves = materialize(leaves.join(leads, "query_id", "left").select("clause_id", "key", "lead"))
+    around = leaves.withColumn("parent_id", F.explode("path")).select("clause_id", group)
+    offers = around.join(first_per_key(sized, ["group"], rarest), "group")
+    leads = first_per_key(offers, ["clause_id"], rarest).selectExpr("clause_id", "key AS lead")
+    leaves = materialize(leaves.join(leads, "clause_id", "left").select("clause_id", "key", "lead"))
     candidates = matches.selectExpr("key AS lead", "doc_id")
     probes = balanced_join(candidates, leaves.where(F.isnotnull("lead")), "lead")
     unled = balanced_join(matches, leaves.where(F.isnull("lead")), "key")
