@@ -1,7 +1,7 @@
 """Anchors: the join keys on which wildcards, regexes and ranges meet the terms that they may fit.
 
 An anchor is a piece of a term, and its `place` says which: so many characters from the start, or if
-negative from the end, or one of the two places below. Every term that fits a clause has exactly one
+negative from the end, or one of the places below. Every term that fits a clause has exactly one
 of the clause's anchors. At place 0 that is the empty text, which all terms have.
 """
 
@@ -14,16 +14,17 @@ from pitchdex.functions.binding import let, with_computed
 
 # A literal start or end is cut to one of these lengths, so a term offers only a few join keys.
 _LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64]
-# Any three characters in a row, for a pattern without a literal start or end.
-_INSIDE = 1000
+# Plus n: any n characters in a row, for a pattern without a literal start or end.
+_INSIDE, _INSIDE_LENGTHS = 1000, (3, 2, 1)
 # The first byte, for a range whose bounds start differently. It takes all bytes between theirs.
-_FIRST_BYTE = 1001
+_FIRST_BYTE = 2000
 
 _LITERAL = r"[\p{L}\p{N}_:/]"
 _NOT_OPTIONAL = r"(?!\+?[*?{])"
 _ATOM = r"\\.|\[\^?+\]?+(?:\\.|\[:\^?\w++:\]|[^\]\\])*+\]|[^\\()\[|]"
 _BRANCH = rf"(?:{_ATOM}|\((?:{_ATOM}|\||\((?:{_ATOM}|\|)*+\))*+\))*+"
 _LEADING_GROUP = rf"\A\((?:\?:)?+({_BRANCH}(?:\|{_BRANCH})*+)\){_NOT_OPTIONAL}{_BRANCH}\z"
+_LEADING_CLASS = rf"\A\[({_LITERAL}++)\]{_NOT_OPTIONAL}{_BRANCH}\z"
 # Flags and quoting change what the characters after them mean.
 _MODES = r"\(\?(?!:)|\\Q"
 
@@ -38,9 +39,11 @@ def _first_byte(text: Column) -> Column:
 
 def term_anchors(term: Column, place: Column) -> Column:
     """The anchors that a term has at one place."""
-    trigrams = F.array_distinct(F.regexp_extract_all(term, F.lit("(?s)(?=(...))"), 1))
-    one = F.when(place == _FIRST_BYTE, _first_byte(term).cast("string"))
-    return F.when(place == _INSIDE, trigrams).otherwise(F.array(one.otherwise(_edge(term, place))))
+    anchors = F.when(place == _FIRST_BYTE, F.array(_first_byte(term).cast("string")))
+    for n in _INSIDE_LENGTHS:
+        pieces = F.regexp_extract_all(term, F.lit(f"(?s)(?=(.{{{n}}}))"), 1)
+        anchors = anchors.when(place == _INSIDE + n, F.array_distinct(pieces))
+    return anchors.otherwise(F.array(_edge(term, place)))
 
 
 def _of_branches(regex: Column, literal: str) -> Column:
@@ -68,13 +71,15 @@ def _literals(kind: Column, text: Column, upper: Column) -> Column:
     of_wildcard = fields(
         F.array(found(r"\A([^*?]*+)")),
         F.array(found(r"(?<![^*?])([^*?]*+)\z")),
-        found("([^*?]{3})"),
+        F.coalesce(*(F.nullif(found(f"([^*?]{{{n}}})"), empty) for n in _INSIDE_LENGTHS), empty),
     )
-    beginning = F.regexp_replace(text, _LEADING_GROUP, "$1")
+    # A leading class such as `[abc]` starts a term as `a|b|c` would.
+    of_class = F.array_join(F.regexp_extract_all(found(_LEADING_CLASS), F.lit("."), 0), "|")
+    beginning = F.coalesce(F.nullif(of_class, empty), F.regexp_replace(text, _LEADING_GROUP, "$1"))
     of_regex = fields(
         _of_branches(beginning, rf"\A((?:{_LITERAL}{_NOT_OPTIONAL})*+)"),
         F.when(~text.contains("\\"), _of_branches(text, rf"(?<!{_LITERAL})({_LITERAL}*+)\z")),
-        found(rf"\A\.[*+]({_LITERAL}{{3}}){_NOT_OPTIONAL}[^|]*+\z"),
+        found(rf"\A(?:\.[*+?]?+)++({_LITERAL}{{1,3}}){_NOT_OPTIONAL}[^|]*+\z"),
     )
     shared_start = found(r"\A(.*).*\n\1.*\z", F.concat(text, F.lit("\n"), upper))
     return (
@@ -98,7 +103,7 @@ def with_anchors(clauses: DataFrame) -> DataFrame:
     best_place = (
         F.when(from_end > from_start, -from_end)
         .when(from_start > 0, from_start)
-        .when(middle != "", _INSIDE)
+        .when(middle != "", _INSIDE + F.length(middle))
         .when((kind == "range") & F.coalesce(lower, upper).isNotNull(), _FIRST_BYTE)
         .otherwise(0)
     )
@@ -106,8 +111,8 @@ def with_anchors(clauses: DataFrame) -> DataFrame:
     highest = F.greatest(F.coalesce(_first_byte(upper), F.lit(255)), lowest)
     edges = F.transform(F.when(place < 0, ends).otherwise(starts), lambda it: _edge(it, place))
     anchors = (
-        F.when(place == _INSIDE, F.array(middle))
-        .when(place == _FIRST_BYTE, F.sequence(lowest, highest).cast("array<string>"))
+        F.when(place == _FIRST_BYTE, F.sequence(lowest, highest).cast("array<string>"))
+        .when(place > _INSIDE, F.array(middle))
         .otherwise(F.array_distinct(edges))
     )
     return (
