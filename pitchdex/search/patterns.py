@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Escapes and classes are matched too, so that braces in them aren't taken for a count.
+_COUNT = re.compile(r"(?s)\\.|\[\^?+\]?+(?:\\.|[^\]\\])*+\]|(\{[0-9]++(?:,[0-9]*+)?\})")
+
 
 def wildcard_as_regex(wildcard: Column) -> Column:
     """The expression for a pattern in which `*` is any text and `?` any one character."""
@@ -25,22 +28,41 @@ def matches_whole(term: Column, pattern: Column) -> Column:
     """Whether a pattern matches all of a term; never, if it is null or malformed.
 
     A pattern is compiled once for each batch of rows. Lookaround and back references count as
-    malformed. Only counted repetitions too large for RE2 go to Python's engine instead.
+    malformed. Counts too large for RE2 are lowered to one more than the term's length, which
+    changes no result. Only where they are still too large does Python's engine take over.
     """
 
-    def matching(terms: pa.Array, pattern: str) -> np.ndarray | list[bool] | bool:
+    def linear(terms: pa.Array, pattern: str) -> np.ndarray | None:
+        """None if the pattern is too large."""
         try:
             # On its own, too, or else a pattern such as `a)(b` would pass inside the group.
             pc.match_substring_regex(terms[:1], pattern)
             found = pc.match_substring_regex(terms, rf"(?s)\A(?:{pattern})\z")
             return found.to_numpy(zero_copy_only=False)
         except pa.ArrowInvalid as refusal:
-            if not re.search("repetition size|too large", str(refusal)):
-                return False
+            too_large = re.search("repetition size|too large", str(refusal))
+            return None if too_large else np.zeros(len(terms), bool)
+
+    def lowered(pattern: str, most: int) -> str:
+        def lower(number: re.Match) -> str:
+            return str(min(int(number[0]), most))
+
+        return _COUNT.sub(lambda it: re.sub(r"\d+", lower, it[1]) if it[1] else it[0], pattern)
+
+    def matching(terms: pa.Array, pattern: str) -> np.ndarray:
+        if (fits := linear(terms, pattern)) is not None:
+            return fits
+        fits, lengths = np.zeros(len(terms), bool), pc.utf8_length(terms).to_numpy()
         try:
-            return [bool(re.fullmatch(pattern, it, re.DOTALL)) for it in terms.to_pylist()]
+            backtrack = re.compile(pattern, re.DOTALL).fullmatch
         except (re.error, OverflowError):
-            return False
+            return fits
+        for length in np.unique(lengths).tolist():
+            alike = terms.filter(lengths == length)
+            if (found := linear(alike, lowered(pattern, length + 1))) is None:
+                found = [bool(backtrack(it)) for it in alike.to_pylist()]
+            fits[lengths == length] = found
+        return fits
 
     @F.arrow_udf("boolean")
     def test(terms: pa.Array, patterns: pa.Array) -> pa.Array:
