@@ -101,17 +101,21 @@ class IndexStore:
         return read_index(draft.commit(**marks))
 
     @temporary_tables()
-    def append_numbered(self, docs: DataFrame, order: Columns = (), **marks: Any) -> Index:
+    def append_numbered(
+        self, docs: DataFrame, order: Columns = (), gapless: bool = True, **marks: Any
+    ) -> Index:
         """Add documents under new ids, higher than all in the index.
 
-        Equal scores rank by id, so an `order` makes both ids and rankings the same in every run.
-        Without one, the documents aren't sorted, and their ids have gaps.
+        Equal scores rank by id, so an `order` makes rankings the same in every run. If the ids are
+        also `gapless` they are the same too, at the cost of writing the documents once more.
+        Without an order, the documents aren't sorted, and their ids always have gaps.
         """
         start = self._next_id()
-        if order:
+        if order and gapless:
             numbered = number_rows(docs, order, "new_id", start)
         else:
-            numbered = docs.withColumn("new_id", F.monotonically_increasing_id() + start)
+            placed = docs.repartitionByRange(*order).sortWithinPartitions(*order) if order else docs
+            numbered = placed.withColumn("new_id", F.monotonically_increasing_id() + start)
         return self.append(numbered.withColumn("doc_id", F.col("new_id")).drop("new_id"), **marks)
 
     @temporary_tables()

@@ -80,7 +80,7 @@ def _add_once(target: IndexStore, origins: Mapping[str, DataFrame]) -> Index:
         return target.open()
     order = ["source", "url", prefix_snippet(F.col("content")), "doc_id"]
     docs = reduce(DataFrame.unionByName, new.values())
-    return target.append_numbered(docs, order, loaded=[*loaded, *new])
+    return target.append_numbered(docs, order, gapless=False, loaded=[*loaded, *new])
 
 
 @temporary_tables()
