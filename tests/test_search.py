@@ -13,7 +13,7 @@ from pitchdex.search.boolean import leaf_matches, match_searches
 from pitchdex.search.clauses import match_terms, prepared
 from pitchdex.search.expansion import close_terms, fitting_terms, term_candidates
 from pitchdex.search.keywords import rank_requests, search
-from pitchdex.search.syntax import SHORT_SYNTAX, search_typed
+from pitchdex.search.syntax import FULL_SYNTAX, SHORT_SYNTAX, search_typed
 from pitchdex.sources.tables import literal_table
 from tests.brute.corpus import Corpus
 from tests.brute.search import best
@@ -29,7 +29,7 @@ DOCS = [
 ]
 
 # The documents that each text matches, or None if it can't be read.
-FULL_SYNTAX = {
+MATCHED_DOCS = {
     "cup team": "123",
     "cup AND final": "1",
     "cup && !final": "2",
@@ -93,7 +93,7 @@ def test_bm25_scores(index):
 
 
 def test_full_syntax(spark, index):
-    rows = search_typed(index, requests(spark, [*FULL_SYNTAX, '("world cup"^2)^1.5'])).collect()
+    rows = search_typed(index, requests(spark, [*MATCHED_DOCS, '("world cup"^2)^1.5'])).collect()
     answers = grouped(rows, lambda row: row.query_text)
 
     def matched(text):
@@ -101,7 +101,7 @@ def test_full_syntax(spark, index):
         refused = [hit.rank for hit in hits] == [0]
         return None if refused else "".join(sorted(str(hit.doc_id) for hit in hits))
 
-    assert {text: matched(text) for text in FULL_SYNTAX} == FULL_SYNTAX
+    assert {text: matched(text) for text in MATCHED_DOCS} == MATCHED_DOCS
     assert answers['"world cup"'][0].score == pytest.approx(0.659469, abs=1e-6)
     assert answers['("world cup"^2)^1.5'][0].score == pytest.approx(3 * 0.659469, abs=1e-5)
 
@@ -184,12 +184,26 @@ def test_no_pattern_hangs_or_kills_a_task(spark):
     assert lengths == [(0, 2000), (0, 100_000), (2, 2000), (4, 1)]
 
 
+def test_huge_counts_need_no_backtracking_on_shorter_terms(spark):
+    terms = ["a" * 80, "a" * 80 + "b", "a{5000}", "5", "c"]
+    vocabulary = literal_table(spark, product(["url"], terms), "field string, term string")
+    patterns = ["(a*a*){5000}b", "a{81,5000}", r"a{1,5000}\{5000}", "[{5000}]{1,5000}"]
+    patterns += ["(c?){5000,2000}", "((c?){900}){900}", "(a|aa){40,5000}"]
+    rows = [(n, n, None, "must", "regex", "url", it) for n, it in enumerate(patterns)]
+    found = fitting_terms(vocabulary, prepared(input_table(spark, "query_clauses", rows)))
+    expected = [(0, terms[1]), (2, "a{5000}"), (3, "5"), (5, "c"), (6, terms[0])]
+    assert sorted(rows_of(found.select("clause_id", "term"))) == expected
+
+
 def test_anchors_lose_no_term_and_spare_most_comparisons(spark):
     terms = ["".join(it) for n in range(1, 5) for it in product("abcdé𝐜", repeat=n)] + ["|", "a|"]
     anchored = ["ab.*|cd", "(ab|c)d*", "a(b|cd)?", ".*bc|.*𝐜", ".+abc.*", "(?:é|a(b|c))+d", "a[|b]"]
+    anchored += [".*ab.*", ".?.+𝐜é+.", "[a𝐜].*", "[bb]+(c|d)"]
     loose = ["(a|b)*c", "(a|)b.", "a|.", "(a|b)c|d.*", r"\||a", "[]|a]b?", r".\x61", r"ab\Q\E*"]
+    loose += [".*a.*", ".*ab?.", ".*a{0,2}.", "[ab]*c.", "[ab]c.|d.", "[^a].", "[a-c]."]
     chance = random.Random(5)
     pieces = ["a", "b", "cd", "|", "(a|bc)", "(b|(c|d)a)?", ".*", "[a|]", "é+", "b{0,2}", "(d)"]
+    pieces += ["[ab]", "[cd]?", ".", ".?"]
     drawn = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(300)]
     patterns = [*anchored, *loose, *drawn]
     ranges = [("ad", "bb"), ("é", None), (None, "ac"), ("c", "a"), ("", "a")]
@@ -208,6 +222,38 @@ def test_anchors_lose_no_term_and_spare_most_comparisons(spark):
     assert all(compared[n] < 0.4 * len(terms) for n in range(-len(ranges), len(anchored)))
 
 
+def test_short_literals_inside_a_wildcard_anchor_it(spark):
+    terms = ["".join(it) for n in range(1, 5) for it in product("abcdé𝐜", repeat=n)]
+    anchors = {"*a*": "a", "*𝐜é*": "𝐜é", "?b*cd?": "cd", "*a?bcd*": "bcd", "?*?": ""}
+    rows = [(n, n, None, "must", "wildcard", "url", it) for n, it in enumerate(anchors)]
+    clauses = prepared(input_table(spark, "query_clauses", rows))
+    vocabulary = literal_table(spark, product(["url"], terms), "field string, term string")
+    compared = rows_of(term_candidates(vocabulary, clauses)[0].select("clause_id", "term"))
+    expected = [(n, term) for n, it in enumerate(anchors.values()) for term in terms if it in term]
+    assert sorted(compared) == sorted(expected)
+
+
+def test_ids_with_gaps_keep_the_order_and_follow_earlier_ones(spark, tmp_path, as_if_huge):
+    urls, target = [f"http://b/{n:03}" for n in range(200)], IndexStore(spark, tmp_path)
+    target.append(documents(spark, DOCS[:1]))
+    docs = documents(spark, [(0, url, "cup") for url in urls[::-1] * 2]).repartition(5)
+    stored = target.append_numbered(docs, ["url"], gapless=False).docs
+    found = dict(rows_of(stored.select("doc_id", "url")))
+    assert [found[it] for it in sorted(found)] == [DOCS[0][1], *sorted(urls * 2)]
+
+
+def test_a_rare_must_clause_leads_within_any_group(spark):
+    rows = [(n, None, f"cup rare{n} {'odd' * (n % 2)}") for n in range(200)]
+    index = temporary_index(documents(spark, rows))
+    texts = [f"rare{n + 1} OR (rare{n} AND (cup AND NOT odd))" for n in range(200)]
+    clauses = FULL_SYNTAX.read(requests(spark, texts))[1]
+    expected = rows_of(match_searches(index, clauses))
+    with settings(spark, {"spark.pitchdex.directJoinRows": "0"}):
+        tree, matches = leaf_matches(index, clauses)
+        assert_same_rows(rows_of(match_searches(index, clauses)), expected)
+    assert len(expected) == 299 and matches.join(tree.df, "key").count() == 699
+
+
 def test_a_rare_must_clause_spares_scoring_a_frequent_one_per_search(spark):
     rows = [(n, None, f"cup rare{n}") for n in range(1000)]
     index = temporary_index(as_documents(input_table(spark, "corpus_docs", rows)))
