@@ -19,9 +19,14 @@ _NO_WORD = r"[^\p{L}\p{M}\p{N}]"
 
 
 def normalised(unit: Column) -> Column:
-    """A unit's words in lower case, with single spaces and without punctuation."""
+    """A unit's words in lower case, with single spaces and without punctuation.
+
+    A unit without words, such as a row of dashes, keeps its marks. Only a blank one becomes empty.
+    """
     # A lone space is already right; not matching it saves one replacement per word.
-    return F.trim(F.regexp_replace(F.lower(unit), f"{_NO_WORD}(?:{_NO_WORD}++|(?<! ))", " "))
+    words = F.trim(F.regexp_replace(F.lower(unit), f"{_NO_WORD}(?:{_NO_WORD}++|(?<! ))", " "))
+    marks = F.trim(F.regexp_replace(unit, r"(?U)\s++", " "))
+    return F.when(unit.rlike(rf"\A{_NO_WORD}*+\z"), marks).otherwise(words)
 
 
 def _occurrences(docs: DataFrame, unit: str, min_chars: int, rank: Column) -> DataFrame:
@@ -49,13 +54,13 @@ def _occurrences(docs: DataFrame, unit: str, min_chars: int, rank: Column) -> Da
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 30, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_chars: int = 1, rank: Column | None = None
 ) -> DataFrame:
     """Keep the earliest occurrence of each line or paragraph, and cut the others from `text`.
 
-    Units are equal if they are `normalised` alike. Those of under `min_chars` normalised characters
-    always stay, since headings and short sentences recur by chance. Earliest means the lowest
-    `rank`, if one is given, then the lowest `doc_id`, then the first in the text; nulls come last.
+    Units are equal if they are `normalised` alike. All but blank ones count, unless `min_chars` is
+    raised to spare those of fewer normalised characters. Earliest means the lowest `rank`, if one
+    is given, then the lowest `doc_id`, then the first in the text; nulls come last.
 
     Adds `removed`, the cut units with their line breaks as byte offsets into the original text, and
     `n_removed`. Every row is returned. Null and empty texts stay as they are, and long ones are

@@ -64,7 +64,7 @@ def repeated_lines(rows, min_chars):
     for doc_id, text in sorted(rows):
         kept, removed, start = [], [], 0
         for line in re.split(r"(?<=\n)", text or ""):
-            words = " ".join(re.findall(r"[^\W_]+", line.lower()))
+            words = " ".join(re.findall(r"[^\W_]+", line.lower()) or line.split())
             end = start + len(line.encode())
             if len(words) >= min_chars and words in seen:
                 removed.append({"start": start, "end": end})

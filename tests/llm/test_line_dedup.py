@@ -22,7 +22,15 @@ def test_equals_brute_force_with_a_hot_line_and_a_very_long_text(spark, as_if_hu
         for text in corpora.overlapping_texts(1)
     ]
     rows = list(enumerate([*texts, "\n".join([NOTICE, "short", "", "é" * 40] * 10_000)]))
-    assert_same_rows(cut(corpora.documents(spark, rows)), list(brute.repeated_lines(rows, 30)))
+    docs = corpora.documents(spark, rows)
+    assert_same_rows(cut(docs), list(brute.repeated_lines(rows, 1)))
+    assert_same_rows(cut(docs, min_chars=30), list(brute.repeated_lines(rows, 30)))
+
+
+def test_repeats_go_however_short_and_only_blank_lines_stay(spark):
+    rows = [(1, "Read more\nx\n\n* * *\n \n"), (2, "READ MORE!\n\nx\n*  * *\r\n---\n \nNew")]
+    found = sorted(row[:2] for row in cut(corpora.documents(spark, rows)))
+    assert found == [rows[0], (2, "\n---\n \nNew")]
 
 
 def test_rank_comes_before_id_and_nulls_come_last(spark):
@@ -56,5 +64,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_equals_brute_force(spark, data_dir, stored):
     found = queries.repeated_lines(spark, data_dir).select("doc_id", "text", "removed")
-    expected = brute.repeated_lines(stored("documents", "doc_id", "text"), 30)
+    expected = brute.repeated_lines(stored("documents", "doc_id", "text"), 1)
     assert_same_rows(rows_of(found), list(expected))
