@@ -2,7 +2,8 @@
 
 Items and documents are cut into windows of words, each hashed twice: as written, and as a template
 with typed slots. Equal hashes are joined. Windows that lie at the same shift between an item and a
-document form an alignment, which counts only if it fills the slots consistently.
+document form an alignment. Its windows that are equal as written always count; the words that its
+templates add count only if it fills the slots consistently.
 
 A stock phrase may stand in thousands of items and in millions of documents. If it is too short to
 be a leak by itself, it is looked up only for pairs that share some other window, which loses none.
@@ -158,11 +159,16 @@ def _leaks(matches: DataFrame, min_words: int, tolerance: float) -> DataFrame:
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     aligned = """transform(words, (word, i) ->
         named_struct('at', item_at + i, 'old', item_words[i], 'new', word))"""
+    is_verbatim = (F.col("words") == F.col("item_words")).alias("is_verbatim")
+    changed = F.expr("filter(words, it -> it.old != it.new)")
     alignments = (
-        matches.select(*pair, shift, F.explode(F.expr(aligned)).alias("word"))
+        matches.select(*pair, shift, is_verbatim, F.explode(F.expr(aligned)).alias("word"))
         .groupBy(*pair, "shift")
-        .agg(F.collect_set("word").alias("words"))
-        .withColumn("changed", F.expr("filter(words, it -> it.old != it.new)"))
+        .agg(
+            F.collect_set("word").alias("words"),
+            F.collect_set(F.when(F.col("is_verbatim"), F.col("word"))).alias("verbatim"),
+        )
+        .withColumn("changed", changed)
         .withColumn("slots", F.expr("filter(words, it -> array_contains(changed.old, it.old))"))
     )
     # In a one-to-one substitution there are as many old values, and new ones, as pairs of them.
@@ -170,12 +176,14 @@ def _leaks(matches: DataFrame, min_words: int, tolerance: float) -> DataFrame:
         F.size(F.array_distinct(F.expr(values)))
         for values in ("slots.old", "slots.new", "transform(slots, it -> xxhash64(it.old, it.new))")
     )
-    consistent = alignments.where(2 * n_pairs - n_old - n_new <= tolerance * n_pairs)
+    is_consistent = 2 * n_pairs - n_old - n_new <= tolerance * n_pairs
+    covered = F.when(is_consistent, F.col("words")).otherwise(F.col("verbatim"))
+    counted = alignments.withColumn("words", covered).withColumn("changed", changed)
 
     def n_places(words: str):
         return F.size(F.array_distinct(F.flatten(F.collect_set(F.sort_array(f"{words}.at")))))
 
-    found = consistent.groupBy(*pair).agg(
+    found = counted.groupBy(*pair).agg(
         n_places("words").alias("n_words"),
         n_places("changed").alias("n_changed"),
         F.min(F.col("shift") + F.array_min("words.at")).alias("first_word"),
@@ -210,8 +218,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings: float) -> Data
     An item leaks if matching windows of `window` words (8) cover `min_words` (13) of its words, or
     all of a shorter item. Case and punctuation don't matter. Where slots were filled anew, each old
     value must have one new value of its own; a share `tolerance` (0.2) of conflicts is allowed,
-    since two numbers can be equal by chance. A leak tells the item's words found, their `coverage`
-    of the item, how many were changed, and the first word of the document involved, from 0.
+    since two numbers can be equal by chance. Windows that match as written count whatever conflicts
+    surround them. A leak tells the item's words found, their `coverage` of the item, how many of
+    them were changed, and the first word of the document involved, from 0.
 
     Every row is returned, and texts are read whole. Null and empty texts are clean. Null items, and
     items of under `shortest_item` words (5), match nothing, as they occur anywhere by chance. Rows
