@@ -3,14 +3,17 @@
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from pitchdex.index.documents import as_documents
 from pitchdex.index.postings import temporary_index
 from pitchdex.learning import page_kinds, ranking
 from pitchdex.learning.link_priority import ordered_pair_share
+from pitchdex.learning.neighbours import nearest_neighbours
 from pitchdex.learning.related_terms import related_terms, search_widened
 from pitchdex.queries import learning
+from pitchdex.sources.scratch import measure
 from pitchdex.sources.tables import literal_table
 from tests.awkward import awkward_rows
 from tests.brute import pages, search, text
@@ -144,6 +147,23 @@ def test_terms_used_alike_are_related_and_widen_a_search(spark):
     assert [hit.doc_id for hit in hits.orderBy("rank").collect()] == [0, 4, 8, 1, 5]
 
 
+@pytest.mark.parametrize("n_terms, block_size", [(300, 16), (300, 2048), (12, 1), (0, 16)])
+def test_neighbours_equal_brute_force_whatever_the_block_size(spark, n_terms, block_size):
+    matrix = np.random.default_rng(1).standard_normal((n_terms, 64))
+    # A crowd of equal vectors, which tie with each other and overflow any small block.
+    matrix[: n_terms // 4] = matrix[:1]
+    terms = [f"t{n:03}" for n in range(n_terms)]
+    units, expected = matrix / np.linalg.norm(matrix, axis=1, keepdims=True), []
+    for term, cosines in zip(terms, (units @ units.T).round(6).tolist()):
+        best = sorted((-it, other) for it, other in zip(cosines, terms) if it > 0 and other != term)
+        expected += [(term, rank, other, -it) for rank, (it, other) in enumerate(best[:5], 1)]
+
+    rows = [(term, list(range(64)), values) for term, values in zip(terms, matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "term string, slots array<int>, values array<double>")
+    found = nearest_neighbours(measure(vectors), 64, 5, block_size=block_size)
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_widened_search_scores_own_and_related_terms(run, tables):
     related, expected = grouped(run("learn_related_terms"), lambda row: row[0]), []
     for query in search.texts(tables):
