@@ -2,7 +2,8 @@
 
 With the markup stripped, an article is a stretch of long lines close together, while the rest of
 a page is short lines far apart. Text lengths are summed over a sliding window of lines. The article
-begins where that sum surges and ends where it dives to nothing.
+begins where that sum surges and ends where it dives to nothing. An article or main element is a
+hint: the span reaches over it, but is not confined to it.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ _PROSE = HEADINGS | {"p"}
 
 
 def _declared(lines: list[Line]) -> list[Line]:
-    """The lines of the page's article or main element, if it credibly has one; else all."""
+    """The lines of the page's article or main element, if it credibly has one."""
     n_chars = sum(line.n_plain for line in lines)
     in_article = [line for line in lines if line.block.article]
     if titled := [line for line in in_article if line.block.article.n_titles]:
         return titled
     if in_article and 4 * sum(line.n_plain for line in in_article) >= n_chars:
         return in_article
-    return [line for line in lines if line.block.in_main] or lines
+    return [line for line in lines if line.block.in_main]
 
 
 def _container(block: Element) -> Element:
@@ -47,34 +48,47 @@ def _borders_between(above: Element, below: Element) -> int:
     return n_borders
 
 
-def _laid_out(lines: list[Line], window: int) -> list[str]:
-    """The lines of text, with blank lines where boxes end or begin. Two borders make a dive.
+def _is_menu(line: Line) -> bool:
+    """Mostly links, and not prose. Within an article, only a list item that is all link."""
+    if line.block.article:
+        return line.block.name == "li" and not line.n_plain
+    return line.block.name not in _PROSE and 2 * line.n_plain <= len(line.text)
 
-    Outside a declared article, lines that are mostly links are menus unless they are prose.
+
+def _laid_out(lines: list[Line], window: int) -> tuple[list[str], list[int]]:
+    """The lines of text, with blank lines where boxes end or begin, and where declared ones stand.
+
+    Two borders make a dive, and so does the edge of what is declared. Menus are left out.
     """
-    rows, above = [], None
+    declared = {line.block for line in _declared(lines)}
+    rows, hints, above = [], [], None
     for line in lines:
-        if line.block.article or line.block.name in _PROSE or 2 * line.n_plain > len(line.text):
+        if not _is_menu(line):
             n_borders = _borders_between(above, line.block) if above else 0
-            rows += [""] * (window if n_borders > 1 else n_borders * (window // 2))
+            is_edge = (above in declared) != (line.block in declared)
+            rows += [""] * (window if is_edge or n_borders > 1 else n_borders * (window // 2))
+            if line.block in declared:
+                hints.append(len(rows))
             rows.append(line.text)
             above = line.block
-    return rows
+    return rows, hints
 
 
-def surge_to_dive(lengths: Sequence[int], window: int, surge: float) -> slice:
+def surge_to_dive(
+    lengths: Sequence[int], window: int, surge: float, hints: Sequence[int] = ()
+) -> slice:
     """The lines from the rise to the first surge up to the dive after the last.
 
     Block i is the total length of the `window` lines that end with line i. A surge is a block of at
-    least `surge` times the highest, and a dive is an empty block.
+    least `surge` times the highest, or one whose number is in `hints`. A dive is an empty block.
     """
     totals = [0] * window + list(accumulate(lengths))
     blocks = [after - before for before, after in zip(totals, totals[window:])]
     if not any(blocks):
         return slice(0, 0)
     level = surge * max(blocks)
-    surges = [at for at, block in enumerate(blocks) if block >= level]
-    start, end = surges[0], surges[-1]
+    surges = [at for at, block in enumerate(blocks) if block >= level] + list(hints)
+    start, end = min(surges), max(surges)
     while start and blocks[start - 1]:
         start -= 1
     while end < len(blocks) and blocks[end]:
@@ -84,8 +98,8 @@ def surge_to_dive(lengths: Sequence[int], window: int, surge: float) -> slice:
 
 def main_text(html: str, window: int = 3, surge: float = 0.5) -> str:
     """The main text of one page; see `extract_main_text`."""
-    rows = _laid_out(_declared(page_lines(html)), window)
-    return "\n".join(filter(None, rows[surge_to_dive([*map(len, rows)], window, surge)]))
+    rows, hints = _laid_out(page_lines(html), window)
+    return "\n".join(filter(None, rows[surge_to_dive([*map(len, rows)], window, surge, hints)]))
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) -> DataFrame:

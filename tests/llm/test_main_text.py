@@ -31,6 +31,9 @@ PAGES = {
         <!-- <p>{CHATTER} --><style>p > a {{}}</style><div title="a > b">{BODY}</div>
         <div hidden>{CHATTER}</div><div style="display: none">{CHATTER}""",
     "teasers": f"<article><p>Short teaser</article><article>{BODY}</article>",
+    "a body outside a title-only article": "<article>" + BODY.replace("</h1>", "</h1></article>"),
+    "a link list inside the article": f"<article>{BODY}{LINKS}</article>",
+    "a stray line after the article": f"<article>{BODY}</article><p>Imprint",
 }
 
 
