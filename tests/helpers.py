@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,6 +90,21 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action):
+    """An action's result, and Spark's figures for each stage that it ran."""
+    context, group = spark.sparkContext, str(uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return result, list(map(store.lastStageAttempt, stages))
+
+
 def evaluate(spark, function, texts):
     """A column function's value for each text."""
     table = literal_table(spark, zip(texts), "text string").coalesce(1)

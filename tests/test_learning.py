@@ -19,7 +19,7 @@ from tests.awkward import awkward_rows
 from tests.brute import pages, search, text
 from tests.brute.corpus import whole
 from tests.brute.tables import grouped
-from tests.helpers import assert_same_rows, input_table, rows_of, write_tables
+from tests.helpers import assert_same_rows, input_table, rows_of, stages_of, write_tables
 
 
 @pytest.fixture
@@ -164,6 +164,25 @@ def test_neighbours_equal_brute_force_whatever_the_block_size(spark, n_terms, bl
     assert_same_rows(rows_of(found), expected)
 
 
+def test_sparse_neighbours_are_exact_without_a_copy_for_every_block(spark):
+    rng, matrix, rows, expected = np.random.default_rng(2), np.zeros((600, 256)), [], []
+    terms = [f"t{n:03}" for n in range(len(matrix))]
+    for term, vector in zip(terms, matrix):
+        slots = rng.choice(256, rng.choice([1, 2, 5, 12, 200]), replace=False)
+        vector[slots] = rng.standard_normal(len(slots))
+        rows.append((term, slots.tolist(), vector[slots].tolist()))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    for term, cosines in zip(terms, (units @ units.T).round(6).tolist()):
+        best = sorted((-it, other) for it, other in zip(cosines, terms) if it > 0 and other != term)
+        expected += [(term, rank, other, -it) for rank, (it, other) in enumerate(best[:5], 1)]
+
+    schema = "term string, slots array<int>, values array<double>"
+    vectors = measure(literal_table(spark, rows, schema))
+    found, stages = stages_of(spark, lambda: rows_of(nearest_neighbours(vectors, 256, 5, 16)))
+    assert_same_rows(found, expected)
+    assert sum(it.shuffleWriteRecords() for it in stages) < 15 * len(terms)
+
+
 def test_widened_search_scores_own_and_related_terms(run, tables):
     related, expected = grouped(run("learn_related_terms"), lambda row: row[0]), []
     for query in search.texts(tables):
