@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pitchdex.functions.analysis import terms
 from pitchdex.functions.urls import FOOTBALL_WIKI, Site
 from pitchdex.index.documents import CONTENT, document_fields
-from pitchdex.index.postings import Index, build_postings
+from pitchdex.index.postings import TERM, Index, build_postings
 from pitchdex.operators.graph import PageGraph, page_rank
 from pitchdex.operators.joins import balanced_join
 from pitchdex.operators.links import site_links
 from pitchdex.operators.pages import drop_failed_pages, latest_texts
 from pitchdex.parallel import together
 from pitchdex.search.clauses import clause_terms
-from pitchdex.search.hits import HITS, top_hits
-from pitchdex.search.scoring import score_all
+from pitchdex.search.hits import HITS
+from pitchdex.search.keywords import best_matches
+from pitchdex.search.scoring import look_up, sum_scores
 from pitchdex.sources.scratch import materialize
 
 ANCHORS = "anchors"
@@ -55,18 +56,29 @@ def anchor_index(fetches: DataFrame, site: Site = FOOTBALL_WIKI) -> Index:
 
 
 def search_anchor_text(index: Index, clauses: DataFrame, k: int = HITS) -> DataFrame:
-    """Rank an `anchor_index` for `terms` clauses by content_score plus anchor_score."""
+    """Rank an `anchor_index` for `terms` clauses by content_score plus anchor_score.
+
+    Only the hits' scores are split by field, so no task has to hold both for all its matches.
+    """
+    index = index.with_written_terms()
     both = clause_terms(clauses).withColumn("field", F.explode(F.lit([CONTENT, ANCHORS])))
+    hits = best_matches(index, both, ["clause_id"], k).drop("score")
+    known, part = look_up(index, both)
+    probes = balanced_join(hits, known, "clause_id", costly=True)
+    # No two postings have the same key, so they needn't be counted to find the hot ones.
+    uncounted = part.postings.select(*TERM, "doc_id", F.lit(1)).limit(0)
+    matched = balanced_join(part.postings, probes, [*TERM, "doc_id"], counts=uncounted)
+    by_field = sum_scores(matched, ["clause_id", "rank", "field"])
     content, anchors = (
         F.sum(F.when(F.col("field") == field, F.col("score")).otherwise(0.0))
         for field in (CONTENT, ANCHORS)
     )
-    scores = score_all(index, both, ["clause_id", "field"]).groupBy("clause_id", "doc_id").agg(
+    scores = by_field.groupBy("clause_id", F.col("doc_id").alias("url"), "rank").agg(
         content.alias("content_score"),
         anchors.alias("anchor_score"),
         (content + anchors).alias("score"),
     )
-    return top_hits(scores, ["clause_id"], k).withColumnRenamed("doc_id", "url")
+    return scores.select("clause_id", "url", "content_score", "anchor_score", "score", "rank")
 
 
 def link_scores(graph: PageGraph) -> DataFrame:
