@@ -1,12 +1,16 @@
-"""Removing repeated lines or paragraphs across a corpus, in built-in expressions alone."""
+"""Removing repeated lines or paragraphs across a corpus, in built-in expressions alone.
+
+A passage quoted in the middle of a line makes no line repeat. An optional second step finds those.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchdex.functions.binding import with_computed
+from pitchdex.functions.binding import let, with_computed
 from pitchdex.llm.results import ROW_KEY, computed, keyed_texts, with_spans_cut
+from pitchdex.llm.suffix_dedup import remove_repeated_passages
 from pitchdex.operators.joins import balanced_join
 from pitchdex.sources.scratch import materialize
 
@@ -53,8 +57,49 @@ def _occurrences(docs: DataFrame, unit: str, min_chars: int, rank: Column) -> Da
     ).where(F.isnotnull("digest"))
 
 
+def _whole_words(padded: Column, span: Column) -> Column:
+    """(start, end, n_words) of a span's whole words, given its text's bytes between two spaces."""
+    # With a byte to spare on either side, and decoded so that each byte is one character.
+    piece = F.decode(padded.substr(span.start + 1, span.end - span.start + 2), "ISO-8859-1")
+    both_ways = piece, F.reverse(piece)
+    head, tail = (F.length(F.regexp_extract(it, r"\S*+\s*+", 0)) for it in both_ways)
+    return F.struct(
+        (span.start - 1 + head).alias("start"),
+        (span.end + 1 - tail).alias("end"),
+        (F.regexp_count(piece, F.lit(r"\s++")) - 1).alias("n_words"),
+    )
+
+
+def _passages(docs: DataFrame, n_words: int) -> DataFrame:
+    """(doc_id, text_hash, start, end) of the runs of `n_words` or more from earlier documents."""
+    texts = keyed_texts(docs, F.concat(F.lit(" "), "text", F.lit(" ")).alias("padded"))
+    found = remove_repeated_passages(texts, min_bytes=min(2 * n_words - 1, 255))
+    spans = let(
+        F.col("padded").cast("binary"),
+        lambda padded: F.transform("removed", lambda span: _whole_words(padded, span)),
+    )
+    runs = found.select(*ROW_KEY, F.inline(spans))
+    return runs.where(F.col("n_words") >= n_words).drop("n_words")
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """Make one span of those that overlap. Those that only touch stay apart."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_new", F.col("start") >= F.coalesce(reached, F.lit(0)))
+        .withColumn("run", F.count_if("is_new").over(in_order))
+        .groupBy(*ROW_KEY, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+
+
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 1, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 1,
+    rank: Column | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of each line or paragraph, and cut the others from `text`.
 
@@ -62,6 +107,10 @@ def remove_repeated_units(
     raised to spare those of fewer normalised characters. Earliest means the lowest `rank`, if one
     is given, then the lowest `doc_id`, then the first in the text; nulls come last.
 
+    With `passage_words`, a run that `remove_repeated_passages` finds in earlier documents is also
+    cut, from its first whole word to its last, if it has that many. It may begin and end anywhere
+    in a line. Such runs are compared as written and go by `doc_id`, so they exclude a `rank`.
+
     Adds `removed`, the cut units with their line breaks as byte offsets into the original text, and
     `n_removed`. Every row is returned. Null and empty texts stay as they are, and long ones are
     read whole. Rows with the same id and text count as one and get the same result; other ties in
@@ -69,19 +118,21 @@ def remove_repeated_units(
     """
     if unit not in UNITS:
         raise ValueError(f"unit must be one of {', '.join(UNITS)}")
+    if passage_words is not None and (passage_words < 9 or rank is not None):
+        raise ValueError("passage_words must be at least 9, and can't be combined with a rank")
 
     def spans() -> DataFrame:
+        passages = _passages(docs, passage_words) if passage_words else None
         units = materialize(_occurrences(docs, unit, min_chars, F.lit(0) if rank is None else rank))
         repeated = (
             units.groupBy("digest")
             .agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
             .where("n > 1")
         )
-        return (
-            balanced_join(units, repeated, "digest")
-            .where(F.col("place") != F.col("earliest"))
-            .groupBy(*ROW_KEY)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-        )
+        cut = balanced_join(units, repeated, "digest").where(F.col("place") != F.col("earliest"))
+        if passages is not None:
+            cut = _united(cut.select(passages.columns).union(passages))
+        removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
+        return cut.groupBy(*ROW_KEY).agg(removed)
 
     return with_spans_cut(docs, computed(docs.sparkSession, spans))

@@ -104,7 +104,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines seen earlier in the corpus, and where those stood."""
-    return remove_repeated_units(corpus_table(spark, data_dir, "documents")).select(
+    """Every document without the lines and 50-word passages seen earlier, and where those stood."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return remove_repeated_units(docs, passage_words=50).select(
         "doc_id", "text", "n_removed", F.size("removed").cast("long").alias("n_spans"), "removed"
     )

@@ -75,6 +75,26 @@ def repeated_lines(rows, min_chars):
         yield doc_id, text and "".join(kept), removed
 
 
+def repeated_lines_and_passages(rows, n_words):
+    """Like `repeated_lines`, also without the repeated runs of at least `n_words` whole words."""
+    runs = {doc_id: spans for doc_id, _, spans in repeated_passages(rows, 2 * n_words - 1)}
+    for (doc_id, text), (_, _, lines) in zip(sorted(rows), repeated_lines(rows, 1)):
+        data, spans, removed = (text or "").encode(), [tuple(it.values()) for it in lines], []
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        for run in runs[doc_id]:
+            whole = [it for it in words if run["start"] <= it[0] and it[1] <= run["end"]]
+            if len(whole) >= n_words:
+                spans.append((whole[0][0], whole[-1][1]))
+        for start, end in sorted(spans):
+            if removed and start < removed[-1]["end"]:
+                removed[-1]["end"] = max(end, removed[-1]["end"])
+            else:
+                removed.append({"start": start, "end": end})
+        for span in reversed(removed):
+            data = data[: span["start"]] + data[span["end"] :]
+        yield doc_id, text and data.decode(), removed
+
+
 def vector_groups(rows, threshold):
     """(vec_id, n_links, component_id, kept) for rows of (vec_id, embedding)."""
     usable = [

@@ -58,11 +58,25 @@ def test_paragraphs_are_equal_however_they_are_wrapped(spark):
     ]
 
 
+def test_a_long_passage_goes_from_the_middle_of_a_line_and_a_shorter_one_stays(spark, as_if_huge):
+    passage, shorter = (" ".join(f"é{n}" for n in range(size)) for size in (50, 49))
+    rows = [
+        (1, f"{NOTICE}\nCafé {passage} écrit."),
+        (2, f"Thé {passage} éteint.\n{NOTICE}"),
+        (3, f"Only {shorter} here."),
+        (4, f"{NOTICE}\nCafé {passage}"),
+        (5, None),
+    ]
+    found = sorted(cut(corpora.documents(spark, rows), passage_words=50))
+    assert [text for _, text, _ in found] == [rows[0][1], "Thé  éteint.\n", rows[2][1], "", None]
+    assert found == list(brute.repeated_lines_and_passages(rows, 50))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut(corpora.documents(spark, [])) == []
 
 
 def test_the_query_equals_brute_force(spark, data_dir, stored):
     found = queries.repeated_lines(spark, data_dir).select("doc_id", "text", "removed")
-    expected = brute.repeated_lines(stored("documents", "doc_id", "text"), 1)
+    expected = brute.repeated_lines_and_passages(stored("documents", "doc_id", "text"), 50)
     assert_same_rows(rows_of(found), list(expected))
